@@ -14,9 +14,8 @@ def weighted_log_density(columns: Sequence[str], weight: float, mean: np.ndarray
     """
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
     constant = np.log(weight) + np.log(np.diag(whitening)).sum() - len(columns) * np.log(2 * np.pi) / 2
-    offsets = [f"({column} - ({centre}D))" for column, centre in zip(columns, mean)]
     axes = [
-        " + ".join(f"{factor}D * {offset}" for factor, offset in zip(row[: axis + 1], offsets))
+        " + ".join([f"{-row @ mean}D", *(f"{factor}D * {column}" for factor, column in zip(row[: axis + 1], columns))])
         for axis, row in enumerate(whitening)
     ]
     distance = " + ".join(f"pow({axis}, 2)" for axis in axes)

@@ -96,6 +96,7 @@ def fit_mixtures(
     """
     with cached_points(rows, features) as points:
         sample = sample_points(rows, features, settings.start_sample, settings.seed)
+        _require_rows(len(sample))
         fits = _converge(points.total, [_choose_start(sample, size, settings) for size in sizes], settings)
         for index in range(1, len(fits)):
             fits[index] = _no_worse_than(fits[index - 1], fits[index], points, settings)
@@ -119,6 +120,11 @@ def kmeans(
     return centres, sums[:, 0].astype(np.int64)
 
 
+def _require_rows(n_rows: int) -> None:
+    if n_rows == 0:
+        raise ValueError("There is no usable row to fit on.")
+
+
 def _converge(total: Totals, starts: Sequence[Mixture], settings: FitSettings) -> list[MixtureFit]:
     """Iterate every start until its likelihood settles; those still moving share each pass."""
     fits = [MixtureFit(start, start, -np.inf, 0, 0) for start in starts]
@@ -129,6 +135,7 @@ def _converge(total: Totals, starts: Sequence[Mixture], settings: FitSettings) -
             previous, mixture = fits[index], fits[index].updated
             sums = result[1:].reshape(len(mixture.weights), -1)
             n_rows = int(np.rint(sums[:, 0].sum()))
+            _require_rows(n_rows)
             updated = Mixture.from_moments(sums, mixture.means.shape[1], settings.regularisation)
             fits[index] = MixtureFit(mixture, updated, float(result[0] / n_rows), n_rows, iteration)
             if abs(fits[index].mean_log_likelihood - previous.mean_log_likelihood) < settings.tolerance:

@@ -32,9 +32,10 @@ class Points:
     def total(self, summaries: Sequence[Summary]) -> list[np.ndarray]:
         """In one pass, the sum over all blocks of each function from a matrix of points to a vector."""
         n_features = self.n_features
+        zeros = [summary(np.empty((0, n_features))) for summary in summaries]
 
         def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = [summary(np.empty((0, n_features))) for summary in summaries]
+            totals = zeros
             for batch in batches:
                 for block in batch["block"]:
                     points = np.frombuffer(block.as_buffer()).reshape(-1, n_features)
@@ -42,7 +43,7 @@ class Points:
             yield pa.record_batch({"totals": [totals]})
 
         per_task = [row.totals for row in self.blocks.mapInArrow(summarise, "totals array<array<double>>").collect()]
-        return [np.sum(parts, axis=0) for parts in zip(*per_task)]
+        return [np.sum(parts, axis=0) for parts in zip(zeros, *per_task)]
 
 
 @contextmanager
@@ -56,8 +57,6 @@ def cached_points(rows: DataFrame, features: Sequence[str]) -> Iterator[Points]:
 
     blocks = rows.select(*features).mapInArrow(pack, "block binary").persist()
     try:
-        if blocks.isEmpty():
-            raise ValueError("There is no usable row to fit on.")
         # Each task returns one row, so what a pass collects grows with the cluster and not with the data.
         n_tasks = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
         yield Points(blocks.coalesce(n_tasks), len(features))

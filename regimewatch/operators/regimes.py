@@ -31,8 +31,11 @@ class RegimeModel:
         total = f"({' + '.join(densities)})"
         likeliest = " ".join(f"WHEN {term} THEN {j}" for j, term in enumerate(terms))
 
-        rows = self.scaler.transform(rows, scaled).withColumns(terms)
-        rows = with_sql(rows, {"_largest": f"greatest({', '.join(terms)}, double('-inf'))"})
+        # Missing features are tested for once. A null check at every step makes the code too long for the JIT compiler.
+        rows = with_sql(self.scaler.transform(rows, scaled), {name: f"coalesce({name}, 0)" for name in scaled})
+        is_incomplete = " OR ".join(f"{name} IS NULL" for name in self.scaler.features)
+        largest = f"if({is_incomplete}, NULL, greatest({', '.join(terms)}, NULL))"
+        rows = with_sql(rows.withColumns(terms), {"_largest": largest})
         rows = with_sql(rows, densities)
         rows = with_sql(rows, {f"prob_{j}": f"{density} / {total}" for j, density in enumerate(densities)})
         rows = with_sql(rows, {"log_density": f"_largest + ln{total}", "model_regime": f"CASE _largest {likeliest} END"})

@@ -33,14 +33,13 @@ def interpolate(series: OrderedSeries, axis: str, columns: Sequence[str] = INDIC
 
     Gaps at either end take the nearest known value. If both neighbours have one place, the earlier one counts.
     """
-    known = {c: f"CASE WHEN {c} IS NOT NULL THEN struct({axis} AS x, {c} AS y) END" for c in columns}
-    backward = {f"_from_{c}": point for c, point in known.items()}
-    forward = {f"_to_{c}": point for c, point in known.items()}
+    known = {f"{c}_y": c for c in columns} | {f"{c}_x": f"if({c} IS NULL, NULL, {axis})" for c in columns}
+    backward = {f"_{name}0": value for name, value in known.items()}
+    forward = {f"_{name}1": value for name, value in known.items()}
 
     def filled(column: str) -> str:
-        a, b = f"_from_{column}", f"_to_{column}"
-        between = f"{a}.y + try_divide(({b}.y - {a}.y) * ({axis} - {a}.x), {b}.x - {a}.x)"
-        return f"coalesce({column}, {between}, {a}.y, {b}.y)"
+        x0, y0, x1, y1 = (f"_{column}_{coordinate}" for coordinate in ("x0", "y0", "x1", "y1"))
+        return f"coalesce({column}, {y0} + try_divide(({y1} - {y0}) * ({axis} - {x0}), {x1} - {x0}), {y0}, {y1})"
 
     return series.with_nearest(backward, forward).transform(
         lambda rows: with_sql(rows, {c: filled(c) for c in columns}).drop(*backward, *forward)
@@ -49,10 +48,10 @@ def interpolate(series: OrderedSeries, axis: str, columns: Sequence[str] = INDIC
 
 def carry_forward(series: OrderedSeries, columns: Sequence[str] = INDICATORS, date: str = "obs_date") -> OrderedSeries:
     """Fill gaps with the last known value, and add ``stalest_days``, the age of the row's oldest value."""
-    known = {f"_last_{c}": f"CASE WHEN {c} IS NOT NULL THEN struct({date} AS day, {c} AS value) END" for c in columns}
-    oldest = f"array_min(array({', '.join(f'{name}.day' for name in known)}))"
-    filled = {c: f"_last_{c}.value" for c in columns} | {"stalest_days": f"datediff({date}, {oldest})"}
-    return series.with_nearest(known).transform(lambda rows: with_sql(rows, filled).drop(*known))
+    values = {f"_{c}_value": c for c in columns}
+    dates = {f"_{c}_date": f"if({c} IS NULL, NULL, {date})" for c in columns}
+    filled = dict(zip(columns, values)) | {"stalest_days": f"datediff({date}, least({', '.join(dates)}, NULL))"}
+    return series.with_nearest(values | dates).transform(lambda rows: with_sql(rows, filled).drop(*values, *dates))
 
 
 def fill_median(panel: DataFrame, columns: Sequence[str] = INDICATORS, key: str = "country") -> DataFrame:

@@ -81,8 +81,7 @@ class OrderedSeries:
 
     def keep(self, *columns: str) -> OrderedSeries:
         """Drop all columns but these, the keys and the order."""
-        segments = ["_segment", "_last_segment"] if self.is_cut else []
-        return self.transform(lambda rows: rows.select(*self.keys, *self.order, *columns, *segments))
+        return self.transform(lambda rows: rows.select(*self._partition, *self.order, *columns))
 
     def where(self, condition: str) -> OrderedSeries:
         """Keep the rows that meet a condition. Later windows step across the others."""
@@ -140,15 +139,16 @@ class OrderedSeries:
     def numbered_overall(self, name: str) -> DataFrame:
         """The rows numbered from 1 through all series, these taken in key order, without sorting the whole table."""
         parts = self._partition
-        sizes = materialize(self.rows.groupBy(*parts).agg(*named(_size="count(*)")))
-        ends = OrderedSeries.of(sizes, [], parts).with_sums("_size", "_end").to_frame()
-        placed = self.rows.join(ends.selectExpr(*parts, "_end - _size AS _offset"), parts)
+        sizes = materialize(self.rows.groupBy(*parts).count().select(F.struct(*parts).alias("part"), "count"))
+        ends = OrderedSeries.of(sizes, [], ["part"]).with_sums("count", running="through").to_frame()
+        placed = self.rows.join(ends.selectExpr("part.*", "through - count AS _offset"), parts)
         numbered = with_sql(placed, {name: f"_offset + row_number() {self._within()}"})
         return replace(self, rows=numbered.drop("_offset")).to_frame()
 
     @property
     def _partition(self) -> list[str]:
-        return [*self.keys, "_segment"] if self.is_cut else list(self.keys)
+        # _last_segment follows from the keys. As a partition column, a filter on it passes through windows.
+        return [*self.keys, "_last_segment", "_segment"] if self.is_cut else list(self.keys)
 
     @property
     def _cut_rows(self) -> DataFrame:

@@ -1,7 +1,5 @@
 """From country sheets, whose three series stand side by side with dates of their own, to panel rows."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -13,13 +11,14 @@ from regimewatch.functions.columns import named, with_sql
 from regimewatch.functions.text import is_blank, normalize_headers, parse_date, parse_number
 from regimewatch.operators.indicators import drop_empty_rows
 from regimewatch.operators.skew import lookup_join
+from regimewatch.runtime import task_count
 from regimewatch.schema import INDICATORS, PANEL_COLUMNS
 from regimewatch.sources.storage import materialize
 
 # The headers that a sheet must have, as (date, value) pairs.
 SERIES_HEADERS = (("date1", "bond_yield_change"), ("date2", "cds_change"), ("date3", "deficit_change"))
 REQUIRED_HEADERS = tuple(header for pair in SERIES_HEADERS for header in pair)
-# The values that one series has on a repeated date are combined with the others' in slices of about this many.
+# One task combines at most about this many values that a series has on one date with those of the other series.
 VALUES_PER_SLICE = 64
 
 
@@ -39,13 +38,10 @@ class Sheets:
     headers: DataFrame
     """One row per sheet, with ``sheet_name`` and the array ``headers``."""
     rows: DataFrame
-    """One row per sheet and ``row_no``, with the array ``cells``."""
+    """The sheets' rows, with ``row_no`` and the array ``cells``."""
     key: Sequence[str] = ("sheet_id",)
-
-    @classmethod
-    def delivered(cls, headers: DataFrame, rows: DataFrame) -> Sheets:
-        """Sheets whose rows may have been sent more than once."""
-        return cls(headers, rows.dropDuplicates(["sheet_id", "row_no"]))
+    has_copies: bool = True
+    """Whether a row may have been delivered more than once. Removing copies costs a shuffle."""
 
     def skipped(self) -> DataFrame:
         """The sheets that cannot be used, with their ``missing_columns``."""
@@ -54,19 +50,19 @@ class Sheets:
     def orphan_rows(self) -> DataFrame:
         """The rows of sheets whose headers never arrived."""
         known = self.headers.selectExpr(*self.key, "true AS _is_known")
-        return lookup_join(self.rows, known, self.key, "left").where("_is_known IS NULL").drop("_is_known")
+        return lookup_join(self.rows, known, self.key, "left").where("_is_known IS NULL").drop("_is_known").distinct()
 
     def entries(self) -> DataFrame:
         """One row per row and series of a valid sheet: both cells as text, and as ``obs_date`` and ``reading``."""
         valid = check_headers(self.headers).where("is_valid")
         layouts = valid.selectExpr(*self.key, "sheet_name AS country", *(f"{h}_at" for h in REQUIRED_HEADERS))
-        pairs = ", ".join(
-            f"struct('{value}' AS indicator_name, try_element_at(cells, {date}_at) AS date_text, "
-            f"try_element_at(cells, {value}_at) AS value_text)"
-            for date, value in SERIES_HEADERS
-        )
-        placed = lookup_join(self.rows, layouts, self.key)
-        entries = placed.selectExpr(*self.key, "row_no", "country", f"inline(array({pairs}))")
+        cells = [f"try_element_at(cells, {header}_at) AS {header}" for header in REQUIRED_HEADERS]
+        rows = lookup_join(self.rows, layouts, self.key).selectExpr(*self.key, "row_no", "country", *cells)
+        if self.has_copies:
+            rows = rows.distinct()
+        pairs = ", ".join(f"'{value}', {date}, {value}" for date, value in SERIES_HEADERS)
+        series = f"stack({len(SERIES_HEADERS)}, {pairs}) AS (indicator_name, date_text, value_text)"
+        entries = rows.selectExpr(*self.key, "row_no", "country", series)
         return entries.withColumns({"obs_date": parse_date("date_text"), "reading": parse_number("value_text")})
 
 
@@ -82,17 +78,23 @@ def rejected_entries(entries: DataFrame, key: Sequence[str]) -> DataFrame:
 def align_series(entries: DataFrame, key: Sequence[str]) -> DataFrame:
     """The full outer join of each sheet's three series on the exact date, without the rows that hold no value.
 
-    Nearly every date has at most one entry per series, and for those one aggregation is the whole join.
-    Only repeated dates go on to real joins. ``entries`` is read twice, so pass a stored table.
+    A date that repeats gives every combination of its values. Dates are counted first. For those with few
+    values, one aggregation into three short lists is the whole join; only crowded ones need real joins.
+    ``entries`` is read more than once, so pass a stored table.
     """
-    dated = entries.where("obs_date IS NOT NULL")
+    dated = entries.where("obs_date IS NOT NULL").select(*key, "country", "obs_date", "row_no", "indicator_name", "reading")
+    date_key = [*key, "country", "obs_date"]
     counts = {f"n_{name}": f"count_if(indicator_name = '{name}')" for name in INDICATORS}
-    values = {name: f"max(if(indicator_name = '{name}', reading, NULL))" for name in INDICATORS}
-    dates = materialize(dated.groupBy(*key, "obs_date", "country").agg(*named(**counts, **values)))
-    is_repeated = F.greatest(*counts) > 1
-    combined = _combine_repeats(dated, dates.where(is_repeated).drop(*INDICATORS), [*key, "obs_date"])
-    columns = [*key, *PANEL_COLUMNS]
-    return drop_empty_rows(dates.where(~is_repeated).select(*columns).union(combined.select(*columns)))
+    crowded = dated.groupBy(*date_key).agg(*named(**counts)).where(F.greatest(*counts) > VALUES_PER_SLICE)
+    if crowded.isEmpty():
+        aligned = _combine_in_lists(dated, date_key)
+    else:
+        crowded = materialize(crowded)
+        counted = lookup_join(dated, crowded, date_key, "left")
+        is_crowded = F.greatest(*counts).isNotNull()
+        few = _combine_in_lists(counted.where(~is_crowded), date_key)
+        aligned = few.union(_combine_in_slices(counted.where(is_crowded), crowded, date_key).select(*few.columns))
+    return drop_empty_rows(aligned.select(*key, *PANEL_COLUMNS))
 
 
 def stack_countries(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -100,22 +102,28 @@ def stack_countries(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (rows.withColumn("country", F.lit(name)) for name, rows in tables.items()))
 
 
-def _combine_repeats(entries: DataFrame, dates: DataFrame, key: list[str]) -> DataFrame:
-    """Every combination of the values on a repeated date, joined slice by slice so that no date fills one task."""
-    dates = with_sql(dates, {f"slices_{name}": f"n_{name} DIV {VALUES_PER_SLICE} + 1" for name in INDICATORS})
-    own_slices = " ".join(f"WHEN '{name}' THEN slices_{name}" for name in INDICATORS)
-    repeats = materialize(
-        lookup_join(entries.select(*key, "row_no", "indicator_name", "reading"), dates, key).selectExpr(
-            *key, "indicator_name", "reading", f"pmod(xxhash64(row_no), CASE indicator_name {own_slices} END) AS slice"
-        )
-    )
+def _combine_in_lists(entries: DataFrame, date_key: list[str]) -> DataFrame:
+    # The struct keeps a missing reading in its list.
+    lists = {name: f"collect_list(if(indicator_name = '{name}', struct(reading), NULL)).reading" for name in INDICATORS}
+    combined = entries.groupBy(*date_key).agg(*named(**lists))
+    for name in INDICATORS:
+        combined = combined.withColumn(name, F.explode_outer(name))
+    return combined
+
+
+def _combine_in_slices(entries: DataFrame, dates: DataFrame, date_key: list[str]) -> DataFrame:
+    """Join the series to the ``dates`` in turn, each salted into slices by its count ``n_NAME`` on that date."""
     combined = dates
     for name in INDICATORS:
-        values = repeats.where(f"indicator_name = '{name}'").withColumnRenamed("reading", name)
+        n_slices = f"n_{name} DIV {VALUES_PER_SLICE} + 1"
+        values = entries.where(f"indicator_name = '{name}'").selectExpr(
+            *date_key, f"pmod(xxhash64(row_no), {n_slices}) AS slice", f"reading AS {name}", "true AS is_entry"
+        )
         combined = (
-            combined.withColumn("slice", F.expr(f"explode(sequence(0, slices_{name} - 1))"))
-            .join(values.hint("merge"), [*key, "slice"], "left")
-            .where(f"indicator_name IS NOT NULL OR n_{name} = 0")
-            .drop("indicator_name")
+            combined.withColumn("slice", F.expr(f"explode(sequence(0, {n_slices} - 1))"))
+            .repartition(task_count(dates.sparkSession), *date_key, "slice")
+            .join(values, [*date_key, "slice"], "left")
+            .where(f"is_entry OR n_{name} = 0")
+            .drop("is_entry")
         )
     return combined

@@ -9,7 +9,7 @@ HOT_KEY_SETTING = "spark.regimewatch.hotKeyRows"
 BROADCAST_SETTING = "spark.regimewatch.broadcastBytes"
 
 # A key is hot above one core's share of the table, but never below the floor and always above the ceiling.
-HOT_KEY_FLOOR = 30_000
+HOT_KEY_FLOOR = 100_000
 HOT_KEY_CEILING = 8_000_000
 PIECES_PER_SHARE = 4
 # Pieces grow with the table beyond this number, which bounds everything that has a row per piece.

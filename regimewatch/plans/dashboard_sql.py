@@ -26,6 +26,8 @@ OPENING_VIEWS = f"""
     UNION ALL
     SELECT 'trend', row_number() OVER (ORDER BY obs_date, score_id), {_SHOWN} FROM by_name WHERE country_no = 1"""
 
+COUNTRY_LIST = "SELECT DISTINCT country FROM score_history WHERE obs_date IS NOT NULL"
+
 LATEST_RISKS = f"""
     SELECT country, score_id, obs_date, crisis_prob, regime, risk_level,
         (max(obs_date) OVER () - obs_date)::INT AS days_behind,

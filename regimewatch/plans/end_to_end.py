@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from regimewatch.functions.columns import named
 from regimewatch.functions.risk import risk_level
 from regimewatch.operators.alerts import ALERT_COLUMNS, with_alerts
-from regimewatch.operators.regimes import RegimeModel
 from regimewatch.operators.repair import repair
 from regimewatch.operators.series import OrderedSeries, country_series
 from regimewatch.operators.shocks import complete_shocks
@@ -23,8 +22,6 @@ from regimewatch.sources.workbooks import workbook_folder
 
 log = logging.getLogger(__name__)
 
-STAGES = ("merged", "filled", "alerts")
-
 
 def early_warning_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, country: str = FOCUS_COUNTRY
@@ -54,24 +51,33 @@ def resume_early_warning(
 ) -> DataFrame:
     """Score the uploaded workbooks in two sittings, stopping after the repair, and summarise the alerts by year."""
     out = output_folder(spark, "resume_early_warning", out_dir)
-    folder, model = workbook_folder(spark, data_dir), load_model(spark, data_dir, model_name)
-    build_stages(spark, folder, model, out, until="filled", refresh=refresh)
-    years = build_stages(spark, folder, model, out).groupBy("country", *named(obs_year="year(obs_date)"))
+    folder = workbook_folder(spark, data_dir)
+    resume_from_folder(spark, folder, data_dir, out, model_name, until="filled", refresh=refresh)
+    alerts = resume_from_folder(spark, folder, data_dir, out, model_name)
+    years = alerts.groupBy("country", *named(obs_year="year(obs_date)"))
     figures = named(n_rows="count(*)", mean_prob="avg(crisis_prob)", n_alerts="sum(crisis_alert)")
     return years.agg(*figures, risk_level("max(crisis_prob)").alias("worst_level"))
 
 
-def build_stages(
-    spark: SparkSession, folder: str, model: RegimeModel, out_dir: str, until: str = "alerts", refresh: bool = False
+def resume_from_folder(
+    spark: SparkSession,
+    folder: str,
+    model_dir: str,
+    out_dir: str,
+    model_name: str = CURRENT_MODEL,
+    until: str = "alerts",
+    refresh: bool = False,
 ) -> DataFrame:
-    """Return the stage ``until``, building only those of ``STAGES`` that it needs and that are not yet complete.
+    """Score a folder of .xlsx files with a stored model, building only the stages that are not yet complete.
 
+    The stages are the tables ``merged``, ``filled`` and ``alerts``, and the one named by ``until`` is returned.
     A refresh opens the next ``run-NNNNN`` folder and leaves the old one alone. If it is stopped halfway, the
     restart therefore finishes the refresh, and cannot mistake the old run's later stages for its own.
     """
     run = _run_folder(spark, out_dir, refresh)
 
     def score(filled: DataFrame) -> DataFrame:
+        model = load_model(spark, model_dir, model_name)
         return with_alerts(complete_shocks(country_series(filled, "row_id")).transform(model.score)).to_frame()
 
     builders = {
@@ -86,6 +92,8 @@ def build_stages(
             return spark.read.parquet(f"{run}/{name}")
         return write_parquet(builders[name](), f"{run}/{name}")
 
+    if until not in builders:
+        raise ValueError(f"There is no stage {until!r}; the stages are {list(builders)}.")
     return stage(until)
 
 

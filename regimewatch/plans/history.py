@@ -51,6 +51,11 @@ def regime_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.regime_summary(read_table(spark, data_dir, "score_history"))
 
 
+def regime_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every observation's two market shocks with its regime, for the full scatter plot."""
+    return reports.regime_points(read_table(spark, data_dir, "score_history"), "score_id")
+
+
 def regime_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every dated observation's regime by country and date, for the timeline chart."""
     return reports.regime_timeline(read_dated_scores(spark, data_dir), "score_id")

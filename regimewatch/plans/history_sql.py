@@ -1,6 +1,6 @@
 """The archive summaries as DuckDB SQL."""
 
-from regimewatch.plans.shared_sql import ARCHIVED_ALERTS, DATED_SCORES, YEARLY_MEANS, band
+from regimewatch.plans.shared_sql import ARCHIVED_ALERTS, DATED_SCORES, YEARLY_MEANS
 
 YEARLY_TREND = f"SELECT obs_year, n_rows, mean_prob FROM ({YEARLY_MEANS}) WHERE country = 'Velmora'"
 
@@ -34,6 +34,8 @@ REGIME_COUNTS = """
         avg(cds_dev) AS mean_cds_dev, avg(deficit_dev) AS mean_deficit_dev, avg(crisis_prob) AS mean_prob
     FROM score_history GROUP BY regime"""
 
+REGIME_POINTS = "SELECT score_id, country, bond_dev, cds_dev, regime FROM score_history"
+
 REGIME_TIMELINE = f"SELECT score_id, country, obs_date, regime FROM ({DATED_SCORES})"
 
 REGIME_SPELLS = f"""

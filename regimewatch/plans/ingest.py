@@ -13,7 +13,7 @@ from regimewatch.sources.inbox import restore_uploads
 from regimewatch.sources.panel_files import PanelFiles, with_layout
 from regimewatch.sources.storage import materialize, output_folder, scratch_folder, write_parquet, write_rejects
 from regimewatch.sources.tables import read_table
-from regimewatch.sources.workbooks import SHEET_KEY, Workbooks, workbook_folder
+from regimewatch.sources.workbooks import Workbooks, workbook_folder
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +31,11 @@ def ingest_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     and ``rejected_values``. Bad input never fails the job; without a valid sheet the panel is empty.
     """
     books = Workbooks.read(spark, folder)
-    sheets = Sheets(books.headers(), books.data_rows(), SHEET_KEY)
+    sheets = books.sheets()
     panel, _ = run_together(
         spark,
         lambda: _ingest_sheets(sheets, "workbook_id", out_dir),
-        lambda: write_rejects(books.files().where("problem IS NOT NULL"), f"{out_dir}/unreadable_files"),
+        lambda: write_rejects(books.unreadable_files(), f"{out_dir}/unreadable_files"),
     )
     return panel
 
@@ -59,7 +59,7 @@ def decode_workbook_cells(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Read every cell of every uploaded workbook with its position and type. Writes ``unreadable_files``."""
     out = output_folder(spark, "decode_workbook_cells", out_dir)
     books = Workbooks.read(spark, workbook_folder(spark, data_dir))
-    write_rejects(books.files().where("problem IS NOT NULL"), f"{out}/unreadable_files")
+    write_rejects(books.unreadable_files(), f"{out}/unreadable_files")
     return books.typed_cells()
 
 
@@ -110,7 +110,7 @@ def load_csv_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame
 
 def read_sheets(spark: SparkSession, data_dir: str) -> Sheets:
     """The sheets that were delivered already unpacked."""
-    return Sheets.delivered(read_table(spark, data_dir, "sheet_headers"), read_table(spark, data_dir, "sheet_rows"))
+    return Sheets(read_table(spark, data_dir, "sheet_headers"), read_table(spark, data_dir, "sheet_rows"))
 
 
 def _ingest_sheets(sheets: Sheets, source_id: str, out: str) -> DataFrame:

@@ -28,6 +28,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def task_count(spark: SparkSession) -> int:
+    """How widely to spread work that is far larger than its input, which adaptive execution would merge by size."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no installed package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from regimewatch.operators.sheets import Sheets
 from regimewatch.runtime import ship_with_tasks
 from regimewatch.sources.inbox import empty_files, file_id, folder_options, restore_uploads
 from regimewatch.sources.storage import materialize, scratch_folder
@@ -18,7 +19,6 @@ from regimewatch.sources.xlsx import DAMAGE, Workbook
 
 ship_with_tasks(__name__)
 
-SHEET_KEY = ("workbook_id", "sheet_no")
 DEFAULT_FILES_PER_BATCH = 100_000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -61,13 +61,16 @@ class Workbooks:
         """One row per file, with the ``problem`` that makes it unreadable, if any."""
         return self.records.where("record = 'file'").select("workbook_id", "path", "problem")
 
-    def headers(self) -> DataFrame:
-        """One row per sheet, empty ones too, with the cells of row 1 as ``headers``."""
-        return self.records.where("record = 'sheet'").selectExpr(*SHEET_KEY, "sheet_name", "cells AS headers")
+    def unreadable_files(self) -> DataFrame:
+        """The files that are empty, cut off or no workbooks at all."""
+        return self.files().where("problem IS NOT NULL")
 
-    def data_rows(self) -> DataFrame:
-        """The rows below the headers as text by column position, dates in ISO form and numbers unrounded."""
-        return self.records.where("record = 'row' AND row_no > 1").select(*SHEET_KEY, "row_no", "cells")
+    def sheets(self) -> Sheets:
+        """Every sheet, empty ones too, with row 1 as its headers. Dates are ISO text and numbers unrounded text."""
+        key = ("workbook_id", "sheet_no")
+        headers = self.records.where("record = 'sheet'").selectExpr(*key, "sheet_name", "cells AS headers")
+        rows = self.records.where("record = 'row' AND row_no > 1").select(*key, "row_no", "cells")
+        return Sheets(headers, rows, key, has_copies=False)
 
     def typed_cells(self) -> DataFrame:
         """One row per cell that holds a value, which stands in the column for its type."""

@@ -5,23 +5,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regimewatch.functions.columns import named
 from regimewatch.operators.merges import OBSERVATION_SCHEMA
-from regimewatch.operators.sheets import Sheets, align_series, check_headers
+from regimewatch.operators.sheets import align_series, check_headers
 from regimewatch.sources.inbox import empty_files, restore_uploads
 from regimewatch.sources.keyed_table import KeyedTable
 from regimewatch.sources.storage import materialize, output_folder
 from regimewatch.sources.tables import read_table
-from regimewatch.sources.workbooks import SHEET_KEY, Workbooks, stream_workbook_files
+from regimewatch.sources.workbooks import Workbooks, stream_workbook_files
 from regimewatch.streaming.runner import start_query, wait_for
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add each uploaded workbook to the table ``panel`` once, by way of the folder ``inbox``, and return the ledger."""
     out = output_folder(spark, "stream_workbook_ingest", out_dir)
-    ledger = ledger_table(spark, out)
-    waiting = read_table(spark, data_dir, "workbooks").join(ledger.read(), "workbook_id", "left_anti")
+    waiting = read_table(spark, data_dir, "workbooks").join(ledger_table(spark, out).read(), "workbook_id", "left_anti")
     inbox = restore_uploads(waiting, "workbook_id", "file_bytes", f"{out}/inbox", "xlsx")
-    wait_for(start_workbook_ingest(spark, inbox, out))
-    return ledger.read().drop("path", "problem")
+    return watch_folder(spark, inbox, out).drop("path", "problem")
+
+
+def watch_folder(spark: SparkSession, folder: str, out_dir: str, interval: str | None = None) -> DataFrame:
+    """Ingest a folder's new .xlsx files and return the ledger or, given an interval, keep watching for more."""
+    wait_for(start_workbook_ingest(spark, folder, out_dir, interval))
+    return ledger_table(spark, out_dir).read()
 
 
 def ingested_panel_table(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -42,8 +46,8 @@ def start_workbook_ingest(spark: SparkSession, folder: str, out_dir: str, interv
         panel, ledger = ingested_panel_table(session, out_dir), ledger_table(session, out_dir)
         empty = empty_files(session, folder, "xlsx").join(ledger.read(before=batch_id), "path", "left_anti")
         books = Workbooks.decode(files.unionByName(empty, allowMissingColumns=True))
-        entries = materialize(Sheets(books.headers(), books.data_rows(), SHEET_KEY).entries())
-        panel.commit(align_series(entries, SHEET_KEY), number=batch_id)
+        sheets = books.sheets()
+        panel.commit(align_series(materialize(sheets.entries()), sheets.key), number=batch_id)
         ledger.commit(_ledger_entries(books, panel.read_commit(batch_id)), number=batch_id)
 
     return start_query(stream_workbook_files(spark, folder), ingest, f"{out_dir}/checkpoints/ledger", interval)
@@ -51,7 +55,7 @@ def start_workbook_ingest(spark: SparkSession, folder: str, out_dir: str, interv
 
 def _ledger_entries(books: Workbooks, panel_rows: DataFrame) -> DataFrame:
     sheet_counts = named(n_sheets="int(count(*))", n_skipped_sheets="int(count_if(NOT is_valid))")
-    sheets = check_headers(books.headers()).groupBy("workbook_id").agg(*sheet_counts)
+    sheets = check_headers(books.sheets().headers).groupBy("workbook_id").agg(*sheet_counts)
     added = panel_rows.groupBy("workbook_id").agg(*named(n_panel_rows="count(*)"))
     files = books.files().selectExpr("*", "problem IS NULL AS is_readable")
     return files.join(sheets, "workbook_id", "left").join(added, "workbook_id", "left").na.fill(0)

@@ -1,5 +1,6 @@
-"""Comparing tables without regard to row order."""
+"""Reading results back and comparing them."""
 
+import csv
 from pathlib import Path
 
 import duckdb
@@ -36,6 +37,15 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in rows.orderBy(*order or [name]).collect()]
 
 
+def csv_records(folder: str | Path) -> list[dict]:
+    """The records of a CSV table, with its files taken in name order."""
+    records = []
+    for file in sorted(Path(folder).glob("part-*.csv")):
+        with file.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
