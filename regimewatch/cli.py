@@ -64,7 +64,8 @@ def _build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in (FOLDER_COMMANDS | table_jobs()).items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
         command.add_argument("--result", metavar="PATH", help="store the returned table as new Parquet")
@@ -78,6 +79,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(parameter.name)
     elif parameter.annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif parameter.annotation == Sequence[str] | None:
+        command.add_argument(flag, nargs="*")
     else:
         parse = _PARSERS.get(parameter.annotation, str)
         command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")

@@ -1,5 +1,7 @@
 """Reading headers, dates, numbers and CSV fields out of hand-edited text."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,8 +28,12 @@ def is_blank(text: str) -> Column:
 
 
 def normalize_headers(headers: str) -> Column:
-    """An array of headers in lower case and without outer white space, tabs and no-break spaces included."""
-    return F.expr(f"transform({headers}, header -> lower(regexp_replace(header, r'{OUTER_SPACE_PATTERN}', '')))")
+    """An array of headers without outer white space, tabs and no-break spaces included, and with A to Z lowered.
+
+    Every name that is looked for is ASCII, and ``lower`` would make each executor spend seconds on Unicode tables.
+    """
+    trimmed = f"regexp_replace(header, r'{OUTER_SPACE_PATTERN}', '')"
+    return F.expr(f"transform({headers}, header -> translate({trimmed}, '{ascii_uppercase}', '{ascii_lowercase}'))")
 
 
 def csv_fields(line: str) -> Column:

@@ -28,7 +28,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     least = materialize(edges.groupBy("node").agg(*named(least="min(peer)")))
-    return _stored(lookup_join(edges, least, ["node"]).selectExpr("if(peer = least, node, peer) AS node", "least AS peer"))
+    paired = lookup_join(edges, least, ["node"])
+    return _stored(paired.selectExpr("if(peer = least, node, peer) AS node", "least AS peer"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -26,7 +26,8 @@ def drop_empty_rows(panel: DataFrame, columns: Sequence[str] = INDICATORS) -> Da
 
 def drop_incomplete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows that have all of ``columns``."""
-    return rows.na.drop("any", subset=list(columns))
+    # Unlike na.drop, separate conditions can be pushed down to a scan.
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def panel_order(*tie_breaks: str, newest_first: bool = False) -> list[Column | str]:

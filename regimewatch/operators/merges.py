@@ -25,17 +25,12 @@ def panel_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, f"{OBSERVATION_SCHEMA}, is_new boolean", OBSERVATION_KEY)
 
 
-def merge_cells(table: KeyedTable, changes: DataFrame) -> DataFrame:
-    """Overwrite the cells for which ``changes`` has a value, insert new dates, and return the merged panel.
-
-    Its ``merge_action`` says what this merge did to each row: ``inserted``, ``updated`` or ``kept``.
-    """
+def merge_cells(table: KeyedTable, changes: DataFrame) -> int:
+    """Overwrite the cells for which ``changes`` has a value and insert new dates. Returns the commit's number."""
     stored = table.read().selectExpr(*OBSERVATION_KEY, f"struct({', '.join(INDICATORS)}) AS old")
     cells = [f"coalesce({name}, old.{name}) AS {name}" for name in INDICATORS]
     merged = changes.join(stored, list(OBSERVATION_KEY), "left")
-    number = table.commit(merged.selectExpr(*OBSERVATION_KEY, *cells, "old IS NULL AS is_new"))
-    action = f"CASE WHEN commit < {number} THEN 'kept' WHEN is_new THEN 'inserted' ELSE 'updated' END"
-    return table.read(with_commit=True).selectExpr(*OBSERVATION_KEY, *INDICATORS, f"{action} AS merge_action")
+    return table.commit(merged.selectExpr(*OBSERVATION_KEY, *cells, "old IS NULL AS is_new"))
 
 
 def sheet_panel_table(spark: SparkSession, path: str) -> KeyedTable:

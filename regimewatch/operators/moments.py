@@ -13,12 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from regimewatch.runtime import ship_with_tasks
+from regimewatch.runtime import ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
-TASKS_PER_CORE = 2
-
 Summary = Callable[[np.ndarray], np.ndarray]
 
 
@@ -58,8 +56,7 @@ def cached_points(rows: DataFrame, features: Sequence[str]) -> Iterator[Points]:
     blocks = rows.select(*features).mapInArrow(pack, "block binary").persist()
     try:
         # Each task returns one row, so what a pass collects grows with the cluster and not with the data.
-        n_tasks = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-        yield Points(blocks.coalesce(n_tasks), len(features))
+        yield Points(blocks.coalesce(task_count(rows.sparkSession)), len(features))
     finally:
         blocks.unpersist()
 

@@ -38,7 +38,8 @@ class RegimeModel:
         rows = with_sql(rows.withColumns(terms), {"_largest": largest})
         rows = with_sql(rows, densities)
         rows = with_sql(rows, {f"prob_{j}": f"{density} / {total}" for j, density in enumerate(densities)})
-        rows = with_sql(rows, {"log_density": f"_largest + ln{total}", "model_regime": f"CASE _largest {likeliest} END"})
+        verdicts = {"log_density": f"_largest + ln{total}", "model_regime": f"CASE _largest {likeliest} END"}
+        rows = with_sql(rows, verdicts)
         return rows.drop(*scaled, *terms, "_largest", *densities)
 
     def score(

@@ -1,4 +1,8 @@
-"""Repeatable random samples: the same rows give the same sample, however they are partitioned."""
+"""Repeatable random samples: the same rows give the same sample, however they are partitioned.
+
+Every row, which needs an id among its columns, gets a draw from 0 to 1, and the lowest draws win. Those too high
+to be among the winners are discarded at the scan, so only a few times the sample's size is ever shuffled.
+"""
 
 from collections.abc import Sequence
 
@@ -13,21 +17,21 @@ from regimewatch.schema import SEED
 
 def sample_points(rows: DataFrame, features: Sequence[str], size: int, seed: int = SEED) -> np.ndarray:
     """The features of at most ``size`` random rows as a matrix, for choosing starting values and bin edges."""
-    drawn = rows.select(*features, stable_random(rows.columns, seed).alias("_draw")).orderBy("_draw").limit(size)
-    table = drawn.toArrow()
+    drawn = rows.select(*features, stable_random(rows.columns, seed).alias("_draw"))
+    table = drawn.where(_can_win(size, rows.count())).orderBy("_draw").limit(size).toArrow()
     return np.column_stack([table[name].to_numpy() for name in features])
 
 
 def sample_per_group(rows: DataFrame, group: str, row_id: str, size: int, seed: int = SEED) -> DataFrame:
-    """``size`` random rows of each group, or all of a smaller one, and the ``sample_weight`` that each stands for.
-
-    The rows with the lowest draws win. Draws too high to be among them are discarded before the shuffle, so
-    even the largest group sends only a few times ``size`` rows to its task.
-    """
+    """``size`` random rows of each group, or all of a smaller one, and the ``sample_weight`` that each stands for."""
     sizes = rows.groupBy(group).agg(*named(_group_rows="count(*)"))
     drawn = lookup_join(rows, sizes, [group]).withColumn("_draw", stable_random([row_id], seed))
-    # The chance that fewer than `size` rows pass is below 1e-40.
-    contenders = drawn.where(f"_draw * _group_rows <= {2 * size + 200}")
+    contenders = drawn.where(_can_win(size, "_group_rows"))
     place = F.row_number().over(Window.partitionBy(group).orderBy("_draw", row_id))
     winners = contenders.withColumn("_place", place).where(f"_place <= {size}")
     return winners.selectExpr(*rows.columns, f"_group_rows / least(_group_rows, {size}) AS sample_weight")
+
+
+def _can_win(size: int, n_rows: int | str) -> str:
+    # By the Chernoff bound, the chance that fewer than `size` rows pass is below 1e-40.
+    return f"_draw * {n_rows} <= {2 * size + 200}"

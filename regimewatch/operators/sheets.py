@@ -49,8 +49,8 @@ class Sheets:
 
     def orphan_rows(self) -> DataFrame:
         """The rows of sheets whose headers never arrived."""
-        known = self.headers.selectExpr(*self.key, "true AS _is_known")
-        return lookup_join(self.rows, known, self.key, "left").where("_is_known IS NULL").drop("_is_known").distinct()
+        unknown = self.rows.select(*self.key).distinct().join(self.headers, list(self.key), "left_anti")
+        return lookup_join(self.rows, materialize(unknown), self.key, "left_semi").distinct()
 
     def entries(self) -> DataFrame:
         """One row per row and series of a valid sheet: both cells as text, and as ``obs_date`` and ``reading``."""
@@ -82,7 +82,7 @@ def align_series(entries: DataFrame, key: Sequence[str]) -> DataFrame:
     values, one aggregation into three short lists is the whole join; only crowded ones need real joins.
     ``entries`` is read more than once, so pass a stored table.
     """
-    dated = entries.where("obs_date IS NOT NULL").select(*key, "country", "obs_date", "row_no", "indicator_name", "reading")
+    dated = entries.where("obs_date IS NOT NULL").drop("date_text", "value_text")
     date_key = [*key, "country", "obs_date"]
     counts = {f"n_{name}": f"count_if(indicator_name = '{name}')" for name in INDICATORS}
     crowded = dated.groupBy(*date_key).agg(*named(**counts)).where(F.greatest(*counts) > VALUES_PER_SLICE)

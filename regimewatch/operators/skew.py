@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regimewatch.runtime import task_count
+from regimewatch.sources.storage import materialize
+
 HOT_KEY_SETTING = "spark.regimewatch.hotKeyRows"
 BROADCAST_SETTING = "spark.regimewatch.broadcastBytes"
 
 # A key is hot above one core's share of the table, but never below the floor and always above the ceiling.
 HOT_KEY_FLOOR = 100_000
 HOT_KEY_CEILING = 8_000_000
-PIECES_PER_SHARE = 4
+PIECES_PER_SHARE = 16
 # Pieces grow with the table beyond this number, which bounds everything that has a row per piece.
 MAX_PIECES = 200_000
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -19,38 +22,55 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 def piece_size(rows: DataFrame, keys: Sequence[str]) -> int | None:
     """The number of rows into which hot keys should be divided, or ``None`` if no key is hot."""
-    total, largest = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").collect()[0]
+    return _piece_size(rows.groupBy(*keys).count())
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose keys may be hot, with a table of unknown size and few rows per key; not as a right join.
+
+    The lookup is measured first and broadcast only if it is small. Otherwise both sides are shuffled, with
+    the rows of each hot key salted over several tasks and only that key's lookup rows repeated.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return _salted_join(rows, lookup, list(keys), how, rows.groupBy(*keys).count())
+
+
+def fan_out_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lookup_join`` for keys with many rows on both sides. The work is spread by what the join will produce."""
+    if fits_broadcast(lookup):
+        return rows.repartition(task_count(rows.sparkSession)).join(F.broadcast(lookup), list(keys))
+    rows = materialize(rows)
+    left, right = (side.groupBy(*keys).count() for side in (rows, lookup))
+    produced = left.join(right, list(keys)).select(*keys, (left["count"] * right["count"]).alias("count"))
+    return _salted_join(rows, lookup, list(keys), "inner", produced)
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a table is small enough to send to every executor, by the size of its rows written out as text."""
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]
+    return size <= limit
+
+
+def _piece_size(counts: DataFrame) -> int | None:
+    total, largest = counts.selectExpr("sum(count)", "max(count)").collect()[0]
     if not total:
         return None
-    spark = rows.sparkSession
+    spark = counts.sparkSession
     share = min(max(total // spark.sparkContext.defaultParallelism, HOT_KEY_FLOOR), HOT_KEY_CEILING)
     limit = int(spark.conf.get(HOT_KEY_SETTING, str(share)))
     size = max(limit // PIECES_PER_SHARE, total // MAX_PIECES + 1)
     return size if largest > max(limit, size) else None
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join of ``rows``, whose keys may be hot, with a lookup table of unknown size.
-
-    The lookup is measured first and broadcast only if it is small. Otherwise both sides are shuffled, with
-    the rows of each hot key salted over several tasks and only that key's lookup rows repeated.
-    """
-    keys = list(keys)
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    size = piece_size(rows, keys)
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, counts: DataFrame) -> DataFrame:
+    size = _piece_size(counts)
     if size is None:
         return rows.join(lookup, keys, how)
-
-    counts = rows.groupBy(*keys).count().where(F.col("count") > size)
-    hot_keys = F.broadcast(counts.selectExpr(*keys, f"ceil(count / {size}) AS _salts"))
+    # Fewer than MAX_PIECES keys can be larger than a piece.
+    hot_keys = F.broadcast(counts.where(F.col("count") > size).selectExpr(*keys, f"ceil(count / {size}) AS _salts"))
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
     repeated = lookup.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]
-    return size <= limit

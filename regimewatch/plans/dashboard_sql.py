@@ -7,7 +7,8 @@ _VERDICTS = "crisis_prob, crisis_prob_smooth, regime, regime_next, crisis_alert,
 _PREVIEW_ORDER = "country, obs_date DESC, score_id DESC"
 
 _LATEST = f"""
-    FROM ({ARCHIVED_ALERTS}) QUALIFY row_number() OVER (PARTITION BY country ORDER BY obs_date DESC, score_id DESC) = 1"""
+    FROM ({ARCHIVED_ALERTS})
+    QUALIFY row_number() OVER (PARTITION BY country ORDER BY obs_date DESC, score_id DESC) = 1"""
 
 _MATCHES = f"""
     FROM (SELECT DISTINCT watchlist_id, risk_filter, unnest(countries) AS country FROM watchlists)

@@ -110,5 +110,6 @@ def _in_time_order(merged: DataFrame) -> OrderedSeries:
     and any id tells those apart.
     """
     values = ", ".join(f"coalesce({name}, double('inf'))" for name in INDICATORS)
-    rows = materialize(merged.withColumn("_tie", F.expr(f"struct(workbook_id, {values}, monotonically_increasing_id())")))
+    tie_break = F.expr(f"struct(workbook_id, {values}, monotonically_increasing_id())")
+    rows = materialize(merged.withColumn("_tie", tie_break))
     return country_series(rows, "_tie").with_position("row_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regimewatch.operators.indicators import panel_order
 from regimewatch.operators.sheets import Sheets, align_series, check_headers, rejected_entries
 from regimewatch.runtime import run_together
-from regimewatch.schema import PANEL_COLUMNS, ROLES
+from regimewatch.schema import INDICATORS, PANEL_COLUMNS, ROLES
 from regimewatch.sources.csv_tables import write_csv
 from regimewatch.sources.inbox import restore_uploads
 from regimewatch.sources.panel_files import PanelFiles, with_layout
@@ -120,7 +120,7 @@ def _ingest_sheets(sheets: Sheets, source_id: str, out: str) -> DataFrame:
         panel = materialize(align_series(entries, sheets.key).select(source_id, *PANEL_COLUMNS))
         if panel.isEmpty():
             log.warning("No valid sheet holds a dated value, so the panel is empty.")
-        write_csv(panel, f"{out}/panel", panel_order(source_id, newest_first=True))
+        write_csv(panel, f"{out}/panel", panel_order(source_id, *INDICATORS, newest_first=True))
         return panel
 
     panel, *_ = run_together(

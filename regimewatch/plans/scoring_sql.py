@@ -1,6 +1,6 @@
 """The scoring jobs as DuckDB SQL."""
 
-from regimewatch.plans.shared_sql import DATED_PANEL, alerts, band, posteriors, scored, shocks
+from regimewatch.plans.shared_sql import DATED_PANEL, DATED_SCORES, alerts, band, posteriors, scored, shocks
 
 SHOCK_SCORES = shocks(DATED_PANEL)
 
@@ -28,3 +28,24 @@ MODEL_COMPARISON = f"""
         count(*) FILTER (own.model_regime = other.model_regime) AS n_same_regime
     FROM verdicts AS own JOIN verdicts AS other USING (score_id)
     WHERE own.model_name = 'current' AND other.model_name <> 'current' GROUP BY ALL"""
+
+_CALMED_SHOCKS = f"""
+    SELECT country, obs_date, calmed, if(calmed = 1, scaler_mean[1], bond_dev) AS bond_dev,
+        if(calmed = 2, scaler_mean[2], cds_dev) AS cds_dev, if(calmed = 3, scaler_mean[3], deficit_dev) AS deficit_dev
+    FROM ({DATED_SCORES} QUALIFY row_number() OVER (PARTITION BY country ORDER BY obs_date DESC, score_id DESC) = 1),
+        saved_models, range(4) AS variants(calmed)
+    WHERE model_name = 'current'"""
+SHOCK_EFFECTS = f"""
+    SELECT country, obs_date, p[1] AS crisis_prob, p[1] - p[2] AS bond_dev_effect, p[1] - p[3] AS cds_dev_effect,
+        p[1] - p[4] AS deficit_dev_effect,
+        ['bond_dev', 'cds_dev', 'deficit_dev'][list_position(effects, list_max(effects))] AS leading_shock
+    FROM (
+        SELECT *, [round(p[1] - other, 9) FOR other IN p[2:]] AS effects
+        FROM (
+            SELECT country, obs_date, list(crisis_prob ORDER BY calmed) AS p
+            FROM ({scored(_CALMED_SHOCKS)}) GROUP BY ALL))"""
+
+YEARLY_MODEL_FIT = f"""
+    SELECT year(obs_date)::INT AS obs_year, count(*) AS n_rows, avg(log_density) AS mean_log_density,
+        avg((model_regime = 2)::INT) AS crisis_share, avg((model_regime = regime)::INT) AS agreement
+    FROM ({posteriors(DATED_SCORES)}) GROUP BY ALL"""

@@ -13,10 +13,10 @@ from regimewatch.operators.series import OrderedSeries
 from regimewatch.operators.shocks import SHOCK_COLUMNS
 from regimewatch.plans.ingest import read_sheets
 from regimewatch.plans.scoring import score_panel
-from regimewatch.schema import CURRENT_MODEL, PANEL_COLUMNS
+from regimewatch.schema import CURRENT_MODEL, INDICATORS, PANEL_COLUMNS
 from regimewatch.sources.keyed_table import KeyedTable
 from regimewatch.sources.models import load_model
-from regimewatch.sources.storage import materialize, output_folder, write_rejects
+from regimewatch.sources.storage import output_folder, write_rejects
 from regimewatch.sources.tables import read_panel, read_table
 
 DEFAULT_AS_OF = datetime(2024, 1, 1)
@@ -46,9 +46,11 @@ def replace_reuploaded_sheets(
 
 
 def upsert_feed_into_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge new and revised readings into the stored table ``panel``, cell by cell."""
+    """Merge new and revised readings into the stored table ``panel``, and tell what that did to each row."""
     table = _stored_panel(spark, data_dir, output_folder(spark, "upsert_feed_into_panel", out_dir))
-    return merges.merge_cells(table, feed_panel(read_table(spark, data_dir, "indicator_feed")))
+    merge = merges.merge_cells(table, feed_panel(read_table(spark, data_dir, "indicator_feed")))
+    action = f"CASE WHEN commit < {merge} THEN 'kept' WHEN is_new THEN 'inserted' ELSE 'updated' END"
+    return table.read_with_commit().selectExpr(*merges.OBSERVATION_KEY, *INDICATORS, f"{action} AS merge_action")
 
 
 def rescore_after_feed(
@@ -65,10 +67,10 @@ def rescore_after_feed(
     if not alerts.exists():
         alerts.commit(_score(panel.read(), model))
 
-    changes = materialize(feed_panel(read_table(spark, data_dir, "indicator_feed")))
-    countries = changes.select("country").distinct()
-    rescored = _score(merges.merge_cells(panel, changes).join(countries, "country", "left_semi"), model)
-    differences = merges.synchronize(alerts, alerts.read().join(countries, "country", "left_semi"), rescored)
+    merge = merges.merge_cells(panel, feed_panel(read_table(spark, data_dir, "indicator_feed")))
+    countries = panel.read_commit(merge).select("country")
+    rescored = _score(panel.read(matching=countries), model)
+    differences = merges.synchronize(alerts, alerts.read(matching=countries), rescored)
     return differences.where("old.risk_level IS DISTINCT FROM new.risk_level").selectExpr(
         *merges.OBSERVATION_KEY,
         "old.crisis_prob AS old_prob",

@@ -29,7 +29,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How widely to spread work that is far larger than its input, which adaptive execution would merge by size."""
+    """Enough tasks to fill the cluster, for work whose size adaptive execution cannot tell from its input."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 

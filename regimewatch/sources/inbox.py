@@ -1,6 +1,7 @@
 """Folders of uploaded files: restoring archived uploads into one, and identifying the files found there."""
 
 import posixpath
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -28,7 +29,7 @@ def restore_uploads(uploads: DataFrame, upload_id: str, content: str, folder: st
         file_system, root = fs.FileSystem.from_uri(address)
         for batch in batches:
             for name, body in zip(batch["name"].to_pylist(), batch["body"]):
-                hidden = posixpath.join(root, f".{name}.part")
+                hidden = posixpath.join(root, f".{uuid.uuid4().hex}.part")
                 with file_system.open_output_stream(hidden) as stream:
                     stream.write(body.as_py() or b"")
                 file_system.move(hidden, posixpath.join(root, name))
@@ -55,5 +56,6 @@ def file_id(path: str = "path") -> Column:
 def empty_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """The ``path`` of each file of zero bytes. Spark's file sources list such files but return no row for them."""
     files = spark.read.format("binaryFile").options(**folder_options(extension)).load(folder)
+    # The listing writes file:///x where the scan writes file:/x.
     listed = small_table(spark, [(path.replace(":///", ":/", 1),) for path in files.inputFiles()], "path string")
     return listed.join(files.selectExpr("_metadata.file_path AS path"), "path", "left_anti")

@@ -5,16 +5,19 @@ Spark marks it as complete. So a job that stops halfway leaves the earlier table
 that is run again merely writes its own folder again. There must be one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regimewatch.functions.columns import named
+from regimewatch.operators.skew import fits_broadcast
 from regimewatch.sources.literals import small_table
-from regimewatch.sources.storage import is_complete, list_names, overwriting
+from regimewatch.sources.storage import is_complete, list_names, materialize, overwriting
 
 
 @dataclass(frozen=True)
@@ -28,10 +31,17 @@ class KeyedTable:
     snapshot_every: int = 50
     """After this many commits the whole table is written out, and older folders are never read again."""
 
-    def read(self, before: int | None = None, with_commit: bool = False) -> DataFrame:
-        """The present rows, or those before a commit; ``with_commit`` adds the ``commit`` that wrote each."""
-        rows = self._read(self._commits(before))
-        return rows.select(*self._columns, *(["commit"] if with_commit else []))
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The present rows, or those before a commit.
+
+        ``matching`` holds values of some identifying columns, and narrows the table to them right at its scans. Files
+        outside their range are skipped by their statistics, and only matching rows go on to be merged.
+        """
+        return self._read(self._commits(before), matching).select(*self._columns)
+
+    def read_with_commit(self) -> DataFrame:
+        """The present rows, each with the number of the ``commit`` or snapshot that wrote it."""
+        return self._read(self._commits()).select(*self._columns, "commit")
 
     def read_commit(self, number: int) -> DataFrame:
         """The rows that one commit stored."""
@@ -45,7 +55,7 @@ class KeyedTable:
         earlier = self._commits(number)
         if number is None:
             number = max(earlier, default=-1) + 1
-        if self.keys and earlier and len(earlier) % self.snapshot_every == 0:
+        if self.keys and earlier and number % self.snapshot_every == 0:
             self._write_snapshot(earlier)
         changes = rows.selectExpr(*self._columns, "false AS _removed")
         if removed is not None:
@@ -61,6 +71,10 @@ class KeyedTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, _removed boolean, commit bigint"
+
     def _commits(self, before: int | None = None, folder: str = "changes") -> list[int]:
         """The complete commits, ascending. A failed one is rewritten by the next, so only the last can be partial."""
         names = list_names(self.spark, f"{self.path}/{folder}")
@@ -70,17 +84,18 @@ class KeyedTable:
             numbers.pop()
         return numbers
 
-    def _read(self, commits: list[int]) -> DataFrame:
+    def _read(self, commits: list[int], matching: DataFrame | None = None) -> DataFrame:
         if not commits:
-            return small_table(self.spark, [], f"{self.schema}, _removed boolean, commit bigint")
+            return small_table(self.spark, [], self._stored_schema)
+        narrow = _narrowing(matching)
         if not self.keys:
-            return self._scan("changes", commits)
+            return narrow(self._scan("changes", commits))
+
         snapshots = self._commits(commits[-1] + 1, "snapshots")
         base = snapshots[-1] if snapshots else commits[0]
-        rows = self._scan("snapshots" if snapshots else "changes", [base])
+        rows = narrow(self._scan("snapshots" if snapshots else "changes", [base]))
         if later := [number for number in commits if number > base]:
-            # The base is only probed with the keys changed since, which are usually few enough to avoid a shuffle.
-            changes = self._scan("changes", later)
+            changes = narrow(self._scan("changes", later))
             newest = changes.groupBy(*self.keys).agg(*named(commit="max(commit)"))
             untouched = rows.join(newest, list(self.keys), "left_anti")
             rows = untouched.unionByName(changes.join(newest, [*self.keys, "commit"], "left_semi"))
@@ -88,10 +103,20 @@ class KeyedTable:
 
     def _scan(self, folder: str, commits: list[int]) -> DataFrame:
         root = f"{self.path}/{folder}"
-        reader = self.spark.read.schema(f"{self.schema}, _removed boolean, commit bigint").option("basePath", root)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", root)
         return reader.parquet(*(f"{root}/commit={number}" for number in commits))
 
     def _write_snapshot(self, commits: list[int]) -> None:
         target = f"{self.path}/snapshots/commit={commits[-1]}"
         if not is_complete(self.spark, target):
             overwriting(self._read(commits).drop("commit")).parquet(target)
+
+
+def _narrowing(matching: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    if matching is None:
+        return lambda rows: rows
+    wanted = materialize(matching.distinct())
+    ranges = wanted.selectExpr(*(f"array(min({name}), max({name}))" for name in wanted.columns)).collect()[0]
+    in_range = reduce(and_, (F.col(name).between(*bounds) for name, bounds in zip(wanted.columns, ranges)))
+    probe = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+    return lambda rows: rows.where(in_range).join(probe, wanted.columns, "left_semi")

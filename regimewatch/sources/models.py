@@ -9,17 +9,18 @@ from regimewatch.operators.regimes import RegimeModel
 from regimewatch.operators.scaling import Scaler
 from regimewatch.schema import CURRENT_MODEL, SHOCKS, TABLES
 from regimewatch.sources.literals import small_table
-from regimewatch.sources.storage import write_parquet
+from regimewatch.sources.storage import overwriting
 from regimewatch.sources.tables import read_table
 
 
 def save_model(spark: SparkSession, model: RegimeModel, folder: str, name: str = CURRENT_MODEL) -> None:
-    """Write the folder's ``saved_models`` table, holding just this model."""
+    """Store a model in the folder's ``saved_models`` table. Models of other names stay as they are."""
     scaler, mixture = model.scaler, model.mixture
     covariances = mixture.covariances.reshape(len(mixture.weights), -1)
     parameters = (scaler.mean, scaler.scale, mixture.weights, mixture.means, covariances)
     row = (name, *(values.tolist() for values in parameters))
-    write_parquet(small_table(spark, [row], TABLES["saved_models"]), f"{folder}/saved_models.parquet")
+    writer = overwriting(small_table(spark, [row], TABLES["saved_models"])).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("model_name").parquet(f"{folder}/saved_models.parquet")
 
 
 def load_model(spark: SparkSession, folder: str, name: str = CURRENT_MODEL) -> RegimeModel:

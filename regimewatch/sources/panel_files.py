@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimewatch.functions.columns import named, with_sql
-from regimewatch.functions.text import csv_fields, parse_date, parse_number, unquote
+from regimewatch.functions.text import csv_fields, normalize_headers, parse_date, parse_number, unquote
 from regimewatch.schema import INDICATOR_BY_ROLE, KEYWORDS_BY_ROLE, ROLES
 from regimewatch.sources.inbox import empty_files, file_id, folder_options
 from regimewatch.sources.storage import materialize
@@ -26,13 +26,14 @@ def with_layout(files: DataFrame, header: str) -> DataFrame:
     positions ``date_at``, ``country_at``, ``bond_at``, ``cds_at`` and ``deficit_at``, from 1 or null."""
     line = rf"regexp_replace(coalesce({header}, ''), r'^\uFEFF|\r\z', '')"
     files = files.withColumn("names", F.transform(csv_fields(line), unquote))
+    files = files.withColumn("lowered", normalize_headers("names"))
     positions = {f"{name}_at": f"array_position(names, '{name}')" for name in ("date", "country")}
     for role, keywords in KEYWORDS_BY_ROLE.items():
-        matches = " OR ".join(f"contains(lower(name), '{word}')" for word in keywords)
-        positions[f"{role}_at"] = f"array_position(transform(names, name -> {matches}), true)"
+        matches = " OR ".join(f"contains(name, '{word}')" for word in keywords)
+        positions[f"{role}_at"] = f"array_position(transform(lowered, name -> {matches}), true)"
     files = with_sql(files, {name: f"nullif(int({position}), 0)" for name, position in positions.items()})
     absent = ", ".join(f"if({name}_at IS NULL, '{name}', NULL)" for name in _REQUIRED)
-    return with_sql(files, {"missing_columns": f"concat_ws(',', {absent})"})
+    return with_sql(files, {"missing_columns": f"concat_ws(',', {absent})"}).drop("lowered")
 
 
 @dataclass(frozen=True)

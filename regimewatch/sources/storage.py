@@ -3,14 +3,18 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 log = logging.getLogger(__name__)
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without ``spark.checkpoint.dir``."""
@@ -32,14 +36,31 @@ def output_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder that is removed again when the application ends."""
+    """Make a new folder that is removed again when the ``scratch_scope`` around it, or the application, ends."""
     folder = f"{shared_folder(spark)}/regimewatch/scratch/{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if (scope := _scoped_folders.get()) is not None:
+        scope.append(folder)
+    else:
+        file_system.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, so that an endless stream leaves none behind."""
+    folders: list[str] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            file_system, path = _resolve(spark, folder)
+            file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, free of lineage."""
     return write_parquet(rows, f"{scratch_folder(rows.sparkSession)}/rows")
@@ -53,9 +74,8 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 def write_rejects(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a table of input that was set aside, and log a warning unless it is empty."""
-    counter = Observation()
-    stored = write_parquet(rows.observe(counter, F.expr("count(*) AS n_rows")), path)
-    if n_rows := counter.get["n_rows"]:
+    stored = write_parquet(rows, path)
+    if n_rows := stored.count():
         log.warning("%d entries were set aside in %s", n_rows, path)
     return stored
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from regimewatch.functions.columns import nan_to_null, quoted
+from regimewatch.functions.columns import nan_to_null, quoted, with_sql
 from regimewatch.operators.indicators import find_indicator_columns
 from regimewatch.schema import INDICATORS, TABLES
 from regimewatch.sources.csv_tables import csv_header, read_csv
@@ -17,21 +17,24 @@ _DELIVERY_ORDER_COLUMNS = ("row_id", "score_id")
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table under its declared schema."""
     if _is_csv(spark, data_dir, name):
-        return read_csv_table(spark, f"{data_dir}/{name}.csv", name)
+        # A raw panel is expected to have bad dates, whereas in a table that a job wrote they mean damage.
+        return read_csv_table(spark, f"{data_dir}/{name}.csv", name, strict_dates=name != "indicator_panel")
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, strict_dates: bool = True) -> DataFrame:
     """An input table from CSV, with columns matched by header name and extra ones ignored.
 
     The date may be headed ``date`` and the indicators are found by keyword. A panel or score file without
-    an id column is numbered in file order.
+    an id column is numbered in file order. An unreadable date fails the job or, unless ``strict_dates``, is null.
     """
     declared = TABLES[name]
     header = csv_header(spark, path)
     source_of = _match_columns(declared, header)
     types = {source: declared[column].dataType for column, source in source_of.items()}
-    rows = read_csv(spark, path, StructType([StructField(c, types.get(c, StringType())) for c in header]))
+    lenient = [source for source, kind in types.items() if kind == DateType() and not strict_dates]
+    fields = [StructField(c, types[c] if c in types and c not in lenient else StringType()) for c in header]
+    rows = with_sql(read_csv(spark, path, StructType(fields)), {c: f"try_cast({c} AS DATE)" for c in lenient})
     return _as_declared(rows, declared, source_of)
 
 

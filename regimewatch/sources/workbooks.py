@@ -94,7 +94,9 @@ def workbook_folder(spark: SparkSession, data_dir: str) -> str:
     return restore_uploads(uploads, "workbook_id", "file_bytes", scratch_folder(spark), "xlsx")
 
 
-def stream_workbook_files(spark: SparkSession, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+def stream_workbook_files(
+    spark: SparkSession, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+) -> DataFrame:
     """The ``path`` and ``content`` of .xlsx files as they arrive in a folder, however old their timestamps."""
     options = folder_options("xlsx") | {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
     return _path_and_content(spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(folder))

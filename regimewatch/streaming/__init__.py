@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as input files arrive.
 
 Each job takes ``(spark, data_dir)``, works through the input that it has not seen yet and returns its
-table. Called again with the same ``out_dir``, it resumes where it stopped. The ``start_*`` functions
-start the same queries on any streaming DataFrame and with any trigger.
+table. Called again with the same ``out_dir``, it resumes where it stopped. Given an ``interval`` it keeps
+running. The ``start_*`` functions start the same queries on any streaming DataFrame.
 """

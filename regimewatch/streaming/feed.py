@@ -20,11 +20,13 @@ _SERIES_KEY = ("country", "indicator_name")
 _MONTH_KEY = (*_SERIES_KEY, "month_start")
 
 
-def stream_panel_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_panel_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the table ``panel`` current, revisions replacing earlier values, and collect ``rejected_readings``."""
     out = output_folder(spark, "stream_panel_upsert", out_dir)
     feed = stream_table(spark, data_dir, "indicator_feed")
-    wait_for(start_panel_upsert(feed, out), start_rejects(feed, out))
+    wait_for(start_panel_upsert(feed, out, interval), start_rejects(feed, out, interval))
     return live_panel_table(spark, out).read()
 
 
@@ -54,18 +56,19 @@ def start_rejects(feed: DataFrame, out_dir: str, interval: str | None = None) ->
     return start_query(rejected_readings(feed), append, f"{out_dir}/checkpoints/rejected_readings", interval)
 
 
-def stream_monthly_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_monthly_rollup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep monthly figures per series current in the table ``monthly``, counting each release once."""
     out = output_folder(spark, "stream_monthly_rollup", out_dir)
-    wait_for(start_monthly_rollup(stream_table(spark, data_dir, "indicator_feed"), out))
-    figures = ["n_releases", "total / n_releases AS mean_reading", "min_reading", "max_reading"]
-    return monthly_table(spark, out).read().selectExpr(*_MONTH_KEY, *figures, "closing.reading AS closing_reading")
+    wait_for(start_monthly_rollup(stream_table(spark, data_dir, "indicator_feed"), out, interval))
+    return monthly_table(spark, out).read().drop("total", "closing")
 
 
 def monthly_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     schema = (
-        "country string, indicator_name string, month_start date, "
-        "n_releases bigint, total double, min_reading double, max_reading double, "
+        "country string, indicator_name string, month_start date, n_releases bigint, "
+        "mean_reading double, min_reading double, max_reading double, closing_reading double, total double, "
         "closing struct<obs_date: date, received_at: timestamp_ntz, release_id: bigint, reading: double>"
     )
     return KeyedTable(spark, f"{out_dir}/monthly", schema, _MONTH_KEY)
@@ -81,23 +84,22 @@ def start_monthly_rollup(feed: DataFrame, out_dir: str, interval: str | None = N
     def update(batch: DataFrame, batch_id: int) -> None:
         monthly = monthly_table(batch.sparkSession, out_dir)
         seen = KeyedTable(batch.sparkSession, f"{out_dir}/seen_releases", TABLES["indicator_feed"].toDDL())
-        delivered = materialize(batch.distinct())
-        # Copies share their date, so files with only older dates are skipped by their statistics.
-        since = F.lit(delivered.selectExpr("trunc(min(obs_date), 'month')").collect()[0][0])
-        known = seen.read(before=batch_id).where(F.col("obs_date") >= since)
-        seen.commit(delivered.join(known, "release_id", "left_anti"), number=batch_id)
+        known = seen.read(before=batch_id, matching=batch.select("release_id", "obs_date"))
+        seen.commit(batch.distinct().join(known, "release_id", "left_anti"), number=batch_id)
 
-        added = _merge_months(_as_months(seen.read_commit(batch_id)))
-        stored = monthly.read(before=batch_id).where(F.col("month_start") >= since)
-        monthly.commit(_merge_months(added.unionByName(stored.join(added, list(_MONTH_KEY), "left_semi"))), number=batch_id)
+        added = _as_months(seen.read_commit(batch_id))
+        stored = monthly.read(before=batch_id, matching=added.select(*_MONTH_KEY))
+        monthly.commit(_merge_months(added.union(stored.select(*added.columns))), number=batch_id)
 
     return start_query(usable_readings(feed, None), update, f"{out_dir}/checkpoints/monthly", interval)
 
 
-def stream_feed_outages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_feed_outages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the table ``outages`` of market series silent for over two months, which gap filling would hide."""
     out = output_folder(spark, "stream_feed_outages", out_dir)
-    wait_for(start_feed_outages(stream_table(spark, data_dir, "indicator_feed"), out))
+    wait_for(start_feed_outages(stream_table(spark, data_dir, "indicator_feed"), out, interval))
     return outages_table(spark, out).read()
 
 
@@ -113,8 +115,10 @@ def start_feed_outages(
 
     The state is one row per stretch, and a late reading extends or joins stretches by itself.
     """
-    days = with_sql(usable_readings(feed, MARKET_INDICATORS), {"day": "timestamp_seconds(86400L * unix_date(obs_date))"})
-    sessions = days.groupBy(*_SERIES_KEY, F.session_window("day", f"{max_silent_days} days 1 second"))
+    readings = usable_readings(feed, MARKET_INDICATORS)
+    days = with_sql(readings, {"day": "timestamp_seconds(86400L * unix_date(obs_date))"})
+    # The extra half day keeps a gap of exactly the limit inside its session, across a change of clocks too.
+    sessions = days.groupBy(*_SERIES_KEY, F.session_window("day", f"{max_silent_days} days 12 hours"))
     stretches = sessions.agg(*named(first_date="min(obs_date)", last_date="max(obs_date)")).drop("session_window")
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -137,7 +141,8 @@ def _as_months(releases: DataFrame) -> DataFrame:
 
 def _merge_months(figures: DataFrame) -> DataFrame:
     merge = {"n_releases": "sum", "total": "sum", "min_reading": "min", "max_reading": "max", "closing": "max"}
-    return figures.groupBy(*_MONTH_KEY).agg(*named(**{name: f"{function}({name})" for name, function in merge.items()}))
+    months = figures.groupBy(*_MONTH_KEY).agg(*named(**{name: f"{how}({name})" for name, how in merge.items()}))
+    return with_sql(months, {"mean_reading": "total / n_releases", "closing_reading": "closing.reading"})
 
 
 def _outages(stretches: DataFrame, max_silent_days: int) -> DataFrame:

@@ -25,12 +25,16 @@ _WINNER_SCHEMA = f"{_READING_SCHEMA}, received_at timestamp_ntz"
 
 
 def stream_live_risk(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = CURRENT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    model_name: str = CURRENT_MODEL,
 ) -> DataFrame:
     """Keep every country's present probability, regime and band current in the table ``risk``, by a frozen model."""
     out = output_folder(spark, "stream_live_risk", out_dir)
     model = load_model(spark, data_dir, model_name)
-    wait_for(start_live_risk(stream_table(spark, data_dir, "indicator_feed"), model, out))
+    wait_for(start_live_risk(stream_table(spark, data_dir, "indicator_feed"), model, out, interval))
     return risk_table(spark, out).read()
 
 
@@ -45,7 +49,7 @@ def start_live_risk(feed: DataFrame, model: RegimeModel, out_dir: str, interval:
 
     def update(batch: DataFrame, batch_id: int) -> None:
         recent = KeyedTable(batch.sparkSession, f"{out_dir}/recent_readings", _WINNER_SCHEMA, ["country"])
-        held = recent.read(before=batch_id).join(batch.select("country").distinct(), "country", "left_semi")
+        held = recent.read(before=batch_id, matching=batch.select("country"))
         recent.commit(_newest(winning_releases(batch.unionByName(held)), SHOCK_WINDOW), number=batch_id)
 
         countries = _present_shocks(recent.read_commit(batch_id))
@@ -56,10 +60,12 @@ def start_live_risk(feed: DataFrame, model: RegimeModel, out_dir: str, interval:
     return start_query(usable_readings(feed), update, f"{out_dir}/checkpoints/risk", interval)
 
 
-def stream_shock_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_shock_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the table ``shock_alerts`` of unusually large moves in any series of the feed."""
     out = output_folder(spark, "stream_shock_alerts", out_dir)
-    wait_for(start_shock_alerts(stream_table(spark, data_dir, "indicator_feed"), out))
+    wait_for(start_shock_alerts(stream_table(spark, data_dir, "indicator_feed"), out, interval))
     return shock_alerts_table(spark, out).read()
 
 
@@ -74,12 +80,14 @@ def start_shock_alerts(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         winners = KeyedTable(batch.sparkSession, f"{out_dir}/winning_readings", _WINNER_SCHEMA, _READING_KEY)
-        rivals = winners.read(before=batch_id).join(batch.select(*_READING_KEY).distinct(), _READING_KEY, "left_semi")
+        rivals = winners.read(before=batch_id, matching=batch.select(*_READING_KEY))
         winners.commit(winning_releases(batch.unionByName(rivals)), number=batch_id)
 
-        reach = winners.read_commit(batch_id).groupBy(*_SERIES_KEY).agg(*named(since="min(obs_date)"))
-        shocks = _shocks_since(winners.read(before=batch_id + 1).join(reach, _SERIES_KEY))
-        flags = materialize(shocks.where(f"round(abs(shock), 9) >= {threshold}"))
+        touched = winners.read_commit(batch_id)
+        reach = touched.groupBy(*_SERIES_KEY).agg(*named(since="min(obs_date)"))
+        history = winners.read(before=batch_id, matching=touched.select(*_SERIES_KEY)).join(reach, _SERIES_KEY)
+        flags = materialize(_affected_shocks(touched, history).where(f"round(abs(shock), 9) >= {threshold}"))
+
         table = shock_alerts_table(batch.sparkSession, out_dir)
         in_question = table.read(before=batch_id).join(reach, _SERIES_KEY).where("obs_date >= since")
         table.commit(flags, in_question.join(flags, _READING_KEY, "left_anti"), batch_id)
@@ -101,9 +109,11 @@ def _present_shocks(recent: DataFrame) -> DataFrame:
     return series.groupBy("country").agg(*named(obs_date="max(newest)", **side_by_side))
 
 
-def _shocks_since(winners: DataFrame) -> DataFrame:
-    """The shocks from each series' date ``since`` on, which need just the 11 readings before it."""
-    rows = winners.where("obs_date >= since").unionByName(_newest(winners.where("obs_date < since"), SHOCK_WINDOW - 1))
+def _affected_shocks(touched: DataFrame, history: DataFrame) -> DataFrame:
+    """The shocks of the touched readings and of their series' history from ``since`` on, given 11 readings before."""
+    lead_in = _newest(history.where("obs_date < since"), SHOCK_WINDOW - 1)
+    untouched = history.where("obs_date >= since").join(touched, _READING_KEY, "left_anti")
+    rows = touched.unionByName(untouched.unionByName(lead_in), allowMissingColumns=True)
     # With one winner per date, the calendar bounds the length of a series.
     series = with_shocks(OrderedSeries(rows, _SERIES_KEY, ["obs_date"]), {"reading": "reading"})
-    return series.to_frame().where("obs_date >= since").withColumnRenamed("reading_dev", "shock")
+    return series.to_frame().where("since IS NULL OR obs_date >= since").withColumnRenamed("reading_dev", "shock")

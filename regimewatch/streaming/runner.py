@@ -1,10 +1,21 @@
 """Starting streaming queries so that they can be stopped and resumed at any point."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from regimewatch.sources.storage import scratch_scope
+
+# No input is ever too late, so state only grows. It belongs on disk, with checkpoints of just its changes.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_query(
     rows: DataFrame,
@@ -19,16 +30,36 @@ def start_query(
     hands over the same batch under the same id again. So handlers read their tables as they were before that id
     and commit under it, and every input row takes effect exactly once.
     """
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-    return writer.foreachBatch(handle_batch).start()
+    with _defaults(rows.sparkSession, STATE_STORE_DEFAULTS):
+        return writer.foreachBatch(handle_and_tidy_up).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until the queries have ended. If one fails, the others are stopped and the failure is raised."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings that the session leaves open, for as long as a query takes to copy them at its start."""
+    left_open = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)

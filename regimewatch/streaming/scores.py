@@ -16,10 +16,12 @@ from regimewatch.streaming.runner import start_query, wait_for
 _SCORE_SCHEMA = "score_id bigint, country string, obs_date date, crisis_prob double"
 
 
-def stream_yearly_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_yearly_risk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep each country's yearly mean, worst band and closing band current in the table ``yearly_risk``."""
     out = output_folder(spark, "stream_yearly_risk", out_dir)
-    wait_for(start_yearly_risk(stream_table(spark, data_dir, "score_history"), out))
+    wait_for(start_yearly_risk(stream_table(spark, data_dir, "score_history"), out, interval))
     return yearly_risk_table(spark, out).read()
 
 
@@ -43,10 +45,12 @@ def start_yearly_risk(scores: DataFrame, out_dir: str, interval: str | None = No
     return start_query(cells, upsert, f"{out_dir}/checkpoints/yearly_risk", interval, "update")
 
 
-def stream_band_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_band_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Record in the table ``band_changes`` each time that a country's traffic light changes."""
     out = output_folder(spark, "stream_band_changes", out_dir)
-    wait_for(start_band_changes(stream_table(spark, data_dir, "score_history"), out))
+    wait_for(start_band_changes(stream_table(spark, data_dir, "score_history"), out, interval))
     return band_changes_table(spark, out).read()
 
 
@@ -63,7 +67,8 @@ def start_band_changes(scores: DataFrame, out_dir: str, interval: str | None = N
         history.commit(batch, number=batch_id)
         verdicts = materialize(_judge_steps(history.read_commit(batch_id), history.read(before=batch_id)))
         withdrawn = verdicts.where("from_level = to_level AND NOT is_new")
-        band_changes_table(batch.sparkSession, out_dir).commit(verdicts.where("from_level <> to_level"), withdrawn, batch_id)
+        changes = verdicts.where("from_level <> to_level")
+        band_changes_table(batch.sparkSession, out_dir).commit(changes, withdrawn, batch_id)
 
     return start_query(scores.where("obs_date IS NOT NULL"), update, f"{out_dir}/checkpoints/band_changes", interval)
 

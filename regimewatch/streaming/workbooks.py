@@ -38,7 +38,9 @@ def ledger_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/ledger", schema)
 
 
-def start_workbook_ingest(spark: SparkSession, folder: str, out_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_workbook_ingest(
+    spark: SparkSession, folder: str, out_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Watch a folder for .xlsx files, which must appear there whole. An unreadable one only gets a ledger entry."""
 
     def ingest(files: DataFrame, batch_id: int) -> None:

@@ -117,7 +117,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
     def day(years: int, undated: float = 0.04) -> date | None:
         if draw.random() < undated:
             return None
-        return month(14) if draw.random() < 0.15 else month(draw.randrange(12 * years)) - timedelta(draw.choice([0, 0, 1]))
+        if draw.random() < 0.15:
+            return month(14)
+        return month(draw.randrange(12 * years)) - timedelta(draw.choice([0, 0, 1]))
 
     def value(missing: float) -> float | None:
         return draw.choice([None, math.nan]) if draw.random() < missing else round(draw.gauss(0, 2) ** 3, 2)
@@ -134,7 +136,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
         return (*(round(draw.gauss(0, 1), 2) for _ in range(3)), probability, draw.choice([0, 0, 0, 1, 2, 2, 3]))
 
     edges = [0.0, 0.2, 0.5, 1.0]
-    scores = [(day(13), draw.choice(names), *score(draw.choice([draw.random(), draw.choice(edges)]))) for _ in range(700)]
+    scores = [
+        (day(13), draw.choice(names), *score(draw.choice([draw.random(), draw.choice(edges)]))) for _ in range(700)
+    ]
     scores += [(month(12 * n), "Constant", *score(0.3)) for n in range(13)]
     scores += [(month(12 * n), name, *score(n * n / 200)) for n in range(13) for name in ("Twin", "twin", "Twin ")]
     scores += [(None, "Undated", *score(0.5)), (month(200), "Once", 60.0, -60.0, 45.0, 1.0, 2)]
@@ -145,7 +149,11 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
     choices = [None, [], ["Velmora"], [None, "Aria", "Aria", "nowhere", "Once"], ODD_NAMES, ["Twin", "Constant", ""]]
     filters = [None, "ALL", "RED", "GREEN", "red"]
-    lists = [(c, f, draw.choice([None, "nowhere", *names]), draw.choice([None, True, False])) for c in choices for f in filters]
+    lists = [
+        (countries, risk_filter, draw.choice([None, "nowhere", *names]), draw.choice([None, True, False]))
+        for countries in choices
+        for risk_filter in filters
+    ]
     return {
         "indicator_panel": _with_ids(panel, draw),
         "score_history": _with_ids(scores, draw),
@@ -156,16 +164,19 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
 
 def _awkward_text_tables(draw: random.Random) -> dict[str, list[tuple]]:
-    dates = [str(month(n)) for n in range(20)] + ["2010-1-5", "2010-02-30", "2010-01", "31/01/2010", "tbd", " ", "", None]
-    numbers = ["1", "-2.5", ".5", "7.", " +0.5 ", "1.2E-03"] * 3 + ["1,25", "NaN", "Infinity", "1d", "4%", " ", "", None]
+    dates = [str(month(n)) for n in range(20)]
+    dates += ["2010-1-5", "2010-02-30", "2010-01", "31/01/2010", "tbd", " ", "", None]
+    numbers = ["1", "-2.5", ".5", "7.", " +0.5 ", "1.2E-03"] * 3
+    numbers += ["1,25", "NaN", "Infinity", "1d", "4%", " ", "", None]
     layouts = [HEADERS, HEADERS[:5], None, [None, *(f" {h.upper()}\t" for h in HEADERS)], [*HEADERS[::-1], "date1\xa0"]]
 
     headers, rows = [], [(99, 2, ["2010-01-01", "1"])]
     for sheet_id in range(20):
         layout = layouts[sheet_id % len(layouts)]
-        headers.append((sheet_id, "book.xlsx", draw.choice(ODD_NAMES[:5]), datetime(2025, draw.choice([3, 4, 5]), 1), layout))
+        name, uploaded_at = draw.choice(ODD_NAMES[:5]), datetime(2025, draw.choice([3, 4, 5]), 1)
+        headers.append((sheet_id, "book.xlsx", name, uploaded_at, layout))
         for row_no in range(2, draw.choice([2, 15, 15, 60])):
-            cells = [draw.choice(dates if "date" in (header or "").lower() else numbers) for header in layout or HEADERS]
+            cells = [draw.choice(dates if "date" in str(header).lower() else numbers) for header in layout or HEADERS]
             rows.append((sheet_id, row_no, cells[: draw.choice([0, 3, 7, 7, 7, 7])]))
 
     def field(text: str | None) -> str:
@@ -177,7 +188,7 @@ def _awkward_text_tables(draw: random.Random) -> dict[str, list[tuple]]:
         return line_end.join([header, *(",".join(map(field, r[: draw.choice([0, 2, 4, 5, 5, 6])])) for r in records)])
 
     first_lines = [
-        '﻿date,country,Yield10y,"sovereign ""cds"", bp",Deficit',
+        '\ufeffdate,country,Yield10y,"sovereign ""cds"", bp",Deficit',
         "date,country,cds_bond_basis,deficit",
         "date,country,bond,country,deficit cds",
         "Date,country,bond,cds,deficit",

@@ -13,7 +13,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
-            files = table / "*.parquet" if table.is_dir() else table
+            files = table / "**/*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         return pa.table(connection.sql(sql))
 

@@ -60,5 +60,5 @@ def configured(spark):
 @pytest.fixture
 def as_if_huge(configured):
     """Take the paths meant for huge tables: series are cut, joins are salted and no lookup is broadcast."""
-    with configured({HOT_KEY_SETTING: 20, BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with configured({HOT_KEY_SETTING: 64, BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield

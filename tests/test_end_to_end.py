@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from regimewatch import cli
-from regimewatch.plans import end_to_end, shared_sql
+from regimewatch.plans import end_to_end
 from regimewatch.plans.ingest import ingest_workbooks
 from regimewatch.plans.scoring_sql import PANEL_ALERTS
 from regimewatch.plans.training import train_regime_model
@@ -19,7 +19,8 @@ from tests import brute_force
 from tests.building import HEADERS, month, workbook
 from tests.comparing import assert_same_rows, csv_records, run_sql
 
-TRAINING_OUTPUTS = {"model", "scores", "alerts", "backtest_metrics", "feature_importance.csv", "regime_counts", "bond_statistics"}
+TRAINING_REPORTS = {"backtest_metrics", "feature_importance.csv", "regime_counts", "bond_statistics"}
+TRAINING_OUTPUTS = {"model", "scores", "alerts"} | TRAINING_REPORTS
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,7 @@ def test_training_fails_without_an_indicator(spark, tiny_dir, tmp_path):
 
 
 def test_run_goes_from_workbooks_to_alerts_and_reports(spark, data_dir, expected_shocks, tmp_path):
-    alerts = end_to_end.early_warning_run(spark, data_dir, str(tmp_path)).toPandas().sort_values(["country", "series_row"])
+    alerts = end_to_end.early_warning_run(spark, data_dir, str(tmp_path)).orderBy("country", "series_row").toPandas()
     assert alerts.obs_date.tolist() == expected_shocks.obs_date.tolist()
     assert alerts.series_row.tolist() == (expected_shocks.groupby("country").cumcount() + 1).tolist()
     np.testing.assert_allclose(alerts[list(SHOCKS)], expected_shocks[list(SHOCKS)], atol=1e-9)

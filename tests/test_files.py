@@ -38,6 +38,7 @@ def test_repair_accepts_csv_with_other_names_and_no_ids(spark, tmp_path):
         "country,Yield10y,note,date,CDS.5,Deficit\n"
         "Aria,5,x,2010-03-01,,NaN\n"
         "Aria,,,2010-2-1 00:00:00,2,\n"
+        "Aria,9,,tbd,9,9\n"
         "Aria,1,,2010-01-01,,\n"
     )
     filled = repair_panel(spark, str(tmp_path), f"{tmp_path}/out")
@@ -62,7 +63,8 @@ def test_reports_accept_csv_but_no_unreadable_date(spark, tiny_dir, tmp_path, ca
 
 
 def test_columns_are_found_by_keyword():
-    assert list(find_indicator_columns(["Yield10y", "bond_x", "CDS5", "deficit"]).values()) == ["Yield10y", "CDS5", "deficit"]
+    found = find_indicator_columns(["Yield10y", "bond_x", "CDS5", "deficit"])
+    assert list(found.values()) == ["Yield10y", "CDS5", "deficit"]
     with pytest.raises(ValueError, match="No cds column"):
         find_indicator_columns(["Yield10y", "deficit"])
 
@@ -78,7 +80,8 @@ def test_large_csv_file_is_split_and_keeps_its_line_numbers(spark, tmp_path, con
     with configured({"spark.sql.files.maxPartitionBytes": 5000}):
         assert spark.read.text(str(folder)).rdd.getNumPartitions() > 10
         panel = load_csv_folder(spark, str(folder), f"{tmp_path}/out")
-    assert panel.where("line_no = bond_yield_change AND country = 'Ária'").count() == panel.count() == sum(map(bool, lines))
+    in_place = panel.where("line_no = bond_yield_change AND country = 'Ária'")
+    assert in_place.count() == panel.count() == sum(map(bool, lines))
     assert column(spark.read.parquet(f"{tmp_path}/out/overlong_lines"), "line_no") == [3000]
     missing = column(spark.read.parquet(f"{tmp_path}/out/skipped_files"), "missing_columns")
     assert missing == ["cds,deficit", "date,country,bond,cds,deficit"]

@@ -53,6 +53,8 @@ SQL_BY_JOB = {
     scoring.top_risk_countries: scoring_sql.TOP_RISKS,
     scoring.regime_posteriors: scoring_sql.REGIME_POSTERIORS,
     scoring.compare_saved_models: scoring_sql.MODEL_COMPARISON,
+    scoring.explain_latest_risk: scoring_sql.SHOCK_EFFECTS,
+    scoring.model_drift_by_year: scoring_sql.YEARLY_MODEL_FIT,
     training.standardize_shocks: training_sql.STANDARDIZED_SHOCKS,
     forecasting.expanding_folds: forecasting_sql.EXPANDING_FOLDS,
     forecasting.baseline_forecast_metrics: forecasting_sql.NO_CHANGE_METRICS,

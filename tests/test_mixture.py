@@ -110,7 +110,8 @@ def test_regime_count_is_chosen_by_the_lowest_criterion(spark, data_dir, archive
     assert table.n_parameters.tolist() == [9, 19, 29, 39, 49, 59]
     assert table.mean_log_likelihood[0] == pytest.approx(brute_force.single_gaussian_likelihood(points), abs=1e-10)
     assert table.mean_log_likelihood.diff().min() > -0.002
-    np.testing.assert_allclose(table.bic, table.n_parameters * np.log(len(points)) - 2 * len(points) * table.mean_log_likelihood)
+    n = len(points)
+    np.testing.assert_allclose(table.bic, table.n_parameters * np.log(n) - 2 * n * table.mean_log_likelihood)
     assert table.index[table.is_best].tolist() == [table.bic.argmin()]
 
 

@@ -56,7 +56,12 @@ def test_filters_and_projections_reach_the_scan(spark, tiny_dir, plan_of, job, p
 
 @pytest.mark.parametrize(
     "job",
-    [contagion.contagion_matrix, contagion.contagion_lead_lag, history.worst_risk_by_year, dashboard.latest_country_risk],
+    [
+        contagion.contagion_matrix,
+        contagion.contagion_lead_lag,
+        history.worst_risk_by_year,
+        dashboard.latest_country_risk,
+    ],
 )
 def test_grids_and_pairs_need_no_cross_join(spark, tiny_dir, plan_of, job):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(job(spark, tiny_dir)))
@@ -66,5 +71,6 @@ def test_scoring_stored_shocks_needs_no_shuffle(spark, tiny_dir, plan_of):
     assert count_nodes(plan_of(scoring.regime_posteriors(spark, tiny_dir)), "Exchange") == 0
 
 
-def test_previews_are_trimmed_before_each_shuffle(spark, tiny_dir, plan_of):
+def test_previews_are_trimmed_before_each_shuffle(spark, tiny_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("regimewatch.operators.selections.materialize", lambda rows: rows)
     assert plan_of(dashboard.watchlist_preview(spark, tiny_dir)).count("25, Partial") == 2

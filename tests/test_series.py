@@ -40,9 +40,11 @@ def test_cut_series_equal_brute_force(spark, configured, series, hot_rows):
         sums = list(accumulate(range(len(values))))
         for place in range(len(values)):
             frame = [value for value in values[max(0, place - 5) : place + 1] if value is not None]
-            back, ahead = (next((v for v in side if v is not None), None) for side in (values[place::-1], values[place:]))
+            sides = (values[place::-1], values[place:])
+            back, ahead = (next((value for value in side if value is not None), None) for side in sides)
             second_next = (values + [None, None])[place + 2]
-            expected.append((key, place, sum(frame) if frame else None, second_next, back, ahead, sums[place], sums[-1]))
+            trailing = sum(frame) if frame else None
+            expected.append((key, place, trailing, second_next, back, ahead, sums[place], sums[-1]))
     assert cut.is_cut
     names = ["key", "place", *windows, "back", "ahead", "so_far", "in_all"]
     assert sorted(map(tuple, result.select(*names).collect())) == expected
@@ -76,7 +78,8 @@ def test_overall_numbers_and_ranks_have_no_gaps(spark, as_if_huge):
 
 def test_exact_quantiles_equal_numpy(spark, as_if_huge):
     draw = random.Random(3)
-    groups = {"even": [1.0, 2.0, 3.0, 10.0], "single": [4.0], "copies": [0.0] * 300 + [draw.gauss(0, 1) for _ in range(401)]}
+    mostly_copies = [0.0] * 300 + [draw.gauss(0, 1) for _ in range(401)]
+    groups = {"even": [1.0, 2.0, 3.0, 10.0], "single": [4.0], "copies": mostly_copies}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     shares = {"low": 0.0, "q25": 0.25, "q50": 0.5, "q90": 0.9, "high": 1.0}
     result = exact_quantiles(small_table(spark, rows, "name string, value double"), ["name"], "value", shares).collect()

@@ -121,6 +121,7 @@ def test_each_landed_workbook_counts_once(spark, tmp_path, monkeypatch):
 def test_streamed_workbooks_give_the_batch_panel(spark, data_dir, tmp_path):
     uploads = pq.read_table(f"{data_dir}/workbooks.parquet")["workbook_id"].to_pylist()
     for _ in range(2):
-        assert column(workbooks.stream_workbook_ingest(spark, data_dir, str(tmp_path)), "workbook_id") == sorted(uploads)
+        ledger = workbooks.stream_workbook_ingest(spark, data_dir, str(tmp_path))
+        assert column(ledger, "workbook_id") == sorted(uploads)
     batch = ingest_workbooks(spark, data_dir)
     assert_same_rows(workbooks.ingested_panel_table(spark, str(tmp_path)).read().select(*batch.columns), batch)

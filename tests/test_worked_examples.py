@@ -46,7 +46,8 @@ def test_shocks_need_twelve_rows_that_vary(spark):
     series = panel_series(spark, line=line, jump=[0.0] * 11 + [12.0], flat=[1e6 + 0.1] * 12, short=line[:11])
     shocks = {row.country: row for row in complete_shocks(series).to_frame().collect()}
     assert set(shocks) == {"line", "jump"}
-    assert [shocks["line"][f"bond_{name}"] for name in ("roll", "std", "dev")] == pytest.approx([6.5, 3.605551, 1.525426])
+    rising = shocks["line"]
+    assert [rising.bond_roll, rising.bond_std, rising.bond_dev] == pytest.approx([6.5, 3.605551, 1.525426])
     assert shocks["jump"].bond_dev == pytest.approx(11 / 12**0.5)
 
 
