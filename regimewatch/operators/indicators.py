@@ -33,4 +33,4 @@ def drop_incomplete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def panel_order(*tie_breaks: str, newest_first: bool = False) -> list[Column | str]:
     """The sort keys of a stored table: country, then date with undated rows last."""
     by_date = F.desc_nulls_last if newest_first else F.asc_nulls_last
-    return ["country", by_date("obs_date"), *tie_breaks]
+    return ["country", by_date("obs_date"), *map(F.asc_nulls_last, tie_breaks)]

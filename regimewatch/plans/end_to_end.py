@@ -1,6 +1,8 @@
 """Whole runs, from a folder of workbooks to alerts."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 from regimewatch.functions.columns import named
 from regimewatch.functions.risk import risk_level
 from regimewatch.operators.alerts import ALERT_COLUMNS, with_alerts
+from regimewatch.operators.regimes import RegimeModel
 from regimewatch.operators.repair import repair
 from regimewatch.operators.series import OrderedSeries, country_series
 from regimewatch.operators.shocks import complete_shocks
-from regimewatch.plans.ingest import ingest_folder
+from regimewatch.plans.ingest import ingest_folder, ingest_workbooks
 from regimewatch.plans.panel import store_repaired
 from regimewatch.plans.reports import write_reports
 from regimewatch.plans.training import train
@@ -51,9 +54,9 @@ def resume_early_warning(
 ) -> DataFrame:
     """Score the uploaded workbooks in two sittings, stopping after the repair, and summarise the alerts by year."""
     out = output_folder(spark, "resume_early_warning", out_dir)
-    folder = workbook_folder(spark, data_dir)
-    resume_from_folder(spark, folder, data_dir, out, model_name, until="filled", refresh=refresh)
-    alerts = resume_from_folder(spark, folder, data_dir, out, model_name)
+    ingest, model = partial(ingest_workbooks, spark, data_dir), load_model(spark, data_dir, model_name)
+    _build_stages(spark, ingest, model, out, until="filled", refresh=refresh)
+    alerts = _build_stages(spark, ingest, model, out, until="alerts", refresh=False)
     years = alerts.groupBy("country", *named(obs_year="year(obs_date)"))
     figures = named(n_rows="count(*)", mean_prob="avg(crisis_prob)", n_alerts="sum(crisis_alert)")
     return years.agg(*figures, risk_level("max(crisis_prob)").alias("worst_level"))
@@ -74,14 +77,20 @@ def resume_from_folder(
     A refresh opens the next ``run-NNNNN`` folder and leaves the old one alone. If it is stopped halfway, the
     restart therefore finishes the refresh, and cannot mistake the old run's later stages for its own.
     """
+    ingest, model = partial(ingest_folder, spark, folder), load_model(spark, model_dir, model_name)
+    return _build_stages(spark, ingest, model, out_dir, until, refresh)
+
+
+def _build_stages(
+    spark: SparkSession, ingest: Callable[[str], DataFrame], model: RegimeModel, out_dir: str, until: str, refresh: bool
+) -> DataFrame:
     run = _run_folder(spark, out_dir, refresh)
 
     def score(filled: DataFrame) -> DataFrame:
-        model = load_model(spark, model_dir, model_name)
         return with_alerts(complete_shocks(country_series(filled, "row_id")).transform(model.score)).to_frame()
 
     builders = {
-        "merged": lambda: ingest_folder(spark, folder, run),
+        "merged": lambda: ingest(run),
         "filled": lambda: repair(_in_time_order(stage("merged"))).to_frame().select("row_id", *PANEL_COLUMNS),
         "alerts": lambda: score(stage("filled")),
     }

@@ -18,9 +18,14 @@ from regimewatch.sources.tables import read_panel
 log = logging.getLogger(__name__)
 
 
-def repair_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill each country's gaps by row position. Reads the panel as Parquet or CSV and writes ``filled_panel``."""
-    series = country_series(read_panel(spark, data_dir), "row_id")
+def repair_panel(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_name: str | None = None
+) -> DataFrame:
+    """Fill each country's gaps by row position. Writes the CSV table ``filled_panel``.
+
+    ``csv_name`` reads the panel from that CSV table in the folder, such as the ``panel`` that an ingest wrote.
+    """
+    series = country_series(read_panel(spark, data_dir, csv_name), "row_id")
     return store_repaired(series, output_folder(spark, "repair_panel", out_dir))
 
 

@@ -9,7 +9,7 @@ from regimewatch.operators.regimes import RegimeModel
 from regimewatch.operators.scaling import Scaler
 from regimewatch.schema import CURRENT_MODEL, SHOCKS, TABLES
 from regimewatch.sources.literals import small_table
-from regimewatch.sources.storage import overwriting
+from regimewatch.sources.storage import overwriting, write_parquet
 from regimewatch.sources.tables import read_table
 
 
@@ -36,6 +36,18 @@ def load_models(spark: SparkSession, folder: str) -> dict[str, RegimeModel]:
     return {row.model_name: _from_row(row) for row in read_table(spark, folder, "saved_models").collect()}
 
 
+def save_scaler(spark: SparkSession, scaler: Scaler, path: str) -> None:
+    """Store a scaler by itself, as a table with one row per feature."""
+    rows = zip(range(len(scaler.features)), scaler.features, scaler.mean, scaler.scale)
+    write_parquet(small_table(spark, rows, "position int, feature string, mean double, scale double"), path)
+
+
+def load_scaler(spark: SparkSession, path: str) -> Scaler:
+    """A scaler that ``save_scaler`` stored."""
+    _, features, mean, scale = zip(*sorted(spark.read.parquet(path).collect()))
+    return Scaler(features, np.array(mean), np.array(scale))
+
+
 def _from_row(row: Row) -> RegimeModel:
     covariances = np.reshape(row.covariances, (-1, len(SHOCKS), len(SHOCKS)))
     return RegimeModel(

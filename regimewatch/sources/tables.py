@@ -14,11 +14,12 @@ DEFAULT_BYTES_PER_BATCH = 64 * 2**30
 _DELIVERY_ORDER_COLUMNS = ("row_id", "score_id")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table under its declared schema."""
-    if _is_csv(spark, data_dir, name):
+def read_table(spark: SparkSession, data_dir: str, name: str, csv_name: str | None = None) -> DataFrame:
+    """One input table under its declared schema. ``csv_name`` is a CSV table in the folder to read in its place."""
+    if csv_name or _is_csv(spark, data_dir, name):
+        path = f"{data_dir}/{csv_name or name + '.csv'}"
         # A raw panel is expected to have bad dates, whereas in a table that a job wrote they mean damage.
-        return read_csv_table(spark, f"{data_dir}/{name}.csv", name, strict_dates=name != "indicator_panel")
+        return read_csv_table(spark, path, name, strict_dates=name != "indicator_panel")
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -26,7 +27,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str, strict_dates: bool
     """An input table from CSV, with columns matched by header name and extra ones ignored.
 
     The date may be headed ``date`` and the indicators are found by keyword. A panel or score file without
-    an id column is numbered in file order. An unreadable date fails the job or, unless ``strict_dates``, is null.
+    an id column is numbered by its lines. An unreadable date fails the job or, unless ``strict_dates``, is null.
     """
     declared = TABLES[name]
     header = csv_header(spark, path)
@@ -38,23 +39,23 @@ def read_csv_table(spark: SparkSession, path: str, name: str, strict_dates: bool
     return _as_declared(rows, declared, source_of)
 
 
-def read_panel(spark: SparkSession, data_dir: str, by_keyword: bool = False) -> DataFrame:
+def read_panel(spark: SparkSession, data_dir: str, csv_name: str | None = None, by_keyword: bool = False) -> DataFrame:
     """The unrepaired panel, with NaN turned into null.
 
     ``by_keyword`` accepts a Parquet panel whose indicators go by other names, and fails if one is absent.
     """
     name = "indicator_panel"
-    if by_keyword and not _is_csv(spark, data_dir, name):
+    if by_keyword and not csv_name and not _is_csv(spark, data_dir, name):
         stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
         panel = _as_declared(stored, TABLES[name], _match_columns(TABLES[name], stored.columns))
     else:
-        panel = read_table(spark, data_dir, name)
+        panel = read_table(spark, data_dir, name, csv_name)
     return nan_to_null(panel, INDICATORS)
 
 
-def read_dated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_dated_scores(spark: SparkSession, data_dir: str, csv_name: str | None = None) -> DataFrame:
     """The archived scores that have a place in time."""
-    return read_table(spark, data_dir, "score_history").where("obs_date IS NOT NULL")
+    return read_table(spark, data_dir, "score_history", csv_name).where("obs_date IS NOT NULL")
 
 
 def stream_table(

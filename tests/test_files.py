@@ -12,7 +12,7 @@ from regimewatch.plans.ingest import load_csv_folder
 from regimewatch.plans.panel import export_sorted_panel, repair_panel
 from regimewatch.plans.reports import publish_reports
 from regimewatch.sources.csv_tables import write_csv
-from regimewatch.sources.storage import materialize
+from regimewatch.sources.storage import exists, materialize, scratch_scope
 from regimewatch.sources.tables import read_table
 from tests.building import ODD_NAMES, panel_rows, write_tables
 from tests.comparing import assert_same_rows, column, csv_records
@@ -92,3 +92,11 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir().removeprefix("file:")
     assert all(shared in file for file in stored.inputFiles())
     assert column(stored, "id") == [0, 1, 2]
+
+
+def test_scratch_scope_removes_only_its_own_tables(spark):
+    outside = materialize(spark.range(3)).inputFiles()
+    with scratch_scope(spark):
+        inside = materialize(spark.range(3)).inputFiles()
+    assert all(exists(spark, file) for file in outside)
+    assert inside and not any(exists(spark, file) for file in inside)

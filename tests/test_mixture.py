@@ -9,7 +9,7 @@ from regimewatch.operators.regimes import fit_regime_model
 from regimewatch.plans import training
 from regimewatch.schema import SHOCKS
 from regimewatch.sources.literals import small_table
-from regimewatch.sources.models import load_model
+from regimewatch.sources.models import load_model, load_models, load_scaler, save_model
 from tests import brute_force
 
 CENTRES = np.array([[-6.0, -6, -6], [-6, 0, 3], [8, 8, 8], [6, 3, -3]])
@@ -71,6 +71,22 @@ def test_fitted_mixture_is_converged_and_reloads(spark, data_dir, archive, tmp_p
     assert brute_force.posteriors(brute_force.improve(model.mixture, points), points)[1] < likelihood + 0.01
 
 
+def test_saved_scaler_reloads(spark, data_dir, archive, tmp_path):
+    training.standardize_shocks(spark, data_dir, str(tmp_path))
+    scaler = load_scaler(spark, f"{tmp_path}/scaler")
+    assert scaler.features == SHOCKS
+    np.testing.assert_allclose([scaler.mean, scaler.scale], [archive.mean(axis=0), archive.std(axis=0)])
+
+
+def test_saving_a_model_keeps_those_of_other_names(spark, data_dir, tmp_path):
+    models = load_models(spark, data_dir)
+    for name, source in [("a", "current"), ("b", "previous"), ("a", "candidate")]:
+        save_model(spark, models[source], str(tmp_path), name)
+    stored = {name: model.mixture.weights.tolist() for name, model in load_models(spark, str(tmp_path)).items()}
+    assert stored["a"] == models["candidate"].mixture.weights.tolist()
+    assert stored["b"] == models["previous"].mixture.weights.tolist()
+
+
 def test_refinement_equals_textbook_iterations(spark, data_dir, archive, tmp_path):
     model = load_model(spark, data_dir)
     points, mixture, likelihoods = (archive - model.scaler.mean) / model.scaler.scale, model.mixture, [np.inf]

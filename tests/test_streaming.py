@@ -12,7 +12,9 @@ from pyspark.errors import StreamingQueryException
 from regimewatch.plans.ingest import ingest_workbooks
 from regimewatch.schema import INDICATORS
 from regimewatch.sources.keyed_table import KeyedTable
+from regimewatch.sources.tables import stream_table
 from regimewatch.streaming import feed, final_tables_sql, risk, scores, workbooks
+from regimewatch.streaming.runner import STATE_STORE_DEFAULTS
 from tests.building import HEADERS, awkward_tables, month, to_arrow, workbook, write_tables
 from tests.comparing import assert_same_rows, column, run_sql
 
@@ -36,7 +38,9 @@ class Arrivals:
         self._files.mkdir()
 
     def add(self, rows: pa.Table) -> None:
-        pq.write_table(rows, self._files / f"{len(list(self._files.iterdir()))}.parquet")
+        target, unseen = self._files / f"{len(list(self._files.iterdir()))}.parquet", self._files / ".arriving"
+        pq.write_table(rows, unseen)
+        unseen.rename(target)
 
     def add_readings(self, *readings: tuple[str, date, float]) -> None:
         """Readings of one country, received later than all earlier ones."""
@@ -72,6 +76,23 @@ def test_shuffled_deliveries_with_a_crash_equal_the_batch_result(spark, tmp_path
         assert_same_rows(job(spark, arrivals.data_dir, arrivals.out_dir), run_sql(sql, arrivals.data_dir))
 
 
+def test_running_stream_takes_new_files_and_keeps_its_state_on_disk(spark, tmp_path):
+    rows, arrivals = awkward_tables()["score_history"], Arrivals(tmp_path, "score_history")
+    arriving = stream_table(spark, arrivals.data_dir, "score_history")
+    query = scores.start_yearly_risk(arriving, arrivals.out_dir, interval="100 milliseconds")
+    try:
+        for delivery in (rows[::2], rows[1::2]):
+            arrivals.add(to_arrow("score_history", delivery))
+            query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    table = scores.yearly_risk_table(spark, arrivals.out_dir)
+    assert_same_rows(table.read(), run_sql(final_tables_sql.YEARLY_RISK, arrivals.data_dir))
+    assert any(Path(arrivals.out_dir).rglob("*.changelog"))
+    assert all(spark.conf.get(key, None) is None for key in STATE_STORE_DEFAULTS)
+
+
 def test_unusable_readings_are_set_aside_once(spark, tmp_path):
     arrivals = Arrivals(tmp_path, "indicator_feed")
     arrivals.add_readings(("cds_change", month(0), 1.0), ("cds_change", None, 1.0), ("CDS_Change", month(0), 2.0))

@@ -98,6 +98,10 @@ def test_folder_without_a_valid_sheet_gives_a_warning(spark, tmp_path, caplog):
     assert "empty" in unreadable.path
 
 
+def test_no_uploads_give_an_empty_panel(spark, tmp_path):
+    assert ingest_workbooks(spark, uploads(tmp_path)).isEmpty()
+
+
 def test_uploaded_workbooks_equal_a_brute_force_merge(spark, data_dir):
     cells = decode_workbook_cells(spark, data_dir).collect()
     stored = pq.read_table(f"{data_dir}/workbooks.parquet")["file_bytes"].to_pylist()

@@ -8,11 +8,11 @@ from regimewatch.operators.alerts import with_alerts, with_risk_level
 from regimewatch.operators.folds import folds_by_date, folds_by_position
 from regimewatch.operators.metrics import classification_report
 from regimewatch.operators.mixture import Mixture
-from regimewatch.operators.regimes import RegimeModel
+from regimewatch.operators.regimes import RegimeModel, fit_regime_model
 from regimewatch.operators.repair import carry_forward, fill_median, repair
 from regimewatch.operators.reports import worst_risk_grid
 from regimewatch.operators.scaling import Scaler, fit_scaler
-from regimewatch.operators.series import country_series
+from regimewatch.operators.series import OrderedSeries, country_series
 from regimewatch.operators.shocks import complete_shocks
 from regimewatch.sources.literals import small_table
 from tests.building import frame, panel_rows, score_rows
@@ -75,6 +75,15 @@ def test_alerts_smooth_look_ahead_and_band(spark):
     assert "".join(level[0] for level in column(alerts, "risk_level", "score_id")) == "GGYRRRRY"
 
 
+def test_operators_take_other_entities_and_measures(spark):
+    measures = ["randn(1) AS spread", "if(id % 7 = 0, NULL, randn(2)) AS outflow"]
+    series = OrderedSeries.of(spark.range(200).selectExpr("id % 2 AS bank", "id AS day", *measures), ["bank"], ["day"])
+    shocks = complete_shocks(repair(series, ["spread", "outflow"]), {"funding": "spread", "deposits": "outflow"})
+    model, fit = fit_regime_model(shocks.to_frame(), ["funding_dev", "deposits_dev"])
+    alerts = with_alerts(shocks.transform(model.score)).to_frame()
+    assert alerts.where("crisis_prob BETWEEN 0 AND 1").count() == fit.n_rows == 200 - 2 * 11
+
+
 def test_persistence_counts_the_last_row_both_ways(spark):
     (row,) = timelines.persistence(score_series(spark, a=[(0.0, regime) for regime in (0, 2, 2, 1)])).collect()
     assert (row.persistence, row.persistence_known) == (0.25, 1 / 3)
