@@ -7,11 +7,14 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimewatch.sources.literals import small_table
-from regimewatch.sources.storage import make_folder
+from regimewatch.sources.storage import full_address, make_folder
+
+# A file stream would otherwise pass over a file that is moved in with a timestamp more than a week old.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _UPLOAD_ID_PATTERN = r"\.upload-(-?\d+)\.\w+$"
 
@@ -23,7 +26,8 @@ def restore_uploads(uploads: DataFrame, upload_id: str, content: str, folder: st
     and a stream that watches the folder never sees half a file.
     """
     spark = uploads.sparkSession
-    address = quote(make_folder(spark, folder).replace("s3a://", "s3://", 1), safe=":/@")
+    make_folder(spark, folder)
+    address = quote(full_address(spark, folder).replace("s3a://", "s3://", 1), safe=":/@")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(address)
@@ -47,14 +51,19 @@ def folder_options(extension: str) -> dict[str, str]:
     return {"pathGlobFilter": f"*.{extension}", "recursiveFileLookup": "true"}
 
 
-def file_id(path: str = "path") -> Column:
-    """The upload id in a file's name, or else a hash of its path, so that any file has a stable id."""
-    in_name = F.regexp_extract(path, _UPLOAD_ID_PATTERN, 1).try_cast("bigint")
-    return F.coalesce(in_name, F.xxhash64(path))
+def with_file_id(files: DataFrame, name: str, folder: str) -> DataFrame:
+    """Add the upload id in each ``path`` or else a hash of its part below ``folder``, which a move leaves alone."""
+    in_name = F.regexp_extract("path", _UPLOAD_ID_PATTERN, 1).try_cast("bigint")
+    depth = len(full_address(files.sparkSession, folder).rstrip("/").split("/"))
+    below_folder = F.regexp_replace("path", f"^([^/]*/){{{depth}}}", "")
+    return files.withColumn(name, F.coalesce(in_name, F.xxhash64(below_folder)))
 
 
 def empty_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The ``path`` of each file of zero bytes. Spark's file sources list such files but return no row for them."""
+    """The ``path`` of each file of zero bytes. Spark's file sources list such files but return no row for them.
+
+    So the names in Spark's own listing are compared with those that its scan returns. No content is read.
+    """
     files = spark.read.format("binaryFile").options(**folder_options(extension)).load(folder)
     # The listing writes file:///x where the scan writes file:/x.
     listed = small_table(spark, [(path.replace(":///", ":/", 1),) for path in files.inputFiles()], "path string")

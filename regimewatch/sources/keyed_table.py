@@ -59,7 +59,8 @@ class KeyedTable:
             self._write_snapshot(earlier)
         changes = rows.selectExpr(*self._columns, "false AS _removed")
         if removed is not None:
-            changes = changes.unionByName(removed.selectExpr(*self.keys, "true AS _removed"), True)
+            deletions = removed.selectExpr(*self.keys, "true AS _removed")
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
         overwriting(changes).parquet(f"{self.path}/changes/commit={number}")
         return number
 
@@ -97,8 +98,9 @@ class KeyedTable:
         if later := [number for number in commits if number > base]:
             changes = narrow(self._scan("changes", later))
             newest = changes.groupBy(*self.keys).agg(*named(commit="max(commit)"))
-            untouched = rows.join(newest, list(self.keys), "left_anti")
-            rows = untouched.unionByName(changes.join(newest, [*self.keys, "commit"], "left_semi"))
+            if len(later) > 1:
+                changes = changes.join(newest, [*self.keys, "commit"], "left_semi")
+            rows = rows.join(newest, list(self.keys), "left_anti").unionByName(changes)
         return rows.where("NOT _removed")
 
     def _scan(self, folder: str, commits: list[int]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from regimewatch.functions.columns import named, with_sql
 from regimewatch.functions.text import csv_fields, normalize_headers, parse_date, parse_number, unquote
 from regimewatch.schema import INDICATOR_BY_ROLE, KEYWORDS_BY_ROLE, ROLES
-from regimewatch.sources.inbox import empty_files, file_id, folder_options
+from regimewatch.sources.inbox import empty_files, folder_options, with_file_id
 from regimewatch.sources.storage import materialize
 
 _REQUIRED = ("date", "country", *ROLES)
@@ -51,8 +51,8 @@ class PanelFiles:
     def read(cls, spark: SparkSession, folder: str) -> PanelFiles:
         lines = _read_lines(spark, folder)
         splits = materialize(with_layout(_describe_splits(lines), "header"))
-        blank = with_layout(empty_files(spark, folder, "csv").withColumn("file_id", file_id()), "NULL")
-        skipped = splits.where("split_start = 0").unionByName(blank, True).where("missing_columns <> ''")
+        blank = with_layout(with_file_id(empty_files(spark, folder, "csv"), "file_id", folder), "NULL")
+        files = splits.where("split_start = 0").unionByName(blank, allowMissingColumns=True)
 
         usable = splits.where("missing_columns = ''")
         layouts = usable.selectExpr("file_id", "split_start", "shift", "size(names) AS n_columns", *_POSITIONS)
@@ -63,7 +63,7 @@ class PanelFiles:
         )
         return cls(
             panel=_typed(records.where("size(fields) <= n_columns")),
-            skipped_files=skipped.select("file_id", "path", "missing_columns"),
+            skipped_files=files.where("missing_columns <> ''").select("file_id", "path", "missing_columns"),
             overlong_lines=records.where("size(fields) > n_columns").select("file_id", "line_no", "line"),
         )
 
@@ -77,7 +77,7 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
         "monotonically_increasing_id() AS serial",
         r"trim(TRAILING '\r' FROM value) AS line",
     )
-    return materialize(lines.withColumn("file_id", file_id()))
+    return materialize(with_file_id(lines, "file_id", folder))
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:

@@ -105,9 +105,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
-    """Make a folder if it is absent and return its full address, scheme included."""
+    """Make a folder if it is absent, and return it."""
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
+    return folder
+
+
+def full_address(spark: SparkSession, location: str) -> str:
+    """A location as an absolute path with its scheme."""
+    file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 

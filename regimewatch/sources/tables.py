@@ -8,6 +8,7 @@ from regimewatch.functions.columns import nan_to_null, quoted, with_sql
 from regimewatch.operators.indicators import find_indicator_columns
 from regimewatch.schema import INDICATORS, TABLES
 from regimewatch.sources.csv_tables import csv_header, read_csv
+from regimewatch.sources.inbox import ANY_FILE_AGE
 from regimewatch.sources.storage import exists, materialize
 
 DEFAULT_BYTES_PER_BATCH = 64 * 2**30
@@ -62,7 +63,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH
 ) -> DataFrame:
     """A Parquet table as a stream of the files that it has and gains."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(TABLES[name]).options(maxBytesPerTrigger=bytes_per_batch, **ANY_FILE_AGE)
     # As a pattern, the path may match a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

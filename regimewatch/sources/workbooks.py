@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from regimewatch.operators.sheets import Sheets
 from regimewatch.runtime import ship_with_tasks
-from regimewatch.sources.inbox import empty_files, file_id, folder_options, restore_uploads
+from regimewatch.sources.inbox import ANY_FILE_AGE, empty_files, folder_options, restore_uploads, with_file_id
 from regimewatch.sources.storage import materialize, scratch_folder
 from regimewatch.sources.tables import read_table
 from regimewatch.sources.xlsx import DAMAGE, Workbook
@@ -49,12 +49,13 @@ class Workbooks:
     def read(cls, spark: SparkSession, folder: str) -> Workbooks:
         """Every .xlsx file in a folder or below it."""
         files = spark.read.format("binaryFile").options(**folder_options("xlsx")).load(folder)
-        return cls.decode(_path_and_content(files).unionByName(empty_files(spark, folder, "xlsx"), True))
+        files = _path_and_content(files).unionByName(empty_files(spark, folder, "xlsx"), allowMissingColumns=True)
+        return cls.decode(files, folder)
 
     @classmethod
-    def decode(cls, files: DataFrame) -> Workbooks:
-        """Files given as ``path`` and ``content``. A damaged one gives no sheets or rows, and does not fail the job."""
-        identified = files.withColumn("workbook_id", file_id())
+    def decode(cls, files: DataFrame, folder: str) -> Workbooks:
+        """A folder's files given as ``path`` and ``content``. A damaged one gives no rows and fails nothing."""
+        identified = with_file_id(files, "workbook_id", folder)
         return cls(materialize(identified.mapInArrow(_decode_files, from_arrow_schema(_RECORD_SCHEMA))))
 
     def files(self) -> DataFrame:
@@ -98,7 +99,7 @@ def stream_workbook_files(
     spark: SparkSession, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
     """The ``path`` and ``content`` of .xlsx files as they arrive in a folder, however old their timestamps."""
-    options = folder_options("xlsx") | {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
+    options = folder_options("xlsx") | ANY_FILE_AGE | {"maxFilesPerTrigger": str(files_per_batch)}
     return _path_and_content(spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(folder))
 
 

@@ -31,10 +31,12 @@ def stream_panel_upsert(
 
 
 def live_panel_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The panel that ``stream_panel_upsert`` keeps."""
     return KeyedTable(spark, f"{out_dir}/panel", OBSERVATION_SCHEMA, OBSERVATION_KEY)
 
 
 def rejects_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The readings that ``stream_panel_upsert`` has set aside."""
     return KeyedTable(spark, f"{out_dir}/rejected_readings", f"{TABLES['indicator_feed'].toDDL()}, reason string")
 
 
@@ -66,6 +68,7 @@ def stream_monthly_rollup(
 
 
 def monthly_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The figures that ``stream_monthly_rollup`` keeps; ``total`` and ``closing`` let it add later releases."""
     schema = (
         "country string, indicator_name string, month_start date, n_releases bigint, "
         "mean_reading double, min_reading double, max_reading double, closing_reading double, total double, "
@@ -104,6 +107,7 @@ def stream_feed_outages(
 
 
 def outages_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The table that ``stream_feed_outages`` keeps. An outage that still lasts has no ``silent_until``."""
     schema = "country string, indicator_name string, silent_from date, silent_until date"
     return KeyedTable(spark, f"{out_dir}/outages", schema, [*_SERIES_KEY, "silent_from"])
 

@@ -39,6 +39,7 @@ def stream_live_risk(
 
 
 def risk_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The table that ``stream_live_risk`` keeps."""
     shocks = ", ".join(f"{name} double" for name in SHOCKS)
     schema = f"country string, obs_date date, {shocks}, crisis_prob double, regime int, risk_level string"
     return KeyedTable(spark, f"{out_dir}/risk", schema, ["country"])
@@ -70,6 +71,7 @@ def stream_shock_alerts(
 
 
 def shock_alerts_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The table that ``stream_shock_alerts`` keeps."""
     return KeyedTable(spark, f"{out_dir}/shock_alerts", f"{_READING_SCHEMA}, shock double", _READING_KEY)
 
 

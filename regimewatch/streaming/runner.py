@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = Lock()
+
 
 def start_query(
     rows: DataFrame,
@@ -37,7 +40,7 @@ def start_query(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-    with _defaults(rows.sparkSession, STATE_STORE_DEFAULTS):
+    with _starting, _defaults(rows.sparkSession, STATE_STORE_DEFAULTS):
         return writer.foreachBatch(handle_and_tidy_up).start()
 
 

@@ -26,6 +26,7 @@ def stream_yearly_risk(
 
 
 def yearly_risk_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The table that ``stream_yearly_risk`` keeps."""
     schema = "country string, obs_year int, n_rows bigint, mean_prob double, worst_level string, closing_level string"
     return KeyedTable(spark, f"{out_dir}/yearly_risk", schema, ["country", "obs_year"])
 
@@ -55,6 +56,7 @@ def stream_band_changes(
 
 
 def band_changes_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The table that ``stream_band_changes`` keeps."""
     schema = f"{_SCORE_SCHEMA}, from_level string, to_level string, is_escalation boolean"
     return KeyedTable(spark, f"{out_dir}/band_changes", schema, ["score_id"])
 

@@ -29,10 +29,12 @@ def watch_folder(spark: SparkSession, folder: str, out_dir: str, interval: str |
 
 
 def ingested_panel_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The panel rows of all workbooks ingested so far."""
     return KeyedTable(spark, f"{out_dir}/panel", f"workbook_id bigint, {OBSERVATION_SCHEMA}")
 
 
 def ledger_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """One entry for every file that has landed, with what it added or why it could not be read."""
     counts = "n_sheets int, n_skipped_sheets int, n_panel_rows bigint"
     schema = f"workbook_id bigint, is_readable boolean, {counts}, path string, problem string"
     return KeyedTable(spark, f"{out_dir}/ledger", schema)
@@ -47,7 +49,7 @@ def start_workbook_ingest(
         session = files.sparkSession
         panel, ledger = ingested_panel_table(session, out_dir), ledger_table(session, out_dir)
         empty = empty_files(session, folder, "xlsx").join(ledger.read(before=batch_id), "path", "left_anti")
-        books = Workbooks.decode(files.unionByName(empty, allowMissingColumns=True))
+        books = Workbooks.decode(files.unionByName(empty, allowMissingColumns=True), folder)
         sheets = books.sheets()
         panel.commit(align_series(materialize(sheets.entries()), sheets.key), number=batch_id)
         ledger.commit(_ledger_entries(books, panel.read_commit(batch_id)), number=batch_id)

@@ -15,9 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from regimewatch.operators.sheets import REQUIRED_HEADERS
+from regimewatch.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from regimewatch.schema import INDICATORS, TABLES
 from regimewatch.sources.literals import small_table
 
+# Settings under which small tables take the paths meant for huge ones: series are cut and joins are salted.
+AS_IF_HUGE = {HOT_KEY_SETTING: 64, BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 HEADERS = list(REQUIRED_HEADERS)
 # Names that differ only in case or space, that need quoting, or that sort differently by code point and in UTF-16.
 ODD_NAMES = ["Aria", "aria", "Aria ", " Aria", "", 'Bel, "Rep." of', "d'Or\\", "Канит", "Ａltland", "\U0001d400sia"]

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from regimewatch.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
+from tests.building import AS_IF_HUGE
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -69,6 +69,5 @@ def configured(spark):
 
 @pytest.fixture
 def as_if_huge(configured):
-    """Take the paths meant for huge tables: series are cut, joins are salted and no lookup is broadcast."""
-    with configured({HOT_KEY_SETTING: 64, BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with configured(AS_IF_HUGE):
         yield

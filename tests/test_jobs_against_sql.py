@@ -1,5 +1,7 @@
 """Every job that SQL can state gives what its SQL gives, on typical, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from regimewatch.plans import (
@@ -27,7 +29,7 @@ from regimewatch.plans import (
     updates_sql,
 )
 from regimewatch.streaming import feed, final_tables_sql, risk, scores
-from tests.building import awkward_tables, write_tables
+from tests.building import AS_IF_HUGE, awkward_tables, write_tables
 from tests.comparing import assert_same_rows, run_sql
 
 SQL_BY_JOB = {
@@ -103,30 +105,49 @@ pytestmark = pytest.mark.parametrize("job", SQL_BY_JOB, ids=lambda job: job.__na
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def run_selected_jobs(request, spark):
+    """Run the jobs under test on a folder. They go side by side, because tiny jobs mostly wait."""
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in request.session.items if item.module is request.module)
+
+    def run(folder: str) -> tuple[str, dict]:
+        with ThreadPoolExecutor(6) as pool:
+            return folder, {job: pool.submit(lambda job: job(spark, folder).toArrow(), job) for job in jobs}
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def typical(run_selected_jobs, data_dir):
+    return run_selected_jobs(data_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward(run_selected_jobs, configured, tmp_path_factory):
+    with configured(AS_IF_HUGE):
+        return run_selected_jobs(write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()))
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in awkward_tables()})
+def empty(run_selected_jobs, tmp_path_factory):
+    return run_selected_jobs(write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in awkward_tables()}))
 
 
-def test_typical_tables(spark, data_dir, job):
-    expected = run_sql(SQL_BY_JOB[job], data_dir)
-    assert len(expected) > 0
-    assert_same_rows(job(spark, data_dir), expected)
+def test_typical_tables(typical, job):
+    folder, results = typical
+    assert len(results[job].result()) > 0
+    assert_same_rows(results[job].result(), run_sql(SQL_BY_JOB[job], folder))
 
 
-def test_awkward_tables_with_hot_keys_split(spark, awkward_dir, as_if_huge, job):
-    expected = run_sql(SQL_BY_JOB[job], awkward_dir)
-    assert len(expected) > 0
-    assert_same_rows(job(spark, awkward_dir), expected)
+def test_awkward_tables_with_hot_keys_split(awkward, job):
+    folder, results = awkward
+    assert len(results[job].result()) > 0
+    assert_same_rows(results[job].result(), run_sql(SQL_BY_JOB[job], folder))
 
 
-def test_empty_tables(spark, empty_dir, job):
+def test_empty_tables(empty, job):
+    folder, results = empty
     if job in JOBS_THAT_NEED_ROWS:
         with pytest.raises(ValueError, match="row"):
-            job(spark, empty_dir)
+            results[job].result()
     else:
-        assert_same_rows(job(spark, empty_dir), run_sql(SQL_BY_JOB[job], empty_dir))
+        assert_same_rows(results[job].result(), run_sql(SQL_BY_JOB[job], folder))

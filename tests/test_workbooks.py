@@ -3,6 +3,7 @@
 import io
 import logging
 import re
+import shutil
 import zipfile
 from collections import Counter, defaultdict
 from datetime import date, datetime
@@ -15,6 +16,7 @@ from regimewatch.operators.sheets import SERIES_HEADERS, VALUES_PER_SLICE, Sheet
 from regimewatch.plans.ingest import decode_workbook_cells, ingest_folder, ingest_workbooks
 from regimewatch.sources.csv_tables import read_csv
 from regimewatch.sources.storage import materialize
+from regimewatch.sources.workbooks import Workbooks
 from tests.building import HEADERS, RawCell, frame, workbook, write_tables
 from tests.comparing import assert_same_rows, column
 
@@ -98,6 +100,16 @@ def test_folder_without_a_valid_sheet_gives_a_warning(spark, tmp_path, caplog):
     assert "empty" in unreadable.path
 
 
+def test_file_ids_differ_by_subfolder_and_survive_a_move(spark, tmp_path):
+    for name in ("north", "south"):
+        (tmp_path / "here" / name).mkdir(parents=True)
+        (tmp_path / "here" / name / "book.xlsx").write_bytes(workbook({}) if name == "north" else b"")
+    shutil.copytree(tmp_path / "here", tmp_path / "far/a way")
+    books = [Workbooks.read(spark, f"{tmp_path}/{folder}") for folder in ("here", "far/a way")]
+    here, there = (column(read.files(), "workbook_id") for read in books)
+    assert here == there and len(set(here)) == 2
+
+
 def test_no_uploads_give_an_empty_panel(spark, tmp_path):
     assert ingest_workbooks(spark, uploads(tmp_path)).isEmpty()
 
