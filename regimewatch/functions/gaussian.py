@@ -7,16 +7,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def weighted_log_density(columns: Sequence[str], weight: float, mean: np.ndarray, covariance: np.ndarray) -> Column:
-    """``ln(weight * N(x; mean, covariance))`` at the point whose coordinates are ``columns``.
+def peak_and_whitening(weight: float, covariance: np.ndarray) -> tuple[float, np.ndarray]:
+    """The log of weight times density at the mean, and the inverse Cholesky factor of the covariance.
 
-    The inverse Cholesky factor turns the distance into a plain sum of squares, which cannot go negative.
+    That triangular matrix turns the distance from the mean into a plain sum of squares, which cannot go negative.
     """
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    constant = np.log(weight) + np.log(np.diag(whitening)).sum() - len(columns) * np.log(2 * np.pi) / 2
+    return np.log(weight) + np.log(np.diag(whitening)).sum() - len(covariance) * np.log(2 * np.pi) / 2, whitening
+
+
+def weighted_log_density(columns: Sequence[str], weight: float, mean: np.ndarray, covariance: np.ndarray) -> Column:
+    """``ln(weight * N(x; mean, covariance))`` at the point whose coordinates are ``columns``."""
+    log_peak, whitening = peak_and_whitening(weight, covariance)
     axes = [
         " + ".join([f"{-row @ mean}D", *(f"{factor}D * {column}" for factor, column in zip(row[: axis + 1], columns))])
         for axis, row in enumerate(whitening)
     ]
     distance = " + ".join(f"pow({axis}, 2)" for axis in axes)
-    return F.expr(f"{constant}D - 0.5D * ({distance})")
+    return F.expr(f"{log_peak}D - 0.5D * ({distance})")

@@ -14,6 +14,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
+from regimewatch.functions.gaussian import peak_and_whitening
 from regimewatch.operators.moments import Points, Summary, cached_points, nearest_centre_sums, posterior_sums
 from regimewatch.operators.sampling import sample_points
 from regimewatch.schema import SEED
@@ -48,25 +49,19 @@ class Mixture:
     covariances: np.ndarray
 
     @classmethod
-    def from_moments(cls, sums: np.ndarray, n_features: int, regularisation: float) -> Mixture:
-        """The most likely parameters, given each component's summed moments."""
-        first, second = np.triu_indices(n_features)
-        sums = sums.reshape(-1, 1 + n_features + len(first))
+    def from_moments(cls, sums: np.ndarray, origins: np.ndarray, regularisation: float) -> Mixture:
+        """The most likely parameters, given each component's summed moments about its row of ``origins``."""
+        n_features = origins.shape[1]
         mass = sums[:, :1] + _LEAST_MASS
-        means, products = np.split(sums[:, 1:] / mass, [n_features], axis=1)
-        covariances = np.zeros((len(sums), n_features, n_features))
-        covariances[:, first, second] = covariances[:, second, first] = products - means[:, first] * means[:, second]
-        return cls(mass[:, 0] / mass.sum(), means, covariances + regularisation * np.eye(n_features))
-
-    def coefficients(self) -> np.ndarray:
-        """Each component's log of weight times density, as a linear function of a point's moments."""
-        first, second = np.triu_indices(self.means.shape[1])
-        precisions = np.linalg.inv(self.covariances)
-        linear = np.einsum("kij,kj->ki", precisions, self.means)
-        log_volume = np.linalg.slogdet(2 * np.pi * self.covariances)[1]
-        constant = np.log(self.weights) - (log_volume + (linear * self.means).sum(axis=1)) / 2
-        quadratic = precisions[:, first, second] * np.where(first == second, -0.5, -1.0)
-        return np.column_stack([constant, linear, quadratic])
+        shifts, products = np.split(sums[:, 1:] / mass, [n_features], axis=1)
+        spread = products.reshape(-1, n_features, n_features) - shifts[:, :, None] * shifts[:, None, :]
+        covariances = (spread + spread.mT) / 2 + regularisation * np.eye(n_features)
+        return cls(mass[:, 0] / mass.sum(), origins + shifts, covariances)
+
+    def posterior_summary(self) -> Summary:
+        """The expectation step under these parameters, as a function of a block of points."""
+        log_peaks, whitenings = zip(*map(peak_and_whitening, self.weights, self.covariances))
+        return partial(posterior_sums, np.array(log_peaks), self.means, np.array(whitenings))
 
     def take(self, components: Sequence[int]) -> Mixture:
         """The given components, in the given order."""
@@ -130,13 +125,13 @@ def _converge(total: Totals, starts: Sequence[Mixture], settings: FitSettings) -
     fits = [MixtureFit(start, start, -np.inf, 0, 0) for start in starts]
     moving = list(range(len(fits)))
     for iteration in range(1, settings.max_iterations + 1):
-        results = total([partial(posterior_sums, fits[index].updated.coefficients()) for index in moving])
+        results = total([fits[index].updated.posterior_summary() for index in moving])
         for index, result in zip(moving.copy(), results):
             previous, mixture = fits[index], fits[index].updated
             sums = result[1:].reshape(len(mixture.weights), -1)
             n_rows = int(np.rint(sums[:, 0].sum()))
             _require_rows(n_rows)
-            updated = Mixture.from_moments(sums, mixture.means.shape[1], settings.regularisation)
+            updated = Mixture.from_moments(sums, mixture.means, settings.regularisation)
             fits[index] = MixtureFit(mixture, updated, float(result[0] / n_rows), n_rows, iteration)
             if abs(fits[index].mean_log_likelihood - previous.mean_log_likelihood) < settings.tolerance:
                 moving.remove(index)
@@ -164,7 +159,8 @@ def _choose_start(sample: np.ndarray, size: int, settings: FitSettings) -> Mixtu
 
     random = np.random.default_rng([settings.seed, size])
     clusterings = [_lloyd(total, _spread_centres(sample, size, random), 10)[1] for _ in range(settings.n_starts)]
-    starts = [Mixture.from_moments(sums, sample.shape[1], settings.regularisation) for sums in clusterings]
+    origins = np.zeros((size, sample.shape[1]))
+    starts = [Mixture.from_moments(sums, origins, settings.regularisation) for sums in clusterings]
     # Iterations on the sample cost next to nothing, so they go on across plateaus that would end the real fit.
     fits = _converge(total, starts, replace(settings, tolerance=settings.tolerance / 10))
     return max(fits, key=lambda fit: fit.mean_log_likelihood).updated

@@ -61,28 +61,26 @@ def cached_points(rows: DataFrame, features: Sequence[str]) -> Iterator[Points]:
         blocks.unpersist()
 
 
-def moments(points: np.ndarray) -> np.ndarray:
-    """One column per point: 1, the coordinates, then the upper triangle of their outer product."""
-    coordinates = points.T
-    first, second = np.triu_indices(len(coordinates))
-    return np.vstack([np.ones(len(points)), coordinates, coordinates[first] * coordinates[second]])
-
-
-def posterior_sums(coefficients: np.ndarray, points: np.ndarray) -> np.ndarray:
+def posterior_sums(log_peaks: np.ndarray, means: np.ndarray, whitenings: np.ndarray, points: np.ndarray) -> np.ndarray:
     """The log-likelihood of the points, followed by each component's posterior-weighted moments.
 
-    Row j of ``coefficients`` times a point's moments is the log of component j's weighted density there.
+    Moments are taken about the component's own mean, so that a narrow one far from the origin keeps its digits.
     """
-    values = moments(points)
-    terms = coefficients @ values
+    offsets = np.ascontiguousarray(points.T) - means[:, :, None]
+    terms = log_peaks[:, None] - np.square(whitenings @ offsets).sum(axis=1) / 2
     largest = terms.max(axis=0)
     densities = np.exp(terms - largest)
     total = densities.sum(axis=0)
-    return np.append((largest + np.log(total)).sum(), (densities / total) @ values.T)
+    return np.append((largest + np.log(total)).sum(), list(map(_moments, densities / total, offsets)))
 
 
 def nearest_centre_sums(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """For each centre, the moments of the points that are nearest to it; a tie goes to the first centre."""
-    distances = np.stack([np.square(points - centre).sum(axis=1) for centre in centres])
-    belongs = distances.argmin(axis=0) == np.arange(len(centres))[:, None]
-    return (belongs @ moments(points).T).ravel()
+    """For each centre, the moments about the origin of the points nearest to it; a tie goes to the first centre."""
+    coordinates = np.ascontiguousarray(points.T)
+    nearest = np.square(coordinates - centres[:, :, None]).sum(axis=1).argmin(axis=0)
+    return np.concatenate([_moments(nearest == centre, coordinates) for centre in range(len(centres))])
+
+
+def _moments(shares: np.ndarray, coordinates: np.ndarray) -> np.ndarray:
+    weighted = coordinates * shares
+    return np.concatenate([[shares.sum()], weighted.sum(axis=1), (weighted @ coordinates.T).ravel()])

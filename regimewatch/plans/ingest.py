@@ -97,11 +97,11 @@ def load_panel_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def load_csv_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Load a folder of CSV panels. Writes ``panel``, ``skipped_files`` and ``overlong_lines``."""
+    """Load a folder of CSV panels. Writes ``typed_panel``, ``skipped_files`` and ``overlong_lines``."""
     files = PanelFiles.read(spark, folder)
     panel, *_ = run_together(
         spark,
-        lambda: write_parquet(files.panel, f"{out_dir}/panel"),
+        lambda: write_parquet(files.panel, f"{out_dir}/typed_panel"),
         lambda: write_rejects(files.skipped_files, f"{out_dir}/skipped_files"),
         lambda: write_rejects(files.overlong_lines, f"{out_dir}/overlong_lines"),
     )

@@ -71,8 +71,8 @@ def benchmark_spreads(spark: SparkSession, data_dir: str, country: str = FOCUS_C
 
 
 def export_sorted_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the panel as CSV by country and newest date, with numbered lines, and return it as it reads back."""
-    path = f"{output_folder(spark, 'export_sorted_panel', out_dir)}/panel"
+    """Write the CSV table ``sorted_panel`` by country and newest date, and return it as it reads back."""
+    path = f"{output_folder(spark, 'export_sorted_panel', out_dir)}/sorted_panel"
     newest_first = f"coalesce(-unix_date(obs_date), {2**31 - 1})"
     panel = with_sql(drop_empty_rows(read_panel(spark, data_dir)), {"age": newest_first})
     lines = OrderedSeries.of(panel, ["country"], ["age", "row_id"]).numbered_overall("line_rank")

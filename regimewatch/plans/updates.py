@@ -33,10 +33,10 @@ def replace_reuploaded_sheets(
 ) -> DataFrame:
     """Load the sheets uploaded before ``cutoff``, then let the later ones replace their countries as a whole.
 
-    Keeps the table ``panel`` and writes ``skipped_sheets``.
+    Keeps the table ``sheet_panel`` and writes ``skipped_sheets``.
     """
     out = output_folder(spark, "replace_reuploaded_sheets", out_dir)
-    table = merges.sheet_panel_table(spark, f"{out}/panel")
+    table = merges.sheet_panel_table(spark, f"{out}/sheet_panel")
     sheets = read_sheets(spark, data_dir)
     is_early = F.expr(f"uploaded_at < TIMESTAMP_NTZ '{cutoff.isoformat()}'")
     for delivery in (is_early, ~is_early):
@@ -46,7 +46,7 @@ def replace_reuploaded_sheets(
 
 
 def upsert_feed_into_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge new and revised readings into the stored table ``panel``, and tell what that did to each row."""
+    """Merge new and revised readings into the table ``current_panel``, and tell what that did to each row."""
     table = _stored_panel(spark, data_dir, output_folder(spark, "upsert_feed_into_panel", out_dir))
     merge = merges.merge_cells(table, feed_panel(read_table(spark, data_dir, "indicator_feed")))
     action = f"CASE WHEN commit < {merge} THEN 'kept' WHEN is_new THEN 'inserted' ELSE 'updated' END"
@@ -56,14 +56,14 @@ def upsert_feed_into_panel(spark: SparkSession, data_dir: str, out_dir: str | No
 def rescore_after_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
-    """Bring the stored ``panel`` and ``alerts`` up to date with the feed, and list the bands that changed.
+    """Bring ``current_panel`` and ``current_alerts`` up to date with the feed, and list the bands that changed.
 
     A reading can move any date of its country, through the gaps that it closes, but never another country.
     So only the countries in the feed are scored again, and only the rows that differ are written.
     """
     out = output_folder(spark, "rescore_after_feed", out_dir)
     model = load_model(spark, data_dir, model_name)
-    panel, alerts = _stored_panel(spark, data_dir, out), alerts_table(spark, f"{out}/alerts")
+    panel, alerts = _stored_panel(spark, data_dir, out), alerts_table(spark, f"{out}/current_alerts")
     if not alerts.exists():
         alerts.commit(_score(panel.read(), model))
 
@@ -89,7 +89,7 @@ def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def _stored_panel(spark: SparkSession, data_dir: str, out: str) -> KeyedTable:
     """The stored panel, which is first loaded from the raw one."""
-    table = merges.panel_table(spark, f"{out}/panel")
+    table = merges.panel_table(spark, f"{out}/current_panel")
     if not table.exists():
         table.commit(merges.one_row_per_date(read_panel(spark, data_dir)).withColumn("is_new", F.lit(True)))
     return table

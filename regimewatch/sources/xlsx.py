@@ -1,6 +1,7 @@
 """The cell values of one .xlsx file (ECMA-376), read with the standard library inside a task."""
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -14,8 +15,19 @@ from regimewatch.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# What reading a cut-off, encrypted or malformed file can raise.
-DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
+# What reading a cut-off, encrypted or malformed file can raise. The file is in memory, so none is transient.
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 # The built-in number formats that show a date.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}

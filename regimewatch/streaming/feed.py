@@ -23,7 +23,7 @@ _MONTH_KEY = (*_SERIES_KEY, "month_start")
 def stream_panel_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep the table ``panel`` current, revisions replacing earlier values, and collect ``rejected_readings``."""
+    """Keep ``live_panel`` current, revisions replacing earlier values, and collect ``rejected_readings``."""
     out = output_folder(spark, "stream_panel_upsert", out_dir)
     feed = stream_table(spark, data_dir, "indicator_feed")
     wait_for(start_panel_upsert(feed, out, interval), start_rejects(feed, out, interval))
@@ -32,7 +32,7 @@ def stream_panel_upsert(
 
 def live_panel_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     """The panel that ``stream_panel_upsert`` keeps."""
-    return KeyedTable(spark, f"{out_dir}/panel", OBSERVATION_SCHEMA, OBSERVATION_KEY)
+    return KeyedTable(spark, f"{out_dir}/live_panel", OBSERVATION_SCHEMA, OBSERVATION_KEY)
 
 
 def rejects_table(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -46,7 +46,7 @@ def start_panel_upsert(feed: DataFrame, out_dir: str, interval: str | None = Non
     def upsert(changed: DataFrame, batch_id: int) -> None:
         live_panel_table(changed.sparkSession, out_dir).commit(changed, number=batch_id)
 
-    return start_query(feed_panel(feed), upsert, f"{out_dir}/checkpoints/panel", interval, "update")
+    return start_query(feed_panel(feed), upsert, f"{out_dir}/checkpoints/live_panel", interval, "update")
 
 
 def start_rejects(feed: DataFrame, out_dir: str, interval: str | None = None) -> StreamingQuery:

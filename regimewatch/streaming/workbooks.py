@@ -15,7 +15,7 @@ from regimewatch.streaming.runner import start_query, wait_for
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add each uploaded workbook to the table ``panel`` once, by way of the folder ``inbox``, and return the ledger."""
+    """Add each uploaded workbook to ``ingested_panel`` once, by way of the folder ``inbox``, and return the ledger."""
     out = output_folder(spark, "stream_workbook_ingest", out_dir)
     waiting = read_table(spark, data_dir, "workbooks").join(ledger_table(spark, out).read(), "workbook_id", "left_anti")
     inbox = restore_uploads(waiting, "workbook_id", "file_bytes", f"{out}/inbox", "xlsx")
@@ -30,7 +30,7 @@ def watch_folder(spark: SparkSession, folder: str, out_dir: str, interval: str |
 
 def ingested_panel_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     """The panel rows of all workbooks ingested so far."""
-    return KeyedTable(spark, f"{out_dir}/panel", f"workbook_id bigint, {OBSERVATION_SCHEMA}")
+    return KeyedTable(spark, f"{out_dir}/ingested_panel", f"workbook_id bigint, {OBSERVATION_SCHEMA}")
 
 
 def ledger_table(spark: SparkSession, out_dir: str) -> KeyedTable:

@@ -164,9 +164,23 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "indicator_feed": releases + draw.sample(releases, 100) + releases[:1] * 100,
         "watchlists": _with_ids(lists, draw),
         **_awkward_text_tables(draw),
+        "workbooks": _awkward_workbooks(draw),
     }
 
 
+def _awkward_workbooks(draw: random.Random) -> list[tuple]:
+    def sheet(n_rows: int) -> list[list]:
+        def pair(missing: float) -> list:
+            value = draw.choice([None, "n/a"]) if draw.random() < missing else round(draw.gauss(0, 2), 2)
+            return [draw.choice([month(draw.randrange(40))] * 9 + ["tbd"]), value]
+
+        return [HEADERS, *([*pair(0.1), *pair(0.2), *pair(0.6)] for _ in range(n_rows))]
+
+    twice = workbook({"Velmora": sheet(30), "Aria ": sheet(30), "Short": sheet(2), "Notes": [["no series"]]})
+    contents = [twice, workbook({"Velmora": sheet(25), "Aria": sheet(40)}, False, True), twice, twice[:80], None]
+    return _with_ids([("book.xlsx", datetime(2025, 1, 1), content) for content in contents], draw)
+
+
 def _awkward_text_tables(draw: random.Random) -> dict[str, list[tuple]]:
     dates = [str(month(n)) for n in range(20)]
     dates += ["2010-1-5", "2010-02-30", "2010-01", "31/01/2010", "tbd", " ", "", None]

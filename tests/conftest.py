@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.building import AS_IF_HUGE
+from tests.building import AS_IF_HUGE, awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -46,6 +46,16 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(params=["typical", "awkward"])
+def folder(request, data_dir, awkward_dir) -> str:
+    return data_dir if request.param == "typical" else awkward_dir
+
+
 @pytest.fixture(scope="session")
 def configured(spark):
     """Change session settings for the length of a ``with`` block."""

@@ -16,16 +16,22 @@ from regimewatch.schema import SHOCKS
 from regimewatch.sources.models import load_model
 from regimewatch.sources.workbooks import workbook_folder
 from tests import brute_force
-from tests.building import HEADERS, month, workbook
+from tests.building import AS_IF_HUGE, HEADERS, month, workbook
 from tests.comparing import assert_same_rows, csv_records, run_sql
 
 TRAINING_REPORTS = {"backtest_metrics", "feature_importance.csv", "regime_counts", "bond_statistics"}
 TRAINING_OUTPUTS = {"model", "scores", "alerts"} | TRAINING_REPORTS
 
 
-@pytest.fixture(scope="module")
-def expected_shocks(spark, data_dir):
-    return brute_force.workbook_shocks(ingest_workbooks(spark, data_dir).toPandas())
+@pytest.fixture
+def expected_shocks(spark, folder):
+    return brute_force.workbook_shocks(ingest_workbooks(spark, folder).toPandas())
+
+
+@pytest.fixture
+def cut_if_awkward(configured, folder, awkward_dir):
+    with configured(AS_IF_HUGE if folder == awkward_dir else {}):
+        yield
 
 
 def assert_beats_a_single_gaussian(model, shocks: pd.DataFrame) -> np.ndarray:
@@ -62,8 +68,8 @@ def test_training_fails_without_an_indicator(spark, tiny_dir, tmp_path):
         train_regime_model(spark, str(tmp_path))
 
 
-def test_run_goes_from_workbooks_to_alerts_and_reports(spark, data_dir, expected_shocks, tmp_path):
-    alerts = end_to_end.early_warning_run(spark, data_dir, str(tmp_path)).orderBy("country", "series_row").toPandas()
+def test_run_goes_from_workbooks_to_alerts_and_reports(spark, folder, expected_shocks, cut_if_awkward, tmp_path):
+    alerts = end_to_end.early_warning_run(spark, folder, str(tmp_path)).orderBy("country", "series_row").toPandas()
     assert alerts.obs_date.tolist() == expected_shocks.obs_date.tolist()
     assert alerts.series_row.tolist() == (expected_shocks.groupby("country").cumcount() + 1).tolist()
     np.testing.assert_allclose(alerts[list(SHOCKS)], expected_shocks[list(SHOCKS)], atol=1e-9)
@@ -82,15 +88,15 @@ def test_failed_stage_stops_the_later_ones(spark, tmp_path):
     assert "filled_panel" in written and not written & {"model", "alerts", "reports"}
 
 
-def test_resumed_run_equals_brute_force(spark, data_dir, expected_shocks):
-    model, rows = load_model(spark, data_dir), expected_shocks.copy()
+def test_resumed_run_equals_brute_force(spark, folder, expected_shocks):
+    model, rows = load_model(spark, folder), expected_shocks
     points = (rows[list(SHOCKS)].to_numpy() - model.scaler.mean) / model.scaler.scale
     posteriors = brute_force.posteriors(model.mixture, points)[0]
     rows["p"], rows["regime"] = posteriors[:, 2], posteriors.argmax(axis=1)
     rows["alert"] = rows.groupby("country").regime.shift(-1) == 2
     years = rows.groupby(["country", rows.obs_date.map(lambda day: day.year)])
 
-    summary = end_to_end.resume_early_warning(spark, data_dir).toPandas().sort_values(["country", "obs_year"])
+    summary = end_to_end.resume_early_warning(spark, folder).toPandas().sort_values(["country", "obs_year"])
     assert summary.n_rows.tolist() == years.size().tolist()
     assert summary.n_alerts.tolist() == years.alert.sum().tolist()
     assert (summary.worst_level == "RED").tolist() == (years.p.max() >= 0.5).tolist()

@@ -22,15 +22,15 @@ def test_export_is_ordered_across_files_and_replaces_the_earlier_one(spark, data
     out = f"{tmp_path}/out"
     with configured({"spark.sql.adaptive.coalescePartitions.enabled": False}):
         n_rows = export_sorted_panel(spark, data_dir, out).count()
-    assert len(list(Path(out, "panel").glob("part-*.csv"))) > 1
-    assert [int(record["line_rank"]) for record in csv_records(f"{out}/panel")] == list(range(1, n_rows + 1))
+    assert len(list(Path(out, "sorted_panel").glob("part-*.csv"))) > 1
+    assert [int(record["line_rank"]) for record in csv_records(f"{out}/sorted_panel")] == list(range(1, n_rows + 1))
 
     names = sorted([*ODD_NAMES, "two\nlines", "#hash", "null"])
     small = write_tables(tmp_path / "data", indicator_panel=panel_rows({name: [1e-300] for name in names}))
     export = export_sorted_panel(spark, small, out)
     assert column(export, "country", "line_rank") == names
     assert set(column(export, "cds_change")) == {1e-300}
-    assert [record["country"] for record in csv_records(f"{out}/panel")] == names
+    assert [record["country"] for record in csv_records(f"{out}/sorted_panel")] == names
 
 
 def test_repair_accepts_csv_with_other_names_and_no_ids(spark, tmp_path):

@@ -122,9 +122,9 @@ def typical(run_selected_jobs, data_dir):
 
 
 @pytest.fixture(scope="module")
-def awkward(run_selected_jobs, configured, tmp_path_factory):
+def awkward(run_selected_jobs, configured, awkward_dir):
     with configured(AS_IF_HUGE):
-        return run_selected_jobs(write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()))
+        return run_selected_jobs(awkward_dir)
 
 
 @pytest.fixture(scope="module")

@@ -15,6 +15,10 @@ from tests import brute_force
 CENTRES = np.array([[-6.0, -6, -6], [-6, 0, 3], [8, 8, 8], [6, 3, -3]])
 
 
+def read_shocks(folder):
+    return pd.read_parquet(f"{folder}/score_history.parquet")[list(SHOCKS)].to_numpy()
+
+
 def points_frame(spark, points):
     schema = "id int, " + ", ".join(f"{name} double" for name in SHOCKS)
     return small_table(spark, [(number, *point) for number, point in enumerate(points)], schema)
@@ -27,7 +31,7 @@ def planted():
 
 @pytest.fixture(scope="module")
 def archive(data_dir):
-    return pd.read_parquet(f"{data_dir}/score_history.parquet")[list(SHOCKS)].to_numpy()
+    return read_shocks(data_dir)
 
 
 def test_planted_clusters_are_recovered_however_rows_are_partitioned(spark, planted):
@@ -87,27 +91,27 @@ def test_saving_a_model_keeps_those_of_other_names(spark, data_dir, tmp_path):
     assert stored["b"] == models["previous"].mixture.weights.tolist()
 
 
-def test_refinement_equals_textbook_iterations(spark, data_dir, archive, tmp_path):
-    model = load_model(spark, data_dir)
+def test_refinement_equals_textbook_iterations(spark, folder, tmp_path):
+    model, archive = load_model(spark, folder), read_shocks(folder)
     points, mixture, likelihoods = (archive - model.scaler.mean) / model.scaler.scale, model.mixture, [np.inf]
     while len(likelihoods) < 2 or abs(likelihoods[-1] - likelihoods[-2]) >= 1e-3:
         likelihoods.append(brute_force.posteriors(mixture, points)[1])
         mixture = brute_force.improve(mixture, points)
 
-    row = training.refine_saved_mixture(spark, data_dir, str(tmp_path)).first()
+    row = training.refine_saved_mixture(spark, folder, str(tmp_path)).first()
     assert (row.n_rounds, row.mean_log_likelihood) == (len(likelihoods) - 1, pytest.approx(likelihoods[-1], abs=1e-10))
     refined = load_model(spark, f"{tmp_path}/model", "current_refined").mixture
     for name in ("weights", "means", "covariances"):
         np.testing.assert_allclose(getattr(refined, name), getattr(mixture, name), atol=1e-10)
 
 
-def test_kmeans_equals_textbook_iterations(spark, data_dir, archive):
-    model = load_model(spark, data_dir)
+def test_kmeans_equals_textbook_iterations(spark, folder):
+    model, archive = load_model(spark, folder), read_shocks(folder)
     points, centres = (archive - model.scaler.mean) / model.scaler.scale, model.mixture.means
     for _ in range(20):
         nearest = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
         centres = np.array([points[nearest == component].mean(axis=0) for component in range(4)])
-    rows = sorted(training.kmeans_regime_start(spark, data_dir).collect())
+    rows = sorted(training.kmeans_regime_start(spark, folder).collect())
     assert [row.n_rows for row in rows] == np.bincount(nearest).tolist()
     np.testing.assert_allclose([row[2:] for row in rows], centres, atol=1e-10)
 
@@ -120,8 +124,8 @@ def test_kmeans_gives_ties_to_the_first_centre_and_leaves_empty_ones(spark):
     assert (centres.tolist(), counts.tolist()) == (start.tolist(), [0, 0])
 
 
-def test_regime_count_is_chosen_by_the_lowest_criterion(spark, data_dir, archive):
-    table = training.select_regime_count(spark, data_dir).toPandas()
+def test_regime_count_is_chosen_by_the_lowest_criterion(spark, folder):
+    table, archive = training.select_regime_count(spark, folder).toPandas(), read_shocks(folder)
     points = (archive - archive.mean(axis=0)) / archive.std(axis=0)
     assert table.n_parameters.tolist() == [9, 19, 29, 39, 49, 59]
     assert table.mean_log_likelihood[0] == pytest.approx(brute_force.single_gaussian_likelihood(points), abs=1e-10)

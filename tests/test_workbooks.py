@@ -1,7 +1,9 @@
 """Reading and merging workbooks. The damaged files are made up for the test."""
 
+import contextlib
 import io
 import logging
+import random
 import re
 import shutil
 import zipfile
@@ -17,6 +19,7 @@ from regimewatch.plans.ingest import decode_workbook_cells, ingest_folder, inges
 from regimewatch.sources.csv_tables import read_csv
 from regimewatch.sources.storage import materialize
 from regimewatch.sources.workbooks import Workbooks
+from regimewatch.sources.xlsx import DAMAGE, Workbook
 from tests.building import HEADERS, RawCell, frame, workbook, write_tables
 from tests.comparing import assert_same_rows, column
 
@@ -55,6 +58,17 @@ def test_cells_come_back_with_their_type_and_place(spark, tmp_path, shared_text,
     ]
 
 
+def test_any_corruption_is_recognised_as_damage():
+    draw, content = random.Random(2), workbook({"Aria": [HEADERS, [JAN, 1.5, "text", True]]})
+    for _ in range(20_000):
+        corrupted = bytearray(content)
+        for _ in range(draw.randint(1, 3)):
+            corrupted[draw.randrange(len(content))] = draw.choice([0, 12, 14, 255, draw.randrange(256)])
+        with contextlib.suppress(*DAMAGE):
+            for _, rows in Workbook(bytes(corrupted)).sheets():
+                assert dict(rows)[2][2] == ("number", "1.5")
+
+
 def test_ingest_aligns_series_and_reports_what_it_leaves_out(spark, tmp_path):
     aria = [
         [" Date1\xa0", *HEADERS[1:], "DATE1"],
