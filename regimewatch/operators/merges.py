@@ -65,6 +65,5 @@ def synchronize(table: KeyedTable, stored: DataFrame, wanted: DataFrame, number:
     row = F.struct(*(name for name in stored.columns if name not in keys))
     both = stored.select(*keys, row.alias("old")).join(wanted.select(*keys, row.alias("new")), keys, "full")
     differences = materialize(both.where("old IS DISTINCT FROM new"))
-    upserts = differences.where("new IS NOT NULL").select(*keys, "new.*")
-    table.commit(upserts, removed=differences.where("new IS NULL"), number=number)
+    table.commit(differences.select(*keys, "new", "new.*"), number, delete_where="new IS NULL")
     return differences

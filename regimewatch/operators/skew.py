@@ -17,7 +17,7 @@ HOT_KEY_CEILING = 8_000_000
 PIECES_PER_SHARE = 16
 # Pieces grow with the table beyond this number, which bounds everything that has a row per piece.
 MAX_PIECES = 200_000
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 
 def piece_size(rows: DataFrame, keys: Sequence[str]) -> int | None:

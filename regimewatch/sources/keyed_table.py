@@ -47,8 +47,8 @@ class KeyedTable:
         """The rows that one commit stored."""
         return self._scan("changes", [number]).where("NOT _removed").select(*self._columns)
 
-    def commit(self, rows: DataFrame, removed: DataFrame | None = None, number: int | None = None) -> int:
-        """Store ``rows`` and delete the keys of ``removed`` in one step, and return the commit's number.
+    def commit(self, rows: DataFrame, number: int | None = None, delete_where: str = "false") -> int:
+        """In one step, store ``rows`` or, where they meet ``delete_where``, delete their keys. Returns its number.
 
         A stream passes its batch id as ``number``, which makes the step idempotent.
         """
@@ -57,10 +57,7 @@ class KeyedTable:
             number = max(earlier, default=-1) + 1
         if self.keys and earlier and number % self.snapshot_every == 0:
             self._write_snapshot(earlier)
-        changes = rows.selectExpr(*self._columns, "false AS _removed")
-        if removed is not None:
-            deletions = removed.selectExpr(*self.keys, "true AS _removed")
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
+        changes = rows.selectExpr(*self._columns, f"({delete_where}) IS TRUE AS _removed")
         overwriting(changes).parquet(f"{self.path}/changes/commit={number}")
         return number
 

@@ -12,7 +12,7 @@ from regimewatch.operators.shocks import MIN_DEVIATION, SHOCK_WINDOW, with_shock
 from regimewatch.schema import CURRENT_MODEL, INDICATORS, SHOCKS
 from regimewatch.sources.keyed_table import KeyedTable
 from regimewatch.sources.models import load_model
-from regimewatch.sources.storage import materialize, output_folder
+from regimewatch.sources.storage import output_folder
 from regimewatch.sources.tables import stream_table
 from regimewatch.streaming.runner import start_query, wait_for
 
@@ -53,10 +53,8 @@ def start_live_risk(feed: DataFrame, model: RegimeModel, out_dir: str, interval:
         held = recent.read(before=batch_id, matching=batch.select("country"))
         recent.commit(_newest(winning_releases(batch.unionByName(held)), SHOCK_WINDOW), number=batch_id)
 
-        countries = _present_shocks(recent.read_commit(batch_id))
-        is_complete = " AND ".join(f"{name} IS NOT NULL" for name in SHOCKS)
-        scored = with_risk_level(model.score(countries.where(is_complete)))
-        risk_table(batch.sparkSession, out_dir).commit(scored, countries.where(f"NOT ({is_complete})"), batch_id)
+        scored = with_risk_level(model.score(_present_shocks(recent.read_commit(batch_id))))
+        risk_table(batch.sparkSession, out_dir).commit(scored, batch_id, delete_where="crisis_prob IS NULL")
 
     return start_query(usable_readings(feed), update, f"{out_dir}/checkpoints/risk", interval)
 
@@ -85,14 +83,13 @@ def start_shock_alerts(
         rivals = winners.read(before=batch_id, matching=batch.select(*_READING_KEY))
         winners.commit(winning_releases(batch.unionByName(rivals)), number=batch_id)
 
-        touched = winners.read_commit(batch_id)
-        reach = touched.groupBy(*_SERIES_KEY).agg(*named(since="min(obs_date)"))
-        history = winners.read(before=batch_id, matching=touched.select(*_SERIES_KEY)).join(reach, _SERIES_KEY)
-        flags = materialize(_affected_shocks(touched, history).where(f"round(abs(shock), 9) >= {threshold}"))
-
+        revised = rivals.selectExpr(*_READING_KEY, "true AS was_judged")
+        touched = winners.read_commit(batch_id).join(revised, _READING_KEY, "left")
+        history = winners.read(before=batch_id, matching=touched.select(*_SERIES_KEY))
+        shocks = _affected_shocks(touched, history.selectExpr("*", "true AS was_judged"))
+        verdicts = with_sql(shocks, {"is_flagged": f"(round(abs(shock), 9) >= {threshold}) IS TRUE"})
         table = shock_alerts_table(batch.sparkSession, out_dir)
-        in_question = table.read(before=batch_id).join(reach, _SERIES_KEY).where("obs_date >= since")
-        table.commit(flags, in_question.join(flags, _READING_KEY, "left_anti"), batch_id)
+        table.commit(verdicts.where("is_flagged OR was_judged"), batch_id, delete_where="NOT is_flagged")
 
     return start_query(usable_readings(feed, None), update, f"{out_dir}/checkpoints/shock_alerts", interval)
 
@@ -112,7 +109,9 @@ def _present_shocks(recent: DataFrame) -> DataFrame:
 
 
 def _affected_shocks(touched: DataFrame, history: DataFrame) -> DataFrame:
-    """The shocks of the touched readings and of their series' history from ``since`` on, given 11 readings before."""
+    """The shocks of each series from its earliest touched date on, which need just the 11 readings before that."""
+    reach = touched.groupBy(*_SERIES_KEY).agg(*named(since="min(obs_date)"))
+    history = history.join(reach, _SERIES_KEY)
     lead_in = _newest(history.where("obs_date < since"), SHOCK_WINDOW - 1)
     untouched = history.where("obs_date >= since").join(touched, _READING_KEY, "left_anti")
     rows = touched.unionByName(untouched.unionByName(lead_in), allowMissingColumns=True)

@@ -67,10 +67,10 @@ def start_band_changes(scores: DataFrame, out_dir: str, interval: str | None = N
     def update(batch: DataFrame, batch_id: int) -> None:
         history = KeyedTable(batch.sparkSession, f"{out_dir}/seen_scores", _SCORE_SCHEMA)
         history.commit(batch, number=batch_id)
-        verdicts = materialize(_judge_steps(history.read_commit(batch_id), history.read(before=batch_id)))
-        withdrawn = verdicts.where("from_level = to_level AND NOT is_new")
-        changes = verdicts.where("from_level <> to_level")
-        band_changes_table(batch.sparkSession, out_dir).commit(changes, withdrawn, batch_id)
+        steps = _judge_steps(history.read_commit(batch_id), history.read(before=batch_id))
+        # Only a score that was there before can have a change to withdraw.
+        verdicts = steps.where("from_level <> to_level OR NOT is_new")
+        band_changes_table(batch.sparkSession, out_dir).commit(verdicts, batch_id, delete_where="from_level = to_level")
 
     return start_query(scores.where("obs_date IS NOT NULL"), update, f"{out_dir}/checkpoints/band_changes", interval)
 
