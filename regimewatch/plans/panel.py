@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regimewatch.functions.columns import with_sql
 from regimewatch.operators.indicators import drop_empty_rows, panel_order
+from regimewatch.operators.profiling import missing_values
 from regimewatch.operators.repair import carry_forward, fill_median, interpolate, monthly_calendar, repair
 from regimewatch.operators.series import OrderedSeries, country_series
 from regimewatch.operators.spreads import spreads_against
 from regimewatch.runtime import run_together
 from regimewatch.schema import FOCUS_COUNTRY, INDICATORS, PANEL_COLUMNS
 from regimewatch.sources.csv_tables import read_csv, write_csv
-from regimewatch.sources.storage import materialize, output_folder
+from regimewatch.sources.storage import materialize, output_folder, write_parquet
 from regimewatch.sources.tables import read_panel
 
 log = logging.getLogger(__name__)
@@ -30,14 +31,15 @@ def repair_panel(
 
 
 def store_repaired(series: OrderedSeries, out_dir: str) -> DataFrame:
-    """Repair a panel, write it as the CSV table ``filled_panel`` and log the gaps that remain."""
+    """Repair a panel and write it as the CSV table ``filled_panel``, with its size and gaps as ``remaining_gaps``."""
     filled = materialize(repair(series).to_frame().select("row_id", *PANEL_COLUMNS))
-    gaps = filled.selectExpr("count(*) AS n_rows", *(f"count_if({c} IS NULL) AS {c}_gaps" for c in INDICATORS))
-    run_together(
+    _, gaps = run_together(
         filled.sparkSession,
         lambda: write_csv(filled, f"{out_dir}/filled_panel", panel_order("row_id", newest_first=True)),
-        lambda: log.info("Filled panel: %s", gaps.first().asDict()),
+        lambda: write_parquet(missing_values(filled, INDICATORS), f"{out_dir}/remaining_gaps").collect(),
     )
+    for indicator in gaps:
+        log.info("%s is still missing in %d of %d rows", indicator.column_name, indicator.n_missing, indicator.n_rows)
     return filled
 
 

@@ -28,7 +28,7 @@ class KeyedTable:
     path: str
     schema: str
     keys: Sequence[str] = ()
-    snapshot_every: int = 50
+    snapshot_every: int | None = 50
     """After this many commits the whole table is written out, and older folders are never read again."""
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ class KeyedTable:
         earlier = self._commits(number)
         if number is None:
             number = max(earlier, default=-1) + 1
-        if self.keys and earlier and number % self.snapshot_every == 0:
+        if self.snapshot_every and earlier and number % self.snapshot_every == 0:
             self._write_snapshot(earlier)
         changes = rows.selectExpr(*self._columns, f"({delete_where}) IS TRUE AS _removed")
         overwriting(changes).parquet(f"{self.path}/changes/commit={number}")
@@ -86,18 +86,17 @@ class KeyedTable:
         if not commits:
             return small_table(self.spark, [], self._stored_schema)
         narrow = _narrowing(matching)
-        if not self.keys:
-            return narrow(self._scan("changes", commits))
-
         snapshots = self._commits(commits[-1] + 1, "snapshots")
         base = snapshots[-1] if snapshots else commits[0]
         rows = narrow(self._scan("snapshots" if snapshots else "changes", [base]))
         if later := [number for number in commits if number > base]:
             changes = narrow(self._scan("changes", later))
-            newest = changes.groupBy(*self.keys).agg(*named(commit="max(commit)"))
-            if len(later) > 1:
-                changes = changes.join(newest, [*self.keys, "commit"], "left_semi")
-            rows = rows.join(newest, list(self.keys), "left_anti").unionByName(changes)
+            if self.keys:
+                newest = changes.groupBy(*self.keys).agg(*named(commit="max(commit)"))
+                rows = rows.join(newest, list(self.keys), "left_anti")
+                if len(later) > 1:
+                    changes = changes.join(newest, [*self.keys, "commit"], "left_semi")
+            rows = rows.unionByName(changes)
         return rows.where("NOT _removed")
 
     def _scan(self, folder: str, commits: list[int]) -> DataFrame:

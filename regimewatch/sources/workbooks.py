@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ DEFAULT_FILES_PER_BATCH = 100_000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _RECORDS_PER_BATCH = 10_000
+_MAX_HELD_BATCHES = 50
 # A record stands for a file, one of its sheets or one of a sheet's rows.
 _RECORD_SCHEMA = pa.schema(
     {
@@ -112,15 +113,28 @@ def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for workbook_id, path, content in zip(batch["workbook_id"], batch["path"], batch["content"]):
             file = {"record": "file", "workbook_id": workbook_id.as_py(), "path": path.as_py()}
             try:
-                # Held back until the file's end, because damage in its last sheet voids the earlier ones.
-                records = _sheet_records(file["workbook_id"], Workbook(content.as_py() or b""))
-                decoded = [_to_batch(chunk) for chunk in batched(records, _RECORDS_PER_BATCH)]
+                decoded = _verified_batches(file["workbook_id"], Workbook(content.as_py() or b""))
             except DAMAGE as error:
                 decoded, file["problem"] = [], f"{type(error).__name__}: {error}"
             yield from decoded
             yield _to_batch([file])
 
 
+def _verified_batches(workbook_id: int, workbook: Workbook) -> Iterable[pa.RecordBatch]:
+    """A workbook's records, once it has been read to its end: damage in the last sheet voids the earlier ones.
+
+    Those of a small workbook are held back meanwhile. A large one is read twice, so that memory stays bounded.
+    """
+
+    def read() -> Iterator[pa.RecordBatch]:
+        return map(_to_batch, batched(_sheet_records(workbook_id, workbook), _RECORDS_PER_BATCH))
+
+    batches = read()
+    held = list(islice(batches, _MAX_HELD_BATCHES))
+    n_further = sum(1 for _ in batches)
+    return read() if n_further else held
+
+
 def _sheet_records(workbook_id: int, workbook: Workbook) -> Iterator[dict]:
     for sheet_no, (name, rows) in enumerate(workbook.sheets(), start=1):
         sheet = {"workbook_id": workbook_id, "sheet_no": sheet_no, "sheet_name": name}
@@ -132,5 +146,5 @@ def _sheet_records(workbook_id: int, workbook: Workbook) -> Iterator[dict]:
         yield sheet | {"record": "sheet", "cells": headers}
 
 
-def _to_batch(records) -> pa.RecordBatch:
+def _to_batch(records: Iterable[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(list(records), _RECORD_SCHEMA)

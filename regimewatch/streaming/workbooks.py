@@ -29,8 +29,9 @@ def watch_folder(spark: SparkSession, folder: str, out_dir: str, interval: str |
 
 
 def ingested_panel_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    """The panel rows of all workbooks ingested so far."""
-    return KeyedTable(spark, f"{out_dir}/ingested_panel", f"workbook_id bigint, {OBSERVATION_SCHEMA}")
+    """The panel rows of all workbooks ingested so far. The stream never reads them, so they are never rewritten."""
+    schema = f"workbook_id bigint, {OBSERVATION_SCHEMA}"
+    return KeyedTable(spark, f"{out_dir}/ingested_panel", schema, snapshot_every=None)
 
 
 def ledger_table(spark: SparkSession, out_dir: str) -> KeyedTable:

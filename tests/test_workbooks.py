@@ -114,6 +114,13 @@ def test_folder_without_a_valid_sheet_gives_a_warning(spark, tmp_path, caplog):
     assert "empty" in unreadable.path
 
 
+def test_workbooks_too_large_to_hold_are_still_all_or_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("regimewatch.sources.workbooks._RECORDS_PER_BATCH", 2)
+    rows = [[number] for number in range(300)]
+    data = uploads(tmp_path, workbook({"Aria": rows}), workbook({"Aria": rows, "Broken": [[RawCell("><v>1</w>")]]}))
+    assert column(decode_workbook_cells(spark, data), "number_value") == list(range(300))
+
+
 def test_file_ids_differ_by_subfolder_and_survive_a_move(spark, tmp_path):
     for name in ("north", "south"):
         (tmp_path / "here" / name).mkdir(parents=True)
