@@ -25,15 +25,18 @@ def piece_size(rows: DataFrame, keys: Sequence[str]) -> int | None:
     return _piece_size(rows.groupBy(*keys).count())
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", salt_by: Sequence[str] | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a table of unknown size and few rows per key; not as a right join.
 
     The lookup is measured first and broadcast only if it is small. Otherwise both sides are shuffled, with
-    the rows of each hot key salted over several tasks and only that key's lookup rows repeated.
+    the rows of each hot key salted over several tasks and only that key's lookup rows repeated. The salt is a hash of
+    the columns ``salt_by``, by default all, so that a retried task sends each row to the same place.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how, rows.groupBy(*keys).count())
+    return _salted_join(rows, lookup, list(keys), how, rows.groupBy(*keys).count(), salt_by or rows.columns)
 
 
 def fan_out_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,7 +46,7 @@ def fan_out_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Dat
     rows = materialize(rows)
     left, right = (side.groupBy(*keys).count() for side in (rows, lookup))
     produced = left.join(right, list(keys)).select(*keys, (left["count"] * right["count"]).alias("count"))
-    return _salted_join(rows, lookup, list(keys), "inner", produced)
+    return _salted_join(rows, lookup, list(keys), "inner", produced, rows.columns)
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -64,13 +67,15 @@ def _piece_size(counts: DataFrame) -> int | None:
     return size if largest > max(limit, size) else None
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, counts: DataFrame) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, counts: DataFrame, salt_by: Sequence[str]
+) -> DataFrame:
     size = _piece_size(counts)
     if size is None:
         return rows.join(lookup, keys, how)
     # Fewer than MAX_PIECES keys can be larger than a piece.
     hot_keys = F.broadcast(counts.where(F.col("count") > size).selectExpr(*keys, f"ceil(count / {size}) AS _salts"))
     salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    salted = rows.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*salt_by), salts))
     repeated = lookup.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
