@@ -48,7 +48,7 @@ def assign_shards(
         docs,
         keep,
         group=F.xxhash64(text),
-        draw=F.xxhash64(column(id_col), F.xxhash64(text)),
+        draw=F.xxhash64(column(id_col), F.xxhash64(text), column(text_col).isNull()),
         size=F.octet_length(text).cast("long") + RECORD_OVERHEAD_BYTES,
     )
     sized = materialize(rows.select("group", "draw", "size"))
