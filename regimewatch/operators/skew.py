@@ -26,17 +26,24 @@ def piece_size(rows: DataFrame, keys: Sequence[str]) -> int | None:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", salt_by: Sequence[str] | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] | None = None,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a table of unknown size and few rows per key; not as a right join.
 
     The lookup is measured first and broadcast only if it is small. Otherwise both sides are shuffled, with
     the rows of each hot key salted over several tasks and only that key's lookup rows repeated. The salt is a hash of
-    the columns ``salt_by``, by default all, so that a retried task sends each row to the same place.
+    the columns ``salt_by``, by default all, so that a retried task sends each row to the same place. Hot keys are sought
+    in ``counted_in``, if there is such a table with the same keys that is cheaper to read than ``rows``.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how, rows.groupBy(*keys).count(), salt_by or rows.columns)
+    counts = (rows if counted_in is None else counted_in).groupBy(*keys).count()
+    return _salted_join(rows, lookup, list(keys), how, counts, salt_by or rows.columns)
 
 
 def fan_out_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
