@@ -87,7 +87,7 @@ def drop_contaminated(
     overlap = _overlap(docs, benchmark, rule, id_col, text_col)
     spoiled = materialize(overlap.where("contaminated").select("key").distinct())
     rows = packed(docs, key=row_key(id_col, text_col))
-    return unpacked(lookup_join(rows, spoiled, ["key"], "left_anti", salt_by=["key"]))
+    return unpacked(lookup_join(rows, spoiled, ["key"], "left_anti", salt_by=["key"], counted_in=overlap))
 
 
 def _overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, id_col: str, text_col: str) -> DataFrame:

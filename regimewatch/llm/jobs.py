@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimewatch.llm import decontamination, extraction, licenses, mixing, pii, quality, secret_scan, sharding, simhash
-from regimewatch.llm.rows import text_of
+from regimewatch.llm.rows import column, text_of
 from regimewatch.llm.tokens import tokenizer_file, with_token_counts
 from regimewatch.sources.storage import scratch_folder
 
 N_SHARDS = 40
 CONTEXT_TOKENS = 1024
 TOKENIZER = "byte_bpe_50k.json"
+MANIFEST_COLUMNS = ("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,15 +103,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document a shard and a slot, so that the shards have nearly equal bytes."""
-    return sharded_documents(read_corpus_table(spark, data_dir, "documents"))
+    return sharded_documents(read_corpus_table(spark, data_dir, "documents"), keep=["doc_id"])
 
 
-def sharded_documents(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """The manifest of ``N_SHARDS`` shards, with a checksum of each text, followed by the columns ``carried``."""
+def sharded_documents(docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """The manifest of ``N_SHARDS`` shards with a checksum of each text, then the columns ``keep``, by default all."""
     checked = docs.withColumn("text_crc32", F.crc32(text_of("text").cast("binary")))
-    return sharding.assign_shards(checked, N_SHARDS, keep=["doc_id", "text_crc32", *carried]).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", *carried
-    )
+    sharded = sharding.assign_shards(checked, N_SHARDS, keep=keep and [*keep, "text_crc32"])
+    described = sharded.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+    return described.select(*MANIFEST_COLUMNS, *map(column, described.drop(*MANIFEST_COLUMNS).columns))
 
 
 def _span_summary(spans: str, base_kinds: Sequence[str]) -> list[Column]:

@@ -128,7 +128,7 @@ def _mixed(
     sized = materialize(rows.select("source", "draw", "n_tokens"))
     schedule = materialize(_with_last_document(sized, _with_last_block(sized, _budgets(sized, settings), settings)))
     read = (
-        lookup_join(rows, schedule, ["source"], salt_by=["draw"])
+        lookup_join(rows, schedule, ["source"], salt_by=["draw"], counted_in=sized)
         .selectExpr("*", "explode(sequence(0, full_epochs)) AS epoch", "pmod(draw, n_blocks) AS block")
         .withColumn("turn", F.expr(_turn("epoch", settings)))
         .where("epoch < full_epochs OR turn < last_turn OR (turn = last_turn AND draw <= last_draw)")

@@ -106,8 +106,8 @@ def scan_secrets(
     unseen = materialize(_unseen(paths, ledger.read(), rules))
     if not unseen.isEmpty():
         texts = versions.select(blob_id.alias("blob_id"), text_of(text_col).alias("text"), place.alias("place"))
-        due = lookup_join(texts, unseen, ["blob_id"], salt_by=["place"]).drop("place").dropDuplicates(["blob_id"])
-        ledger.append(_scan(due, rules))
+        due = lookup_join(texts, unseen, ["blob_id"], salt_by=["place"], counted_in=paths)
+        ledger.append(_scan(due.drop("place").dropDuplicates(["blob_id"]), rules))
     found = lookup_join(paths, materialize(_findings(ledger.read(), rules)), ["blob_id"], "left")
     return unpacked(with_sql(found, {"secrets": "coalesce(secrets, array())"}), "blob_id", "secrets")
 

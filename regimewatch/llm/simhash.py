@@ -7,7 +7,7 @@ Copies are merged before the search, and crowded buckets are divided before they
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice, repeat
 
 import numpy as np
@@ -89,8 +89,9 @@ def drop_near_duplicates(
         grouped.groupBy("key", *named(stays="key = leader")).count().where("NOT stays OR count > 1").drop("count")
     )
     rows = packed(docs, key=row_key(id_col, text_col))
-    single = lookup_join(rows, contested.select("key"), ["key"], "left_anti", salt_by=["key"])
-    repeated = lookup_join(rows, contested.where("stays").select("key"), ["key"], "left_semi", salt_by=["key"])
+    join = partial(lookup_join, rows, keys=["key"], salt_by=["key"], counted_in=members)
+    single = join(contested.select("key"), how="left_anti")
+    repeated = join(contested.where("stays").select("key"), how="left_semi")
     return unpacked(single.unionByName(repeated.dropDuplicates(["key"])))
 
 
