@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. A null or empty text
 fails the first stage, of repeated rows one survives the second, and no documents give no shards. Extra columns are
-carried through all stages but the last.
+carried along, except that the last stage's results replace columns of the same name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +37,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every document its shard and slot."""
-    return sharded_documents(docs, carried=["text", "lang", "source", "n_chars"])
+    return sharded_documents(docs)
 
 
 STAGES = [
