@@ -155,7 +155,9 @@ class _Pages:
         self.trees = Trees(np.maximum(parents, 0) + self.root, depths)
         self.texts = [[text for _, text, _ in page.blocks] for page in pages]
         self._page_ends = np.cumsum([len(page.blocks) for page in pages])[:-1]
-        blocks = [(first + node, len(text), linked) for first, p in zip(firsts, pages) for node, text, linked in p.blocks]
+        blocks = [
+            (first + node, len(text), links) for first, page in zip(firsts, pages) for node, text, links in page.blocks
+        ]
         self.owners, chars, link_chars = np.array(blocks, np.int64).reshape(-1, 3).T
         self.chars = self.trees.subtree_sums(self._per_node(chars))
         own_prose = self._per_node(chars - link_chars)
@@ -225,7 +227,9 @@ class _Pages:
         return is_main, is_side & (self.trees.subtree_sums(is_main) == 0)
 
     def _feature_bins(self, own_prose: np.ndarray) -> list[np.ndarray]:
-        running_text = own_prose + self.trees.child_sums(self.prose * np.isin(self.roles, [Role.PARAGRAPH, Role.HEADING]))
+        """Each node's share of the page's prose, shares outside links and in own paragraphs, heading and size."""
+        is_paragraph = np.isin(self.roles, [Role.PARAGRAPH, Role.HEADING])
+        running_text = own_prose + self.trees.child_sums(self.prose * is_paragraph)
         shares = [
             self.prose / np.maximum(self.prose[self.root], 1),
             self.prose / np.maximum(self.chars, 1),

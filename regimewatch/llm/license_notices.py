@@ -9,7 +9,8 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
-# How each licence is named after the words "licensed under".
+_VERBS = ("licensed", "released", "distributed")
+# How each licence is named after words such as "licensed under".
 _NAMES = [
     ("MIT", "the MIT License"),
     ("ISC", "the ISC License"),
@@ -58,6 +59,6 @@ _HEADERS = [
 ]
 
 NOTICES = (
-    *((licence, f"{verb} under {name}") for licence, name in _NAMES for verb in ("licensed", "released", "distributed")),
+    *((licence, f"{verb} under {name}") for licence, name in _NAMES for verb in _VERBS),
     *_HEADERS,
 )

@@ -195,7 +195,8 @@ def _with_signals(rows: DataFrame) -> DataFrame:
         word_chars="bigint(length(concat_ws('', words)))",
         n_symbols="bigint(regexp_count(text, '[#*$%&|<>]'))",
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
-        n_repeat_words="aggregate(transform(repeats, (at, i) -> least(at - get(repeats, i - 1), 3)), 0L, (a, b) -> a + b)",
+        n_repeat_words="""aggregate(
+            transform(repeats, (at, i) -> least(at - get(repeats, i - 1), 3)), 0L, (total, new) -> total + new)""",
         n_lines="bigint(size(lines))",
         n_capitals=r"bigint(regexp_count(text, r'\p{Lu}'))",
         n_digits="bigint(regexp_count(text, '[0-9]'))",

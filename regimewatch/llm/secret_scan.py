@@ -47,7 +47,9 @@ BASE_RULES = (
 )
 # Published formats of keys, tokens and credentials.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{1,40}-----)?"),
+    SecretRule(
+        "private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{1,40}-----)?"
+    ),
     SecretRule("github_token", r"gh(?<!\wgh)[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),

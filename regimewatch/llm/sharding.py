@@ -21,7 +21,7 @@ from regimewatch.llm.rows import column, packed, text_of, unpacked
 from regimewatch.sources.storage import materialize, overwriting
 
 RECORD_OVERHEAD_BYTES = 16
-# Rows are numbered in lanes within each shard. The table of the lanes' offsets has at most this many rows, or one a shard.
+# Rows are numbered in lanes within each shard. The broadcast offsets have at most this many rows, or one a shard.
 MAX_LANES = 2**18
 _MIN_LANES_PER_SHARD, _ROWS_PER_LANE = 64, 200_000
 # The first look has about this many ranges a shard, and each closer look splits a range by this many bits.
@@ -68,7 +68,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def minimax_cuts(sized: DataFrame, n_shards: int) -> list[int]:
-    """The ``group`` with which each shard after the first begins, for rows of a long ``group`` and positive ``size``."""
+    """The ``group`` that begins each shard after the first, for rows of a long ``group`` and a positive ``size``."""
     line = _GroupLine(sized, n_shards)
     if not line.ranges:
         return []

@@ -85,7 +85,8 @@ def test_an_impossible_rule_is_refused():
 
 
 def test_job_on_the_stored_corpus(spark, data_dir):
-    overlap = plain.overlap(stored(data_dir, "documents", "doc_id", "text"), stored(data_dir, "benchmark", "item_id", "text"))
+    rows = stored(data_dir, "documents", "doc_id", "text")
+    overlap = plain.overlap(rows, stored(data_dir, "benchmark", "item_id", "text"))
     expected = [
         (doc_id, n_words, n_hit, len(items), plain.sha256(",".join(sorted(map(str, items)))), verdict)
         for doc_id, n_words, n_hit, items, verdict in overlap

@@ -25,7 +25,7 @@ def test_matches_equal_a_comparison_with_every_passage(spark):
         words = draw.choice(templates)[1].split()
         for _ in range(draw.randrange(1 + len(words) // 12)):
             words[(at := draw.randrange(len(words))) : at + draw.randrange(2)] = ["edit"] * draw.randrange(2)
-        texts.append(f"{prose(draw.randrange(150), -number)} {' '.join(words)} {prose(draw.randrange(3), number + 999)}")
+        texts.append(" ".join([prose(draw.randrange(150), -number), *words, prose(draw.randrange(3), number + 999)]))
     found = with_licenses(documents(spark, texts), [*templates, ("blank", "...")]).collect()
     best = {(row.doc_id, match.license): match.containment for row in found for match in row.licenses}
     scores = {(n, name): best_containment(text, own) for n, text in enumerate(texts) for name, own in templates}

@@ -7,8 +7,8 @@ from regimewatch.llm.pii import CUED_RECOGNIZERS, redact_personal_data, with_per
 from tests.llm import plain
 from tests.llm.corpora import documents, in_any_order, prose, stored, with_clashing_columns, with_odd_rows
 
-FRAGMENTS = ["@", ".", ".", " ", "-", "+", "(", ")", "a", "Z", "é", "😀", "1", "25", "256", "007", "+1 ", "x.org", "1.2."]
-FRAGMENTS += ["4111 1111 1111 1111", "555-0100", "tel:", "account ", ":", "\n"]
+FRAGMENTS = ["@", ".", ".", " ", "-", "+", "(", ")", "a", "Z", "é", "😀", "1", "25", "256", "007", "+1 "]
+FRAGMENTS += ["x.org", "1.2.", "4111 1111 1111 1111", "555-0100", "tel:", "account ", ":", "\n"]
 
 
 def test_base_spans_equal_those_of_plain_patterns(spark):

@@ -36,8 +36,8 @@ def test_p_values_are_exact(spark):
 
 
 def test_signals_of_odd_texts(spark):
-    texts = [prose(50, 1), prose(49, 1), "a b", "a a a a", "a b c x a b c", "x\n \n \nx\nx \r\nx\n", "é😀 <b>\x0bz\xa0z"]
-    texts += [f"{prose(15, 2)} {prose(30, 3)} {prose(15, 2)}", f"{prose(40_000, 4, 40)}\n" * 2]
+    texts = [prose(50, 1), prose(49, 1), "a b", "a a a a", "a b c x a b c", "x\n \n \nx\nx \r\nx\n"]
+    texts += ["é😀 <b>\x0bz\xa0z", f"{prose(15, 2)} {prose(30, 3)} {prose(15, 2)}", f"{prose(40_000, 4, 40)}\n" * 2]
     rows = with_odd_rows(texts)
     docs = with_clashing_columns(documents(spark, rows).withColumn("lang", F.lit(None).cast("string")))
     cutoffs = calibrate_cutoffs(docs, small_table(spark, [], "doc_id bigint, quality int"))

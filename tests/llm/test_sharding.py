@@ -18,7 +18,7 @@ def least_largest_part(sizes: list[int], n_parts: int) -> int:
     before = np.cumsum([0, *sizes])
     best = before
     for _ in range(n_parts - 1):
-        best = np.array([np.maximum(best[: end + 1], total - before[: end + 1]).min() for end, total in enumerate(before)])
+        best = [np.maximum(best[: end + 1], total - before[: end + 1]).min() for end, total in enumerate(before)]
     return best[-1]
 
 
@@ -31,11 +31,13 @@ def assert_gapless(rows):
 
 @pytest.mark.parametrize(
     "n_groups, n_shards, key_bits, giant",
-    [(1, 3, 64, 0), (5, 9, 4, 0), (12, 11, 64, 0), (3000, 1, 64, 0), (3000, 7, 64, 0), (900, 6, 24, 0), (3000, 7, 64, 10**6)],
+    [(1, 3, 64, 0), (5, 9, 4, 0), (12, 11, 64, 0), (3000, 1, 64, 0), (900, 6, 24, 0)]
+    + [(3000, 7, 64, giant) for giant in (0, 10**6)],
 )
 def test_cuts_are_optimal(spark, n_groups, n_shards, key_bits, giant):
     draw = random.Random(n_groups + n_shards)
-    sizes = {draw.getrandbits(key_bits) - 2 ** (key_bits - 1): int(draw.paretovariate(1.5) * 20) for _ in range(n_groups)}
+    lowest = -(2 ** (key_bits - 1))
+    sizes = {lowest + draw.getrandbits(key_bits): int(draw.paretovariate(1.5) * 20) for _ in range(n_groups)}
     sizes[next(iter(sizes))] += giant
     cuts = minimax_cuts(small_table(spark, list(sizes.items()), "group bigint, size bigint"), n_shards)
     loads = Counter()
@@ -49,7 +51,8 @@ def test_cuts_are_optimal(spark, n_groups, n_shards, key_bits, giant):
 
 def test_odd_rows_and_a_mass_of_copies(spark, tmp_path):
     rows = with_odd_rows([*(prose(n % 50, n) for n in range(300)), *["é copy"] * 200, prose(100_000, 1)])
-    sharded = assign_shards(with_clashing_columns(documents(spark, rows)), 6).select("doc_id", "text", "size", "shard", "slot")
+    docs = with_clashing_columns(documents(spark, rows))
+    sharded = assign_shards(docs, 6).select("doc_id", "text", "size", "shard", "slot")
     found = sharded.collect()
     assert in_any_order(row[:3] for row in found) == in_any_order((*r, len((r[1] or "").encode()) + 16) for r in rows)
     assert len({(row.text or "", row.shard) for row in found}) == len({text or "" for _, text in rows})

@@ -9,8 +9,8 @@ from regimewatch.llm.batches import by_bytes
 from regimewatch.llm.tokens import tokenizer_file, with_token_counts
 from tests.llm.corpora import documents, in_any_order, prose, stored, with_clashing_columns, with_odd_rows
 
-FRAGMENTS = [" ", " ", " ", "\n", "\t", "\xa0", " ", "　", "\x85", "\x1c", "▁", "the", "it", "'s", "'", "42", "!"]
-FRAGMENTS += ["é", "à", "語", "क", "😀", "<|endoftext|>", "<s>"]
+FRAGMENTS = [" ", " ", " ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "▁", "the", "it"]
+FRAGMENTS += ["'s", "'", "42", "!", "é", "à", "語", "क", "😀", "<|endoftext|>", "<s>"]
 
 
 def whole_text_counter(name: str):
@@ -24,7 +24,8 @@ def whole_text_counter(name: str):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_cutting_and_batching_do_not_change_a_count(spark, name):
     draw, count = random.Random(0), whole_text_counter(name)
-    rows = with_odd_rows([*("".join(draw.choices(FRAGMENTS, k=n % 40)) for n in range(2000)), "x" * 9000, prose(20_000, 1)])
+    jumbles = ["".join(draw.choices(FRAGMENTS, k=n % 40)) for n in range(2000)]
+    rows = with_odd_rows([*jumbles, "x" * 9000, prose(20_000, 1)])
     counted = with_token_counts(with_clashing_columns(documents(spark, rows)), tokenizer_file(name), batch_bytes=5000)
     expected = [(doc_id, len((text or "").encode()), count(text)) for doc_id, text in rows]
     assert in_any_order(counted.select("doc_id", "n_bytes", "n_tokens")) == in_any_order(expected)
