@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,13 +47,22 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("regimewatch").setLevel(logging.INFO)
 
-    result = job(spark or get_session(f"regimewatch {job.__name__}"), **arguments)
+    result = job(spark or get_session(f"regimewatch {job.__name__}"), **_with_settings(job, arguments))
     if result_path:
         result.write.parquet(result_path)
     else:
         result.show(truncate=False)
 
 
+def _with_settings(job: Job, arguments: dict) -> dict:
+    """Gather flags such as ``--forest-max-depth`` into the settings object that the job takes."""
+    for name, parameter in inspect.signature(job).parameters.items():
+        if is_dataclass(settings := parameter.default):
+            chosen = {field.name: arguments.pop(f"{name}_{field.name}") for field in fields(settings)}
+            arguments[name] = replace(settings, **chosen)
+    return arguments
+
+
 def _is_table_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
@@ -77,6 +87,9 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     flag = "--" + parameter.name.replace("_", "-")
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name)
+    elif is_dataclass(parameter.default):
+        for field in inspect.signature(type(parameter.default)).parameters.values():
+            _add_argument(command, field.replace(name=f"{parameter.name}_{field.name}"))
     elif parameter.annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif parameter.annotation == Sequence[str] | None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_PATTERN = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
+TIME_OF_DAY_PATTERN = r"[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?\z"
 NUMBER_PATTERN = r"^ *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
 OUTER_SPACE_PATTERN = r"(?U)^\s+|\s+\z"
 CSV_FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -16,6 +17,13 @@ def parse_date(text: str) -> Column:
     return F.expr(f"CASE WHEN {text} RLIKE r'{DATE_PATTERN}' THEN try_cast({text} AS DATE) END")
 
 
+def parse_date_or_moment(text: str, date_format: str | None = None) -> Column:
+    """The date in text of a Spark ``date_format``, or else in ``yyyy-m-d`` text that a time of day may follow."""
+    if date_format:
+        return F.try_to_date(F.trim(F.expr(text)), date_format)
+    return parse_date(f"regexp_replace(trim({text}), r'{TIME_OF_DAY_PATTERN}', '')")
+
+
 def parse_number(text: str) -> Column:
     """The finite number in decimal text; null for everything else, such as ``NaN``, ``1,25`` or ``4%``."""
     number = f"try_cast({text} AS DOUBLE)"

@@ -7,22 +7,23 @@ each iteration here is one ``moments`` pass over the cached points (Dempster, La
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from regimewatch.functions.gaussian import peak_and_whitening
 from regimewatch.operators.moments import Points, Summary, cached_points, nearest_centre_sums, posterior_sums
-from regimewatch.operators.sampling import sample_points
 from regimewatch.schema import SEED
 
 # Keeps a component that has lost all its rows from dividing by zero.
 _LEAST_MASS = 1e-14
-
-Totals = Callable[[Sequence[Summary]], list[np.ndarray]]
+# Starting centres are drawn from the means of this many cells, into which all rows are sorted.
+_SEED_CELLS = 64
+_KMEANS_ITERATIONS = 10
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,7 @@ class FitSettings:
     max_iterations: int = 100
     seed: int = SEED
     n_starts: int = 4
-    start_sample: int = 4096
-    """The number of rows on which starting values are tried out."""
+    """The number of k-means clusterings that are grown into mixtures, of which the likeliest is kept."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -87,12 +87,10 @@ def fit_mixtures(
 ) -> list[MixtureFit]:
     """Fit one mixture for each of the ascending numbers of components. All share their passes over the data.
 
-    Starting values are chosen on a sample of fixed size, which leaves only a few passes over all rows.
+    Every step, the choice among the starts too, rests on sums over all rows. So neither ids nor partitions matter.
     """
     with cached_points(rows, features) as points:
-        sample = sample_points(rows, features, settings.start_sample, settings.seed)
-        _require_rows(len(sample))
-        fits = _converge(points.total, [_choose_start(sample, size, settings) for size in sizes], settings)
+        fits = _converge(points, _choose_starts(points, sizes, settings), settings)
         for index in range(1, len(fits)):
             fits[index] = _no_worse_than(fits[index - 1], fits[index], points, settings)
     return fits
@@ -103,7 +101,7 @@ def refine_mixture(
 ) -> MixtureFit:
     """Go on fitting from known parameters, so that components keep their numbers."""
     with cached_points(rows, features) as points:
-        return _converge(points.total, [start], settings)[0]
+        return _converge(points, [start], settings)[0]
 
 
 def kmeans(
@@ -111,7 +109,7 @@ def kmeans(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's algorithm from given centres: the final centres, and the number of rows last assigned to each."""
     with cached_points(rows, features) as points:
-        centres, sums = _lloyd(points.total, centres, max_iterations)
+        (centres,), (sums,) = _lloyd(points, [centres], max_iterations)
     return centres, sums[:, 0].astype(np.int64)
 
 
@@ -120,12 +118,12 @@ def _require_rows(n_rows: int) -> None:
         raise ValueError("There is no usable row to fit on.")
 
 
-def _converge(total: Totals, starts: Sequence[Mixture], settings: FitSettings) -> list[MixtureFit]:
+def _converge(points: Points, starts: Sequence[Mixture], settings: FitSettings) -> list[MixtureFit]:
     """Iterate every start until its likelihood settles; those still moving share each pass."""
     fits = [MixtureFit(start, start, -np.inf, 0, 0) for start in starts]
     moving = list(range(len(fits)))
     for iteration in range(1, settings.max_iterations + 1):
-        results = total([fits[index].updated.posterior_summary() for index in moving])
+        results = points.total([fits[index].updated.posterior_summary() for index in moving])
         for index, result in zip(moving.copy(), results):
             previous, mixture = fits[index], fits[index].updated
             sums = result[1:].reshape(len(mixture.weights), -1)
@@ -140,38 +138,58 @@ def _converge(total: Totals, starts: Sequence[Mixture], settings: FitSettings) -
     return fits
 
 
-def _lloyd(total: Totals, centres: np.ndarray, max_iterations: int) -> tuple[np.ndarray, np.ndarray]:
+def _lloyd(
+    points: Points, starts: Sequence[np.ndarray], max_iterations: int
+) -> tuple[Sequence[np.ndarray], Sequence[np.ndarray]]:
+    """Each start's final centres and the moments of the rows last assigned to them. All starts share each pass."""
     for _ in range(max_iterations):
-        sums = total([partial(nearest_centre_sums, centres)])[0].reshape(len(centres), -1)
-        counts, coordinates = sums[:, :1], sums[:, 1 : 1 + centres.shape[1]]
-        moved = np.where(counts > 0, coordinates / np.maximum(counts, 1), centres)
-        if np.array_equal(moved, centres):
+        totals = points.total([partial(nearest_centre_sums, centres) for centres in starts])
+        sums = [total.reshape(len(centres), -1) for total, centres in zip(totals, starts)]
+        moved = [
+            np.where(own[:, :1] > 0, own[:, 1 : 1 + points.n_features] / np.maximum(own[:, :1], 1), centres)
+            for own, centres in zip(sums, starts)
+        ]
+        if all(map(np.array_equal, moved, starts)):
             break
-        centres = moved
-    return centres, sums
-
-
-def _choose_start(sample: np.ndarray, size: int, settings: FitSettings) -> Mixture:
-    """The likeliest of several mixtures grown on the sample from k-means++ centres."""
-
-    def total(summaries: Sequence[Summary]) -> list[np.ndarray]:
-        return [summary(sample) for summary in summaries]
-
-    random = np.random.default_rng([settings.seed, size])
-    clusterings = [_lloyd(total, _spread_centres(sample, size, random), 10)[1] for _ in range(settings.n_starts)]
-    origins = np.zeros((size, sample.shape[1]))
-    starts = [Mixture.from_moments(sums, origins, settings.regularisation) for sums in clusterings]
-    # Iterations on the sample cost next to nothing, so they go on across plateaus that would end the real fit.
-    fits = _converge(total, starts, replace(settings, tolerance=settings.tolerance / 10))
-    return max(fits, key=lambda fit: fit.mean_log_likelihood).updated
-
-
-def _spread_centres(sample: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
+        starts = moved
+    return starts, sums
+
+
+def _choose_starts(points: Points, sizes: Sequence[int], settings: FitSettings) -> list[Mixture]:
+    """For each size, the likeliest of several mixtures grown from k-means++ centres."""
+    cells, counts = _seed_cells(points, settings)
+    seeds = [
+        _spread_centres(cells, counts, size, np.random.default_rng([settings.seed, size, start]))
+        for size in sizes
+        for start in range(settings.n_starts)
+    ]
+    clusterings = zip(*_lloyd(points, seeds, _KMEANS_ITERATIONS))
+    starts = [
+        Mixture.from_moments(sums, np.zeros_like(centres), settings.regularisation) for centres, sums in clusterings
+    ]
+    # The likelihood has plateaus, and a start that is compared while it rests on one may hide the best optimum.
+    fits = _converge(points, starts, replace(settings, tolerance=settings.tolerance / 10))
+    return [max(rivals, key=lambda fit: fit.mean_log_likelihood).updated for rivals in batched(fits, settings.n_starts)]
+
+
+def _seed_cells(points: Points, settings: FitSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and row count of many small cells that cover the table, as in k-means|| (Bahmani et al., 2012)."""
+    origin = np.zeros((1, points.n_features))
+    _, (sums,) = _lloyd(points, [origin], 1)
+    _require_rows(int(sums[0, 0]))
+    whole = Mixture.from_moments(sums, origin, settings.regularisation)
+    mean, deviation = whole.means[0], np.sqrt(np.diag(whole.covariances[0]))
+    scattered = np.random.default_rng(settings.seed).normal(mean, deviation, (_SEED_CELLS, points.n_features))
+    (cells,), (sums,) = _lloyd(points, [scattered], 1)
+    return cells, sums[:, 0]
+
+
+def _spread_centres(cells: np.ndarray, counts: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
     """Draw each centre with odds that grow with the distance from the earlier ones (Arthur and Vassilvitskii)."""
-    centres = [random.choice(sample)]
+    centres = [random.choice(cells, p=counts / counts.sum())]
     while len(centres) < size:
-        distances = np.min([np.square(sample - centre).sum(axis=1) for centre in centres], axis=0)
-        centres.append(random.choice(sample, p=distances / distances.sum() if distances.any() else None))
+        odds = counts * np.min([np.square(cells - centre).sum(axis=1) for centre in centres], axis=0)
+        centres.append(random.choice(cells, p=odds / odds.sum() if odds.any() else None))
     return np.array(centres)
 
 
@@ -182,7 +200,7 @@ def _no_worse_than(smaller: MixtureFit, fit: MixtureFit, points: Points, setting
     start = smaller.mixture
     while len(start.weights) < len(fit.mixture.weights):
         start = _split_heaviest(start)
-    return max(fit, _converge(points.total, [start], settings)[0], key=lambda other: other.mean_log_likelihood)
+    return max(fit, _converge(points, [start], settings)[0], key=lambda other: other.mean_log_likelihood)
 
 
 def _split_heaviest(mixture: Mixture) -> Mixture:

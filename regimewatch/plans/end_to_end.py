@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from regimewatch.functions.columns import named
 from regimewatch.functions.risk import risk_level
 from regimewatch.operators.alerts import ALERT_COLUMNS, with_alerts
+from regimewatch.operators.forest import ForestSettings
 from regimewatch.operators.regimes import RegimeModel
 from regimewatch.operators.repair import repair
 from regimewatch.operators.series import OrderedSeries, country_series
@@ -27,20 +28,29 @@ log = logging.getLogger(__name__)
 
 
 def early_warning_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, country: str = FOCUS_COUNTRY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    country: str = FOCUS_COUNTRY,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Run ingest, repair, training and reports on the uploaded workbooks, and return the alerts."""
     out = output_folder(spark, "early_warning_run", out_dir)
-    alerts = run_from_folder(spark, workbook_folder(spark, data_dir), out, country)
-    numbered = country_series(alerts, "row_id").with_position("series_row").to_frame()
-    return numbered.select("country", "series_row", "obs_date", *SHOCKS, *ALERT_COLUMNS)
+    alerts = run_from_folder(spark, workbook_folder(spark, data_dir), out, country, forest)
+    return alerts.select("country", "series_row", "obs_date", *SHOCKS, *ALERT_COLUMNS)
 
 
-def run_from_folder(spark: SparkSession, folder: str, out_dir: str, country: str = FOCUS_COUNTRY) -> DataFrame:
+def run_from_folder(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    country: str = FOCUS_COUNTRY,
+    forest: ForestSettings = ForestSettings(),
+) -> DataFrame:
     """Run ingest, repair, training and reports on a folder of .xlsx files. A stage that fails ends the run."""
     merged = ingest_folder(spark, folder, out_dir)
     filled = store_repaired(_in_time_order(merged), out_dir)
-    alerts = train(country_series(filled, "row_id"), out_dir)
+    alerts = train(country_series(filled, "row_id"), out_dir, forest)
     write_reports(alerts, "row_id", country, f"{out_dir}/reports")
     return alerts
 
@@ -55,7 +65,8 @@ def resume_early_warning(
     """Score the uploaded workbooks in two sittings, stopping after the repair, and summarise the alerts by year."""
     out = output_folder(spark, "resume_early_warning", out_dir)
     ingest, model = partial(ingest_workbooks, spark, data_dir), load_model(spark, data_dir, model_name)
-    _build_stages(spark, ingest, model, out, until="filled", refresh=refresh)
+    if refresh or not is_complete(spark, f"{_run_folder(spark, out, refresh=False)}/alerts"):
+        _build_stages(spark, ingest, model, out, until="filled", refresh=refresh)
     alerts = _build_stages(spark, ingest, model, out, until="alerts", refresh=False)
     years = alerts.groupBy("country", *named(obs_year="year(obs_date)"))
     figures = named(n_rows="count(*)", mean_prob="avg(crisis_prob)", n_alerts="sum(crisis_alert)")

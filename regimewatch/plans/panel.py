@@ -20,14 +20,20 @@ log = logging.getLogger(__name__)
 
 
 def repair_panel(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_name: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_name: str | None = None,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Fill each country's gaps by row position. Writes the CSV table ``filled_panel``.
 
     ``csv_name`` reads the panel from that CSV table in the folder, such as the ``panel`` that an ingest wrote.
+    Its dates may have a ``date_format`` such as ``M/d/yyyy``; those that cannot be read go to ``unreadable_dates``.
     """
-    series = country_series(read_panel(spark, data_dir, csv_name), "row_id")
-    return store_repaired(series, output_folder(spark, "repair_panel", out_dir))
+    out = output_folder(spark, "repair_panel", out_dir)
+    panel = read_panel(spark, data_dir, csv_name, date_format=date_format, out_dir=out)
+    return store_repaired(country_series(panel, "row_id"), out)
 
 
 def store_repaired(series: OrderedSeries, out_dir: str) -> DataFrame:

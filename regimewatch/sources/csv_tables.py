@@ -1,6 +1,6 @@
 """CSV tables with a header that read back exactly as they were written."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +18,16 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) ->
     overwriting(rows.orderBy(*order) if order else rows).csv(path, **_DIALECT)
 
 
+def write_csv_views(rows: DataFrame, views: Mapping[str, Sequence[str]], order: Sequence[Column | str]) -> None:
+    """Sort once and write a choice of columns to each of several paths. Unlike a table, a cache keeps the order."""
+    ordered = rows.orderBy(*order).persist()
+    try:
+        for path, columns in views.items():
+            write_csv(ordered.select(*columns), path)
+    finally:
+        ordered.unpersist()
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """Read CSV against a declared schema; a header or value that does not fit it fails the job.
 

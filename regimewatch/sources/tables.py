@@ -1,56 +1,88 @@
 """The input tables of a data folder, each stored as ``NAME.parquet`` or ``NAME.csv`` (a file or a folder)."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from regimewatch.functions.columns import nan_to_null, quoted, with_sql
+from regimewatch.functions.columns import named, nan_to_null, quoted
+from regimewatch.functions.text import is_blank, parse_date_or_moment
 from regimewatch.operators.indicators import find_indicator_columns
-from regimewatch.schema import INDICATORS, TABLES
+from regimewatch.operators.series import OrderedSeries
+from regimewatch.operators.shocks import SHOCK_COLUMNS
+from regimewatch.operators.skew import lookup_join
+from regimewatch.schema import INDICATORS, SHOCKS, TABLES
 from regimewatch.sources.csv_tables import csv_header, read_csv
 from regimewatch.sources.inbox import ANY_FILE_AGE
-from regimewatch.sources.storage import exists, materialize
+from regimewatch.sources.storage import exists, materialize, write_rejects
+
+log = logging.getLogger(__name__)
 
 DEFAULT_BYTES_PER_BATCH = 64 * 2**30
+# What the scores that training writes have beyond the columns of the archive.
+SCORE_DETAILS = (*INDICATORS, *(name for name in SHOCK_COLUMNS if name not in SHOCKS))
 _DELIVERY_ORDER_COLUMNS = ("row_id", "score_id")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, csv_name: str | None = None) -> DataFrame:
     """One input table under its declared schema. ``csv_name`` is a CSV table in the folder to read in its place."""
-    if csv_name or _is_csv(spark, data_dir, name):
-        path = f"{data_dir}/{csv_name or name + '.csv'}"
+    if path := _csv_path(spark, data_dir, name, csv_name):
         # A raw panel is expected to have bad dates, whereas in a table that a job wrote they mean damage.
-        return read_csv_table(spark, path, name, strict_dates=name != "indicator_panel")
+        return read_csv_panel(spark, path) if name == "indicator_panel" else read_csv_table(spark, path, TABLES[name])
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, strict_dates: bool = True) -> DataFrame:
-    """An input table from CSV, with columns matched by header name and extra ones ignored.
+def read_csv_table(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """A table from CSV, with columns matched by header name and extra ones ignored. A bad value fails the job.
 
-    The date may be headed ``date`` and the indicators are found by keyword. A panel or score file without
-    an id column is numbered by its lines. An unreadable date fails the job or, unless ``strict_dates``, is null.
+    The date may be headed ``date`` and the indicators are found by keyword. A panel or score table without
+    an id column is numbered by its lines, through its files in the order of their paths.
     """
-    declared = TABLES[name]
     header = csv_header(spark, path)
     source_of = _match_columns(declared, header)
     types = {source: declared[column].dataType for column, source in source_of.items()}
-    lenient = [source for source, kind in types.items() if kind == DateType() and not strict_dates]
-    fields = [StructField(c, types[c] if c in types and c not in lenient else StringType()) for c in header]
-    rows = with_sql(read_csv(spark, path, StructType(fields)), {c: f"try_cast({c} AS DATE)" for c in lenient})
+    rows = read_csv(spark, path, StructType([StructField(name, types.get(name, StringType())) for name in header]))
     return _as_declared(rows, declared, source_of)
 
 
-def read_panel(spark: SparkSession, data_dir: str, csv_name: str | None = None, by_keyword: bool = False) -> DataFrame:
-    """The unrepaired panel, with NaN turned into null.
+def read_csv_panel(
+    spark: SparkSession, path: str, date_format: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The panel from CSV. A date that cannot be read is null; such rows are counted in the log, and listed in the table
+    ``unreadable_dates`` if there is an ``out_dir``."""
+    declared = TABLES["indicator_panel"]
+    as_text = StructType([StructField(f.name, StringType()) if f.name == "obs_date" else f for f in declared])
+    rows = read_csv_table(spark, path, as_text).withColumnRenamed("obs_date", "date_text")
+    rows = rows.withColumn("obs_date", parse_date_or_moment("date_text", date_format))
+    unreadable = rows.where(F.isnull("obs_date") & ~is_blank("date_text")).drop("obs_date")
+    if out_dir:
+        write_rejects(unreadable, f"{out_dir}/unreadable_dates")
+    elif n_rows := unreadable.count():
+        log.warning("%d rows of %s have a date that cannot be read", n_rows, path)
+    return rows.select(*declared.names)
+
+
+def read_panel(
+    spark: SparkSession,
+    data_dir: str,
+    csv_name: str | None = None,
+    by_keyword: bool = False,
+    date_format: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The unrepaired panel, with NaN turned into null. ``date_format`` and ``out_dir`` go to ``read_csv_panel``.
 
     ``by_keyword`` accepts a Parquet panel whose indicators go by other names, and fails if one is absent.
     """
     name = "indicator_panel"
-    if by_keyword and not csv_name and not _is_csv(spark, data_dir, name):
+    if path := _csv_path(spark, data_dir, name, csv_name):
+        panel = read_csv_panel(spark, path, date_format, out_dir)
+    elif by_keyword:
         stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
         panel = _as_declared(stored, TABLES[name], _match_columns(TABLES[name], stored.columns))
     else:
-        panel = read_table(spark, data_dir, name, csv_name)
+        panel = read_table(spark, data_dir, name)
     return nan_to_null(panel, INDICATORS)
 
 
@@ -59,6 +91,16 @@ def read_dated_scores(spark: SparkSession, data_dir: str, csv_name: str | None =
     return read_table(spark, data_dir, "score_history", csv_name).where("obs_date IS NOT NULL")
 
 
+def read_detailed_scores(spark: SparkSession, data_dir: str, csv_name: str | None = None) -> DataFrame:
+    """The dated scores with those of the ``SCORE_DETAILS`` that their table has."""
+    csv_path, parquet_path = _csv_path(spark, data_dir, "score_history", csv_name), f"{data_dir}/score_history.parquet"
+    available = csv_header(spark, csv_path) if csv_path else spark.read.parquet(parquet_path).columns
+    details = [StructField(name, DoubleType()) for name in SCORE_DETAILS if name in available]
+    schema = StructType([*TABLES["score_history"], *details])
+    scores = read_csv_table(spark, csv_path, schema) if csv_path else spark.read.schema(schema).parquet(parquet_path)
+    return scores.where("obs_date IS NOT NULL")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH
 ) -> DataFrame:
@@ -68,8 +110,11 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def _is_csv(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return exists(spark, f"{data_dir}/{name}.csv") and not exists(spark, f"{data_dir}/{name}.parquet")
+def _csv_path(spark: SparkSession, data_dir: str, name: str, csv_name: str | None) -> str | None:
+    if csv_name:
+        return f"{data_dir}/{csv_name}"
+    path = f"{data_dir}/{name}.csv"
+    return path if exists(spark, path) and not exists(spark, f"{data_dir}/{name}.parquet") else None
 
 
 def _match_columns(declared: StructType, available: list[str]) -> dict[str, str]:
@@ -85,11 +130,20 @@ def _match_columns(declared: StructType, available: list[str]) -> dict[str, str]
 
 
 def _as_declared(rows: DataFrame, declared: StructType, source_of: dict[str, str]) -> DataFrame:
-    def column(field: StructField):
-        if field.name not in source_of:
-            return F.monotonically_increasing_id().alias(field.name)
-        return F.col(quoted(source_of[field.name])).cast(field.dataType).alias(field.name)
-
-    table = rows.select(*map(column, declared.fields))
-    # Generated ids are written down once, so that every later scan sees the same ones.
-    return table if len(source_of) == len(declared) else materialize(table)
+    columns = [F.col(quoted(source)).cast(declared[name].dataType).alias(name) for name, source in source_of.items()]
+    id_column = next((name for name in declared.names if name not in source_of), None)
+    if id_column is None:
+        return rows.select(*columns).select(*declared.names)
+    place = named(
+        _path="_metadata.file_path", _split="_metadata.file_block_start", _serial="monotonically_increasing_id()"
+    )
+    return _numbered(materialize(rows.select(*columns, *place)), id_column).select(*declared.names)
+
+
+def _numbered(lines: DataFrame, name: str) -> DataFrame:
+    """Number stored lines from 0 by path, split and ``_serial``, which rises by one within a split."""
+    split = ["_path", "_split"]
+    splits = lines.groupBy(*split).agg(*named(n_lines="count(*)", last_serial="max(_serial)"))
+    ends = OrderedSeries.of(splits, [], split).with_sums("n_lines", running="through").to_frame()
+    shifts = materialize(ends.selectExpr(*split, "through - 1 - last_serial AS _shift"))
+    return lookup_join(lines, shifts, split).withColumn(name, F.col("_serial") + F.col("_shift"))

@@ -6,10 +6,11 @@ import pytest
 
 from regimewatch.operators.mixture import FitSettings, fit_mixtures, kmeans, refine_mixture
 from regimewatch.operators.regimes import fit_regime_model
-from regimewatch.plans import training
+from regimewatch.plans import scoring, training
 from regimewatch.schema import SHOCKS
 from regimewatch.sources.literals import small_table
 from regimewatch.sources.models import load_model, load_models, load_scaler, save_model
+from regimewatch.sources.storage import materialize
 from tests import brute_force
 
 CENTRES = np.array([[-6.0, -6, -6], [-6, 0, 3], [8, 8, 8], [6, 3, -3]])
@@ -43,6 +44,13 @@ def test_planted_clusters_are_recovered_however_rows_are_partitioned(spark, plan
     np.testing.assert_allclose(shuffled.mixture.covariances, model.mixture.covariances, atol=1e-9)
 
 
+def test_the_crisis_regime_depends_on_neither_ids_nor_partitions(spark, data_dir):
+    shocks = materialize(scoring.shock_scores(spark, data_dir))
+    variants = [shocks, shocks.withColumn("row_id", shocks.row_id + 3), shocks.repartition(5)]
+    n_red = [fit_regime_model(rows)[0].score(shocks).where("crisis_prob >= 0.5").count() for rows in variants]
+    assert 0 < min(n_red) == max(n_red)
+
+
 @pytest.mark.parametrize("points", [[(1.0, 2.0, 3.0)], [(1.0, 2.0, 3.0), (0.0, 2.0, 1.0)] * 50], ids=["one", "copies"])
 def test_degenerate_rows_still_give_a_valid_mixture(spark, points):
     model, fit = fit_regime_model(points_frame(spark, points))
@@ -135,7 +143,11 @@ def test_regime_count_is_chosen_by_the_lowest_criterion(spark, folder):
     assert table.index[table.is_best].tolist() == [table.bic.argmin()]
 
 
-def test_larger_mixture_recovers_from_a_bad_start(spark, planted):
-    poor_starts = FitSettings(n_starts=1, start_sample=3)
+def test_larger_mixture_recovers_from_a_bad_start(spark, planted, monkeypatch):
+    def ever_worse_centres(cells, counts, size, random):
+        return CENTRES[:size] if size <= 4 else np.zeros((size, 3))
+
+    monkeypatch.setattr("regimewatch.operators.mixture._spread_centres", ever_worse_centres)
+    poor_starts = FitSettings(n_starts=1)
     fits = fit_mixtures(points_frame(spark, planted).coalesce(1), SHOCKS, range(1, 7), poor_starts)
     assert np.diff([fit.mean_log_likelihood for fit in fits]).min() > -0.002
