@@ -9,8 +9,8 @@ ways:
 * an open-ended frame (row number, last known value) is completed from one summary row per segment.
 
 Both side tables have a fixed number of rows per segment, and ``skew.MAX_PIECES`` bounds the segments, so
-they stay small however large the input. Results do not depend on where the cuts fall. If no series is long,
-nothing is cut and the plan is the plain window.
+they stay small however large the input. The cut series are stored at each step, so that no side table computes the
+earlier steps again. All other series keep the plain window. Results do not depend on where the cuts fall.
 """
 
 from __future__ import annotations
@@ -56,9 +56,10 @@ class OrderedSeries:
     """
 
     rows: DataFrame
+    """The rows of the series that are not cut."""
     keys: Sequence[str]
     order: Sequence[str]
-    is_cut: bool = False
+    cut_rows: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedSeries:
@@ -69,15 +70,22 @@ class OrderedSeries:
         size = piece_size(rows, keys)
         if size is None:
             return cls(rows, keys, order)
-        return cls(_assign_segments(rows, keys, order, size), keys, order, is_cut=True)
+        placed = _assign_segments(rows, keys, order, size)
+        return cls(placed.where("_last_segment = 0"), keys, order, placed.where("_last_segment > 0"))
+
+    @property
+    def is_cut(self) -> bool:
+        """Whether any series was long enough to be cut."""
+        return self.cut_rows is not None
 
     def to_frame(self) -> DataFrame:
         """The rows, with every column added so far."""
-        return self.rows.drop("_segment", "_last_segment") if self.is_cut else self.rows
+        return self.rows.unionByName(self.cut_rows).drop("_segment", "_last_segment") if self.is_cut else self.rows
 
     def transform(self, function: Callable[..., DataFrame], *args) -> OrderedSeries:
         """Filter rows or add columns that depend on one row only, keeping the segments."""
-        return replace(self, rows=function(self.rows, *args))
+        cut_rows = function(self.cut_rows, *args) if self.is_cut else None
+        return replace(self, rows=function(self.rows, *args), cut_rows=cut_rows)
 
     def keep(self, *columns: str) -> OrderedSeries:
         """Drop all columns but these, the keys and the order."""
@@ -95,9 +103,10 @@ class OrderedSeries:
         """Add window expressions that look at most ``before`` rows back and ``after`` rows ahead."""
         if not self.is_cut:
             return self.transform(with_sql, expressions)
-        own = self.rows.withColumn("_borrowed", F.lit(False))
-        padded = own.unionByName(self._borrowed_rows(before, after).withColumn("_borrowed", F.lit(True)))
-        return replace(self, rows=with_sql(padded, expressions).where("NOT _borrowed").drop("_borrowed"))
+        own = materialize(self.cut_rows).withColumn("_borrowed", F.lit(False))
+        padded = own.unionByName(self._borrowed_rows(own, before, after).withColumn("_borrowed", F.lit(True)))
+        cut_rows = with_sql(padded, expressions).where("NOT _borrowed").drop("_borrowed")
+        return replace(self, rows=with_sql(self.rows, expressions), cut_rows=cut_rows)
 
     def with_position(self, name: str) -> OrderedSeries:
         """Number each series' rows from 1."""
@@ -138,22 +147,17 @@ class OrderedSeries:
 
     def numbered_overall(self, name: str) -> DataFrame:
         """The rows numbered from 1 through all series, these taken in key order, without sorting the whole table."""
-        parts = self._partition
-        sizes = materialize(self.rows.groupBy(*parts).count().select(F.struct(*parts).alias("part"), "count"))
+        parts, rows = self._partition, self.rows.unionByName(self.cut_rows) if self.is_cut else self.rows
+        sizes = materialize(rows.groupBy(*parts).count().select(F.struct(*parts).alias("part"), "count"))
         ends = OrderedSeries.of(sizes, [], ["part"]).with_sums("count", running="through").to_frame()
-        placed = self.rows.join(ends.selectExpr("part.*", "through - count AS _offset"), parts)
+        placed = rows.join(ends.selectExpr("part.*", "through - count AS _offset"), parts)
         numbered = with_sql(placed, {name: f"_offset + row_number() {self._within()}"})
-        return replace(self, rows=numbered.drop("_offset")).to_frame()
+        return numbered.drop("_offset", "_segment", "_last_segment")
 
     @property
     def _partition(self) -> list[str]:
-        # _last_segment follows from the keys. As a partition column, a filter on it passes through windows.
         return [*self.keys, "_last_segment", "_segment"] if self.is_cut else list(self.keys)
 
-    @property
-    def _cut_rows(self) -> DataFrame:
-        return self.rows.where("_last_segment > 0")
-
     def _within(self, frame: str = "") -> str:
         return _over(self._partition, self.order, frame)
 
@@ -167,32 +171,33 @@ class OrderedSeries:
         return _Scan(within, summary, f"sum({{summary}}) {self._across(_EARLIER)}", "{within} + coalesce({across}, 0)")
 
     def _with_scans(self, scans: Mapping[str, _Scan]) -> OrderedSeries:
-        rows = with_sql(self.rows, {name: scan.within for name, scan in scans.items()})
+        within = {name: scan.within for name, scan in scans.items()}
+        rows = with_sql(self.rows, within)
         if not self.is_cut:
             return replace(self, rows=rows)
 
         aggregates = named(**{f"_summary_{name}": scan.summary for name, scan in scans.items()})
         across = {f"_across_{name}": scan.across.format(summary=f"_summary_{name}") for name, scan in scans.items()}
         combined = {name: scan.combine.format(within=name, across=f"_across_{name}") for name, scan in scans.items()}
-        summaries = self._cut_rows.groupBy(*self._partition).agg(*aggregates)
-        per_segment = materialize(summaries.select(*self._partition, *named(**across)))
-        rows = rows.join(F.broadcast(per_segment), self._partition, "left")
-        return replace(self, rows=with_sql(rows, combined).drop(*across))
+        stored = materialize(self.cut_rows)
+        summaries = stored.groupBy(*self._partition).agg(*aggregates)
+        per_segment = summaries.select(*self._partition, *named(**across))
+        cut_rows = with_sql(stored, within).join(F.broadcast(per_segment), self._partition, "left")
+        return replace(self, rows=rows, cut_rows=with_sql(cut_rows, combined).drop(*across))
 
-    def _borrowed_rows(self, before: int, after: int) -> DataFrame:
+    def _borrowed_rows(self, cut_rows: DataFrame, before: int, after: int) -> DataFrame:
         """Copies of the rows near each cut, addressed to every other segment whose frames reach them.
 
         A row is within reach of all segments up to the one that holds the ``before``-th row after it, and
         back to the one that holds the ``after``-th row before it. So short and empty segments are no obstacle.
         """
         near_cut = f"lead(true, {before}) {self._within()} IS NULL OR lag(true, {after}) {self._within()} IS NULL"
-        edges = with_sql(self._cut_rows, {"_near_cut": near_cut}).where("_near_cut")
+        edges = with_sql(cut_rows, {"_near_cut": near_cut}).where("_near_cut")
         whole_series = _over(self.keys, self.order)
         first = f"coalesce(lag(_segment, {after}) {whole_series}, 0)"
         last = f"coalesce(lead(_segment, {before}) {whole_series}, _last_segment)"
         addressed = with_sql(edges, {"_borrowers": f"array_remove(sequence({first}, {last}), _segment)"})
-        copies = addressed.withColumn("_segment", F.explode("_borrowers")).drop("_near_cut", "_borrowers")
-        return materialize(copies).repartition(*self._partition)
+        return materialize(addressed.withColumn("_segment", F.explode("_borrowers")).drop("_near_cut", "_borrowers"))
 
 
 def with_rank(rows: DataFrame, name: str, highest: str, tie_break: str) -> DataFrame:

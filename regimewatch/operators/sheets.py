@@ -1,8 +1,7 @@
 """From country sheets, whose three series stand side by side with dates of their own, to panel rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from regimewatch.functions.columns import named, with_sql
 from regimewatch.functions.text import is_blank, normalize_headers, parse_date, parse_number
 from regimewatch.operators.indicators import drop_empty_rows
-from regimewatch.operators.skew import lookup_join
+from regimewatch.operators.skew import fits_broadcast, lookup_join
 from regimewatch.runtime import task_count
 from regimewatch.schema import INDICATORS, PANEL_COLUMNS
 from regimewatch.sources.storage import materialize
@@ -50,21 +49,29 @@ class Sheets:
     def orphan_rows(self) -> DataFrame:
         """The rows of sheets whose headers never arrived."""
         unknown = self.rows.select(*self.key).distinct().join(self.headers, list(self.key), "left_anti")
-        return lookup_join(self.rows, materialize(unknown), self.key, "left_semi").distinct()
+        return self._joined_once(materialize(unknown), self.rows.columns)
 
     def entries(self) -> DataFrame:
         """One row per row and series of a valid sheet: both cells as text, and as ``obs_date`` and ``reading``."""
         valid = check_headers(self.headers).where("is_valid")
         layouts = valid.selectExpr(*self.key, "sheet_name AS country", *(f"{h}_at" for h in REQUIRED_HEADERS))
         cells = [f"try_element_at(cells, {header}_at) AS {header}" for header in REQUIRED_HEADERS]
-        rows = lookup_join(self.rows, layouts, self.key).selectExpr(*self.key, "row_no", "country", *cells)
-        if self.has_copies:
-            rows = rows.distinct()
+        rows = self._joined_once(layouts, [*self.key, "row_no", "country", *cells])
         pairs = ", ".join(f"'{value}', {date}, {value}" for date, value in SERIES_HEADERS)
         series = f"stack({len(SERIES_HEADERS)}, {pairs}) AS (indicator_name, date_text, value_text)"
         entries = rows.selectExpr(*self.key, "row_no", "country", series)
         return entries.withColumns({"obs_date": parse_date("date_text"), "reading": parse_number("value_text")})
 
+    def _joined_once(self, sheets: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """These expressions for each row of the given sheets, without copies.
+
+        Copies of a row would share one salt, so they go before a join that shuffles, and after one that only narrows.
+        """
+        without_copies = (lambda rows: rows.distinct()) if self.has_copies else (lambda rows: rows)
+        if fits_broadcast(sheets):
+            return without_copies(self.rows.join(F.broadcast(sheets), list(self.key)).selectExpr(*columns))
+        return lookup_join(without_copies(self.rows), sheets, self.key).selectExpr(*columns)
+
 
 def rejected_entries(entries: DataFrame, key: Sequence[str]) -> DataFrame:
     """The entries that hold a value which cannot be used, each with the first ``reason`` that applies."""
@@ -97,11 +104,6 @@ def align_series(entries: DataFrame, key: Sequence[str]) -> DataFrame:
     return drop_empty_rows(aligned.select(*key, *PANEL_COLUMNS))
 
 
-def stack_countries(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One panel from separate tables by country name; equal rows stay."""
-    return reduce(DataFrame.unionByName, (rows.withColumn("country", F.lit(name)) for name, rows in tables.items()))
-
-
 def _combine_in_lists(entries: DataFrame, date_key: list[str]) -> DataFrame:
     # The struct keeps a missing reading in its list.
     lists = {name: f"collect_list(if(indicator_name = '{name}', struct(reading), NULL)).reading" for name in INDICATORS}

@@ -37,8 +37,8 @@ def lookup_join(
 
     The lookup is measured first and broadcast only if it is small. Otherwise both sides are shuffled, with
     the rows of each hot key salted over several tasks and only that key's lookup rows repeated. The salt is a hash of
-    the columns ``salt_by``, by default all, so that a retried task sends each row to the same place. Hot keys are sought
-    in ``counted_in``, if there is such a table with the same keys that is cheaper to read than ``rows``.
+    the columns ``salt_by``, by default all, so that a retried task sends each row to the same place. Hot keys are
+    sought in ``counted_in``, if there is such a table with the same keys that is cheaper to read than ``rows``.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)

@@ -53,7 +53,7 @@ def test_cut_series_equal_brute_force(spark, configured, series, hot_rows):
 def test_hot_series_is_spread_even_within_one_day(spark, configured):
     with configured({HOT_KEY_SETTING: 2000}):
         series = OrderedSeries.of(hot_table(spark), ["key"], ["day", "id"])
-        sizes = series.rows.groupBy("key", "_segment").count()
+        sizes = series.rows.unionByName(series.cut_rows).groupBy("key", "_segment").count()
         assert sizes.selectExpr("max(count) <= 2000", "sum(count)").first() == (True, 30_000)
         assert sizes.where("key >= 0 AND _segment > 0").count() < 5
         assert series.with_position("place").to_frame().where("key = -1 AND place <> id / 3 + 1").isEmpty()
