@@ -39,7 +39,8 @@ def sheet_panel_table(spark: SparkSession, path: str) -> KeyedTable:
     Beside those, a country has one undated row with the sheet's ``uploaded_at``. It is committed together with
     them, and keeps an older sheet from returning even after a newer one has emptied the country.
     """
-    return KeyedTable(spark, path, f"sheet_id bigint, uploaded_at timestamp_ntz, {OBSERVATION_SCHEMA}", ["country"])
+    schema = f"sheet_id bigint, uploaded_at timestamp_ntz, {OBSERVATION_SCHEMA}"
+    return KeyedTable(spark, path, schema, ["country"], has_large_keys=True)
 
 
 def replace_countries(table: KeyedTable, delivery: Sheets) -> None:
@@ -56,7 +57,7 @@ def replace_countries(table: KeyedTable, delivery: Sheets) -> None:
     table.commit(rows.unionByName(winners.select("country", "sheet_id", "uploaded_at"), allowMissingColumns=True))
 
 
-def synchronize(table: KeyedTable, stored: DataFrame, wanted: DataFrame, number: int | None = None) -> DataFrame:
+def synchronize(table: KeyedTable, stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """Insert, update and delete just the rows that turn ``stored``, a part of the table, into ``wanted``.
 
     Returns those differences: the keys, and the row on each side as the structs ``old`` and ``new``.
@@ -65,5 +66,5 @@ def synchronize(table: KeyedTable, stored: DataFrame, wanted: DataFrame, number:
     row = F.struct(*(name for name in stored.columns if name not in keys))
     both = stored.select(*keys, row.alias("old")).join(wanted.select(*keys, row.alias("new")), keys, "full")
     differences = materialize(both.where("old IS DISTINCT FROM new"))
-    table.commit(differences.select(*keys, "new", "new.*"), number, delete_where="new IS NULL")
+    table.commit(differences.select(*keys, "new", "new.*"), delete_where="new IS NULL")
     return differences

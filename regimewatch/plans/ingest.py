@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regimewatch.operators.dates import with_inferred_dates
 from regimewatch.operators.indicators import panel_order
 from regimewatch.operators.sheets import Sheets, align_series, check_headers, rejected_entries
 from regimewatch.runtime import run_together
@@ -91,19 +92,31 @@ def detect_indicator_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_panel_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all uploaded CSV panels, each by its own header, into one typed table."""
-    uploads = read_table(spark, data_dir, "panel_files")
-    folder = restore_uploads(uploads, "file_id", "csv_text", scratch_folder(spark), "csv")
-    return load_csv_folder(spark, folder, output_folder(spark, "load_panel_files", out_dir))
+    return load_csv_folder(spark, _csv_folder(spark, data_dir), output_folder(spark, "load_panel_files", out_dir))
+
+
+def infer_panel_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Date the lines of the uploaded CSV panels, inferring for each file whether the day or the month comes first."""
+    out = output_folder(spark, "infer_panel_dates", out_dir)
+    panel = load_csv_folder(spark, _csv_folder(spark, data_dir), out, infer_dates=True)
+    return panel.select("file_id", "line_no", "date_text", "obs_date", "date_status")
+
 
+def load_csv_folder(spark: SparkSession, folder: str, out_dir: str, infer_dates: bool = False) -> DataFrame:
+    """Load a folder of CSV panels. Writes ``typed_panel``, ``skipped_files``, ``overlong_lines`` and ``undated_lines``.
 
-def load_csv_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Load a folder of CSV panels. Writes ``typed_panel``, ``skipped_files`` and ``overlong_lines``."""
+    Dates must have the year first unless ``infer_dates`` is set, which also keeps ``date_text`` and ``date_status``.
+    """
     files = PanelFiles.read(spark, folder)
+    typed = materialize(files.panel)
+    dated = with_inferred_dates(typed, "file_id") if infer_dates else typed
+    undated = dated.where("obs_date IS NULL").select("file_id", "line_no", "date_text")
     panel, *_ = run_together(
         spark,
-        lambda: write_parquet(files.panel, f"{out_dir}/typed_panel"),
+        lambda: write_parquet(dated if infer_dates else dated.drop("date_text"), f"{out_dir}/typed_panel"),
         lambda: write_rejects(files.skipped_files, f"{out_dir}/skipped_files"),
         lambda: write_rejects(files.overlong_lines, f"{out_dir}/overlong_lines"),
+        lambda: write_rejects(undated, f"{out_dir}/undated_lines"),
     )
     return panel
 
@@ -113,6 +126,11 @@ def read_sheets(spark: SparkSession, data_dir: str) -> Sheets:
     return Sheets(read_table(spark, data_dir, "sheet_headers"), read_table(spark, data_dir, "sheet_rows"))
 
 
+def _csv_folder(spark: SparkSession, data_dir: str) -> str:
+    uploads = read_table(spark, data_dir, "panel_files")
+    return restore_uploads(uploads, "file_id", "csv_text", scratch_folder(spark), "csv")
+
+
 def _ingest_sheets(sheets: Sheets, source_id: str, out: str) -> DataFrame:
     entries = materialize(sheets.entries())
 

@@ -77,9 +77,32 @@ INDICATOR_COLUMNS = f"""
         is_usable
     FROM ({_CSV_LAYOUTS})"""
 
+_CSV_RECORDS = f"""
+    FROM ({_CSV_LINES}) JOIN ({_CSV_LAYOUTS}) USING (file_id)
+    WHERE is_usable AND line_no > 1 AND line <> '' AND len(fields) <= len(names)"""
+
 CSV_PANEL = f"""
     SELECT file_id, line_no, {_date("fields[date_at]")} AS obs_date, {_number("fields[bond_at]")} AS bond_yield_change,
         {_number("fields[cds_at]")} AS cds_change, {_number("fields[deficit_at]")} AS deficit_change,
         nullif(fields[country_at], '') AS country
-    FROM ({_CSV_LINES}) JOIN ({_CSV_LAYOUTS}) USING (file_id)
-    WHERE is_usable AND line_no > 1 AND line <> '' AND len(fields) <= len(names)"""
+    {_CSV_RECORDS}"""
+
+INFERRED_CSV_DATES = rf"""
+    WITH readings AS (
+        SELECT file_id, line_no, nullif(fields[date_at], '') AS date_text, trim(date_text, ' ') AS bare,
+            if(regexp_full_match(bare, '\d\d?(/\d\d?/|\.\d\d?\.|-\d\d?-)\d{{4}}'),
+                regexp_extract_all(bare, '\d+'), NULL) AS parts,
+            {_date("bare")} AS year_first,
+            try_cast(parts[3] || '-' || parts[1] || '-' || parts[2] AS DATE) AS month_first,
+            try_cast(parts[3] || '-' || parts[2] || '-' || parts[1] AS DATE) AS day_first
+        {_CSV_RECORDS}
+    ), orders AS (
+        SELECT file_id,
+            ['month_first', 'assumed', 'day_first'][sign(count(day_first) - count(month_first)) + 2] AS chosen
+        FROM readings GROUP BY file_id
+    )
+    SELECT file_id, line_no, date_text,
+        coalesce(year_first, if(chosen = 'day_first', day_first, month_first)) AS obs_date,
+        CASE WHEN year_first IS NOT NULL THEN 'year_first' WHEN obs_date IS NOT NULL THEN chosen
+            WHEN bare <> '' THEN 'unreadable' ELSE 'blank' END AS date_status
+    FROM readings JOIN orders USING (file_id)"""

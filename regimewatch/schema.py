@@ -94,5 +94,6 @@ TABLES = {
         means=ArrayType(ArrayType(DoubleType())),
         covariances=ArrayType(ArrayType(DoubleType())),
     ),
+    "crisis_episodes": _table(episode_id=LongType(), country=StringType(), start_date=DateType(), end_date=DateType()),
     "feature_importance": _table(feature=StringType(), importance=DoubleType()),
 }

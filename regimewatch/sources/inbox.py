@@ -1,8 +1,10 @@
 """Folders of uploaded files: restoring archived uploads into one, and identifying the files found there."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -10,13 +12,16 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regimewatch.runtime import task_count
 from regimewatch.sources.literals import small_table
-from regimewatch.sources.storage import full_address, make_folder
+from regimewatch.sources.storage import full_address, make_folder, materialize
 
 # A file stream would otherwise pass over a file that is moved in with a timestamp more than a week old.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _UPLOAD_ID_PATTERN = r"\.upload-(-?\d+)\.\w+$"
+# Spark hides a name that begins with a dot, or with an underscore unless it is a partition or metadata folder.
+_HIDDEN_FROM_SPARK = re.compile(r"/(\.|_(?!(common_)?metadata[^/]*/)[^/=]*(/|$))")
 
 
 def restore_uploads(uploads: DataFrame, upload_id: str, content: str, folder: str, extension: str) -> str:
@@ -27,7 +32,7 @@ def restore_uploads(uploads: DataFrame, upload_id: str, content: str, folder: st
     """
     spark = uploads.sparkSession
     make_folder(spark, folder)
-    address = quote(full_address(spark, folder).replace("s3a://", "s3://", 1), safe=":/@")
+    address = _arrow_address(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(address)
@@ -47,8 +52,9 @@ def restore_uploads(uploads: DataFrame, upload_id: str, content: str, folder: st
 
 
 def folder_options(extension: str) -> dict[str, str]:
-    """Reader options that select the files with an extension anywhere below a folder."""
-    return {"pathGlobFilter": f"*.{extension}", "recursiveFileLookup": "true"}
+    """Reader options that select the files with an extension, in any case, anywhere below a folder."""
+    in_any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+    return {"pathGlobFilter": f"*.{in_any_case}", "recursiveFileLookup": "true"}
 
 
 def with_file_id(files: DataFrame, name: str, folder: str) -> DataFrame:
@@ -59,12 +65,45 @@ def with_file_id(files: DataFrame, name: str, folder: str) -> DataFrame:
     return files.withColumn(name, F.coalesce(in_name, F.xxhash64(below_folder)))
 
 
-def empty_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The ``path`` of each file of zero bytes. Spark's file sources list such files but return no row for them.
+def overlooked_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """The ``path`` and ``name`` of the files for which Spark's file sources give no row: empty and hidden ones.
 
-    So the names in Spark's own listing are compared with those that its scan returns. No content is read.
+    Tasks list the folders, one depth at a time, and pass on only subfolders and such files.
     """
-    files = spark.read.format("binaryFile").options(**folder_options(extension)).load(folder)
-    # The listing writes file:///x where the scan writes file:/x.
-    listed = small_table(spark, [(path.replace(":///", ":/", 1),) for path in files.inputFiles()], "path string")
-    return listed.join(files.selectExpr("_metadata.file_path AS path"), "path", "left_anti")
+    address, origin = _arrow_address(spark, folder), full_address(spark, folder).rstrip("/")
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(address)
+        for below in (name for batch in batches for name in batch["name"].to_pylist()):
+            for entry in file_system.get_file_info(fs.FileSelector(root + below)):
+                name, is_folder = f"{below}/{entry.base_name}", entry.type == fs.FileType.Directory
+                is_overlooked = entry.size == 0 or _HIDDEN_FROM_SPARK.search(name)
+                if is_folder or (is_overlooked and entry.extension.lower() == extension):
+                    yield pa.record_batch({"name": [name], "path": [origin + quote(name)], "is_folder": [is_folder]})
+
+    found, folders, n_folders = [], small_table(spark, [("",)], "name string"), 1
+    while n_folders:
+        spread = folders.select("name").repartition(min(n_folders, task_count(spark)), "name")
+        entries = materialize(spread.mapInArrow(list_folders, "name string, path string, is_folder boolean"))
+        found.append(entries.where("NOT is_folder").drop("is_folder"))
+        folders = entries.where("is_folder")
+        n_folders = folders.count()
+    return reduce(DataFrame.union, found)
+
+
+def read_overlooked(files: DataFrame, folder: str) -> DataFrame:
+    """The ``path`` and ``content`` of some of a folder's ``overlooked_files``."""
+    spark = files.sparkSession
+    address = _arrow_address(spark, folder)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(address)
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            with file_system.open_input_file(root + file["name"]) as stream:
+                yield pa.record_batch({"path": [file["path"]], "content": [stream.read()]})
+
+    return files.repartition(task_count(spark), "name").mapInArrow(read_files, "path string, content binary")
+
+
+def _arrow_address(spark: SparkSession, folder: str) -> str:
+    return quote(full_address(spark, folder).replace("s3a://", "s3://", 1), safe=":/@")

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regimewatch.functions.columns import named
-from regimewatch.operators.skew import fits_broadcast
+from regimewatch.operators.skew import fits_broadcast, lookup_join
 from regimewatch.sources.literals import small_table
 from regimewatch.sources.storage import is_complete, list_names, materialize, overwriting
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -30,6 +32,8 @@ class KeyedTable:
     keys: Sequence[str] = ()
     snapshot_every: int | None = 50
     """After this many commits the whole table is written out, and older folders are never read again."""
+    has_large_keys: bool = False
+    """Whether one key may hold a large share of the rows, so that merging commits has to split it."""
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The present rows, or those before a commit.
@@ -37,7 +41,9 @@ class KeyedTable:
         ``matching`` holds values of some identifying columns, and narrows the table to them right at its scans. Files
         outside their range are skipped by their statistics, and only matching rows go on to be merged.
         """
-        return self._read(self._commits(before), matching).select(*self._columns)
+        commits = self._commits(before)
+        narrow = _narrowing(matching) if commits and matching is not None else None
+        return self._read(commits, narrow).select(*self._columns)
 
     def read_with_commit(self) -> DataFrame:
         """The present rows, each with the number of the ``commit`` or snapshot that wrote it."""
@@ -58,7 +64,7 @@ class KeyedTable:
         if self.snapshot_every and earlier and number % self.snapshot_every == 0:
             self._write_snapshot(earlier)
         changes = rows.selectExpr(*self._columns, f"({delete_where}) IS TRUE AS _removed")
-        overwriting(changes).parquet(f"{self.path}/changes/commit={number}")
+        self._write(changes, f"{self.path}/changes/commit={number}")
         return number
 
     def exists(self) -> bool:
@@ -82,20 +88,21 @@ class KeyedTable:
             numbers.pop()
         return numbers
 
-    def _read(self, commits: list[int], matching: DataFrame | None = None) -> DataFrame:
+    def _read(self, commits: list[int], narrow: Narrowing | None = None) -> DataFrame:
         if not commits:
             return small_table(self.spark, [], self._stored_schema)
-        narrow = _narrowing(matching)
+        narrow = narrow or (lambda rows: rows)
+        join = lookup_join if self.has_large_keys else DataFrame.join
         snapshots = self._commits(commits[-1] + 1, "snapshots")
         base = snapshots[-1] if snapshots else commits[0]
-        rows = narrow(self._scan("snapshots" if snapshots else "changes", [base]))
+        rows = narrow(self._scan_snapshots(snapshots) if snapshots else self._scan("changes", [base]))
         if later := [number for number in commits if number > base]:
             changes = narrow(self._scan("changes", later))
             if self.keys:
                 newest = changes.groupBy(*self.keys).agg(*named(commit="max(commit)"))
-                rows = rows.join(newest, list(self.keys), "left_anti")
+                rows = join(rows, newest, list(self.keys), "left_anti")
                 if len(later) > 1:
-                    changes = changes.join(newest, [*self.keys, "commit"], "left_semi")
+                    changes = join(changes, newest, [*self.keys, "commit"], "left_semi")
             rows = rows.unionByName(changes)
         return rows.where("NOT _removed")
 
@@ -104,15 +111,22 @@ class KeyedTable:
         reader = self.spark.read.schema(self._stored_schema).option("basePath", root)
         return reader.parquet(*(f"{root}/commit={number}" for number in commits))
 
+    def _scan_snapshots(self, snapshots: list[int]) -> DataFrame:
+        return self._scan("snapshots", snapshots[-1:])
+
+    def _snapshot_rows(self, commits: list[int]) -> DataFrame:
+        return self._read(commits)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        overwriting(rows).parquet(folder)
+
     def _write_snapshot(self, commits: list[int]) -> None:
         target = f"{self.path}/snapshots/commit={commits[-1]}"
         if not is_complete(self.spark, target):
-            overwriting(self._read(commits).drop("commit")).parquet(target)
+            self._write(self._snapshot_rows(commits).drop("commit"), target)
 
 
-def _narrowing(matching: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
-    if matching is None:
-        return lambda rows: rows
+def _narrowing(matching: DataFrame) -> Narrowing:
     wanted = materialize(matching.distinct())
     ranges = wanted.selectExpr(*(f"array(min({name}), max({name}))" for name in wanted.columns)).collect()[0]
     in_range = reduce(and_, (F.col(name).between(*bounds) for name, bounds in zip(wanted.columns, ranges)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from regimewatch.functions.columns import named, with_sql
 from regimewatch.functions.text import csv_fields, normalize_headers, parse_date, parse_number, unquote
 from regimewatch.schema import INDICATOR_BY_ROLE, KEYWORDS_BY_ROLE, ROLES
-from regimewatch.sources.inbox import empty_files, folder_options, with_file_id
+from regimewatch.sources.inbox import folder_options, overlooked_files, read_overlooked, with_file_id
 from regimewatch.sources.storage import materialize
 
 _REQUIRED = ("date", "country", *ROLES)
@@ -41,7 +41,7 @@ class PanelFiles:
     """The outcome of reading a folder of CSV panels."""
 
     panel: DataFrame
-    """The typed rows, by ``file_id`` and ``line_no``. A date or number that cannot be read is null."""
+    """The typed rows, by ``file_id`` and ``line_no``, with their ``date_text``. What cannot be read is null."""
     skipped_files: DataFrame
     """Files that lack a required column, with their ``missing_columns``."""
     overlong_lines: DataFrame
@@ -51,8 +51,7 @@ class PanelFiles:
     def read(cls, spark: SparkSession, folder: str) -> PanelFiles:
         lines = _read_lines(spark, folder)
         splits = materialize(with_layout(_describe_splits(lines), "header"))
-        blank = with_layout(with_file_id(empty_files(spark, folder, "csv"), "file_id", folder), "NULL")
-        files = splits.where("split_start = 0").unionByName(blank, allowMissingColumns=True)
+        files = splits.where("split_start = 0")
 
         usable = splits.where("missing_columns = ''")
         layouts = usable.selectExpr("file_id", "split_start", "shift", "size(names) AS n_columns", *_POSITIONS)
@@ -75,8 +74,12 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS serial",
-        r"trim(TRAILING '\r' FROM value) AS line",
+        "value AS line",
     )
+    others = read_overlooked(overlooked_files(spark, folder, "csv"), folder).selectExpr(
+        "path", "0L AS split_start", r"posexplode(split(string(content), '\n')) AS (serial, line)"
+    )
+    lines = with_sql(lines.unionByName(others), {"line": r"trim(TRAILING '\r' FROM line)"})
     return materialize(with_file_id(lines, "file_id", folder))
 
 
@@ -96,5 +99,5 @@ def _typed(records: DataFrame) -> DataFrame:
         "line_no",
         parse_date("date_text").alias("obs_date"),
         *(parse_number(f"{role}_text").alias(name) for role, name in INDICATOR_BY_ROLE.items()),
-        *named(country="nullif(country_text, '')"),
+        *named(country="nullif(country_text, '')", date_text="nullif(date_text, '')"),
     )

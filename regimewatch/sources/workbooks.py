@@ -12,7 +12,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from regimewatch.operators.sheets import Sheets
 from regimewatch.runtime import ship_with_tasks
-from regimewatch.sources.inbox import ANY_FILE_AGE, empty_files, folder_options, restore_uploads, with_file_id
+from regimewatch.sources.inbox import (
+    ANY_FILE_AGE,
+    folder_options,
+    overlooked_files,
+    read_overlooked,
+    restore_uploads,
+    with_file_id,
+)
 from regimewatch.sources.storage import materialize, scratch_folder
 from regimewatch.sources.tables import read_table
 from regimewatch.sources.xlsx import DAMAGE, Workbook
@@ -48,10 +55,10 @@ class Workbooks:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Workbooks:
-        """Every .xlsx file in a folder or below it."""
+        """Every .xlsx file in a folder or below it, whatever its name and size."""
         files = spark.read.format("binaryFile").options(**folder_options("xlsx")).load(folder)
-        files = _path_and_content(files).unionByName(empty_files(spark, folder, "xlsx"), allowMissingColumns=True)
-        return cls.decode(files, folder)
+        others = read_overlooked(overlooked_files(spark, folder, "xlsx"), folder)
+        return cls.decode(_path_and_content(files).unionByName(others), folder)
 
     @classmethod
     def decode(cls, files: DataFrame, folder: str) -> Workbooks:

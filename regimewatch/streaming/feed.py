@@ -1,13 +1,17 @@
 """Panels, monthly figures and outages kept current from the live feed. No reading is too late."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regimewatch.functions.columns import named, with_sql
 from regimewatch.operators.feed import feed_panel, rejected_readings, usable_readings
-from regimewatch.operators.merges import OBSERVATION_KEY, OBSERVATION_SCHEMA, synchronize
+from regimewatch.operators.intervals import merge_intervals
+from regimewatch.operators.merges import OBSERVATION_KEY, OBSERVATION_SCHEMA
 from regimewatch.schema import TABLES
+from regimewatch.sources.history import History
 from regimewatch.sources.keyed_table import KeyedTable
 from regimewatch.sources.storage import materialize, output_folder
 from regimewatch.sources.tables import stream_table
@@ -37,7 +41,8 @@ def live_panel_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 def rejects_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     """The readings that ``stream_panel_upsert`` has set aside."""
-    return KeyedTable(spark, f"{out_dir}/rejected_readings", f"{TABLES['indicator_feed'].toDDL()}, reason string")
+    schema = f"{TABLES['indicator_feed'].toDDL()}, reason string"
+    return KeyedTable(spark, f"{out_dir}/rejected_readings", schema, snapshot_every=None)
 
 
 def start_panel_upsert(feed: DataFrame, out_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -67,14 +72,14 @@ def stream_monthly_rollup(
     return monthly_table(spark, out).read().drop("total", "closing")
 
 
-def monthly_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+def monthly_table(spark: SparkSession, out_dir: str) -> History:
     """The figures that ``stream_monthly_rollup`` keeps; ``total`` and ``closing`` let it add later releases."""
     schema = (
         "country string, indicator_name string, month_start date, n_releases bigint, "
         "mean_reading double, min_reading double, max_reading double, closing_reading double, total double, "
         "closing struct<obs_date: date, received_at: timestamp_ntz, release_id: bigint, reading: double>"
     )
-    return KeyedTable(spark, f"{out_dir}/monthly", schema, _MONTH_KEY)
+    return History(spark, f"{out_dir}/monthly", schema, _MONTH_KEY, series=_SERIES_KEY, date="month_start")
 
 
 def start_monthly_rollup(feed: DataFrame, out_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -85,13 +90,14 @@ def start_monthly_rollup(feed: DataFrame, out_dir: str, interval: str | None = N
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        monthly = monthly_table(batch.sparkSession, out_dir)
-        seen = KeyedTable(batch.sparkSession, f"{out_dir}/seen_releases", TABLES["indicator_feed"].toDDL())
-        known = seen.read(before=batch_id, matching=batch.select("release_id", "obs_date"))
+        session = batch.sparkSession
+        monthly = monthly_table(session, out_dir)
+        seen = History(session, f"{out_dir}/seen_releases", TABLES["indicator_feed"].toDDL(), series=_SERIES_KEY)
+        known = seen.months_of(batch, before=batch_id)
         seen.commit(batch.distinct().join(known, "release_id", "left_anti"), number=batch_id)
 
         added = _as_months(seen.read_commit(batch_id))
-        stored = monthly.read(before=batch_id, matching=added.select(*_MONTH_KEY))
+        stored = monthly.months_of(added, before=batch_id)
         monthly.commit(_merge_months(added.union(stored.select(*added.columns))), number=batch_id)
 
     return start_query(usable_readings(feed, None), update, f"{out_dir}/checkpoints/monthly", interval)
@@ -109,27 +115,36 @@ def stream_feed_outages(
 def outages_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     """The table that ``stream_feed_outages`` keeps. An outage that still lasts has no ``silent_until``."""
     schema = "country string, indicator_name string, silent_from date, silent_until date"
-    return KeyedTable(spark, f"{out_dir}/outages", schema, [*_SERIES_KEY, "silent_from"])
+    return KeyedTable(spark, f"{out_dir}/outages", schema, _SERIES_KEY)
 
 
 def start_feed_outages(
     feed: DataFrame, out_dir: str, interval: str | None = None, max_silent_days: int = MAX_SILENT_DAYS
 ) -> StreamingQuery:
-    """Session windows keep each series' stretches of unbroken reporting, and the outages are what lies between.
+    """A table keeps each series' stretches of unbroken reporting, and the outages are what lies between.
 
-    The state is one row per stretch, and a late reading extends or joins stretches by itself.
+    A batch merges its days into the stretches of its own series. Other series are judged again only when the feed's
+    newest date moves on, and only if that takes them over the limit.
     """
-    readings = usable_readings(feed, MARKET_INDICATORS)
-    days = with_sql(readings, {"day": "timestamp_seconds(86400L * unix_date(obs_date))"})
-    # The extra half day keeps a gap of exactly the limit inside its session, across a change of clocks too.
-    sessions = days.groupBy(*_SERIES_KEY, F.session_window("day", f"{max_silent_days} days 12 hours"))
-    stretches = sessions.agg(*named(first_date="min(obs_date)", last_date="max(obs_date)")).drop("session_window")
+    stretch_schema = "country string, indicator_name string, first_date date, last_date date"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        table = outages_table(batch.sparkSession, out_dir)
-        synchronize(table, table.read(before=batch_id), _outages(materialize(batch), max_silent_days), batch_id)
+        session = batch.sparkSession
+        stretches = KeyedTable(session, f"{out_dir}/stretches", stretch_schema, _SERIES_KEY)
+        days = materialize(batch.selectExpr(*_SERIES_KEY, "obs_date AS first_date", "obs_date AS last_date").distinct())
+        held = stretches.read(before=batch_id, matching=days.select(*_SERIES_KEY))
+        stretches.commit(merge_intervals(days.union(held), _SERIES_KEY, max_silent_days), number=batch_id)
+
+        judged = stretches.read_commit(batch_id)
+        earlier, newest = _advance_newest_date(days, f"{out_dir}/newest_date", batch_id)
+        if earlier and earlier < newest:
+            deadline = F.date_add("last_date", max_silent_days)
+            overdue = stretches.read(before=batch_id).where((deadline >= earlier) & (deadline < newest))
+            judged = stretches.read(before=batch_id + 1, matching=days.union(overdue).select(*_SERIES_KEY))
+        gaps = _gaps(judged, newest)
+        outages_table(session, out_dir).commit(gaps, batch_id, delete_where=f"silent_days <= {max_silent_days}")
 
-    return start_query(stretches, update, f"{out_dir}/checkpoints/outages", interval, "complete")
+    return start_query(usable_readings(feed, MARKET_INDICATORS), update, f"{out_dir}/checkpoints/outages", interval)
 
 
 def _as_months(releases: DataFrame) -> DataFrame:
@@ -149,9 +164,17 @@ def _merge_months(figures: DataFrame) -> DataFrame:
     return with_sql(months, {"mean_reading": "total / n_releases", "closing_reading": "closing.reading"})
 
 
-def _outages(stretches: DataFrame, max_silent_days: int) -> DataFrame:
-    """The gap after each stretch. After a series' last it is open, and counts once the feed has moved far enough on."""
+def _advance_newest_date(days: DataFrame, path: str, batch_id: int) -> tuple[date | None, date | None]:
+    """The newest date of the whole feed before and after this batch."""
+    table = KeyedTable(days.sparkSession, path, "earlier date, last_date date")
+    before = table.read_commit(batch_id - 1) if batch_id else table.read(before=0)
+    dates = days.selectExpr("date(NULL) AS earlier", "last_date").union(before.select("last_date", "last_date"))
+    table.commit(dates.agg(*named(earlier="max(earlier)", last_date="max(last_date)")), number=batch_id)
+    return table.read_commit(batch_id).first()
+
+
+def _gaps(stretches: DataFrame, newest: date | None) -> DataFrame:
+    """The gap after each stretch. After a series' last it is open, and lasts until the feed's newest date."""
     resumed = f"lead(first_date) OVER (PARTITION BY {', '.join(_SERIES_KEY)} ORDER BY first_date)"
     gaps = stretches.selectExpr(*_SERIES_KEY, "last_date AS silent_from", f"{resumed} AS silent_until")
-    newest = stretches.agg(F.max("last_date")).scalar()
-    return gaps.where(F.datediff(F.coalesce("silent_until", newest), "silent_from") > max_silent_days)
+    return gaps.withColumn("silent_days", F.datediff(F.coalesce("silent_until", F.lit(newest)), "silent_from"))

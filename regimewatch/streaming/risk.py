@@ -10,9 +10,10 @@ from regimewatch.operators.regimes import RegimeModel
 from regimewatch.operators.series import OrderedSeries
 from regimewatch.operators.shocks import MIN_DEVIATION, SHOCK_WINDOW, with_shocks
 from regimewatch.schema import CURRENT_MODEL, INDICATORS, SHOCKS
+from regimewatch.sources.history import History
 from regimewatch.sources.keyed_table import KeyedTable
 from regimewatch.sources.models import load_model
-from regimewatch.sources.storage import output_folder
+from regimewatch.sources.storage import materialize, output_folder
 from regimewatch.sources.tables import stream_table
 from regimewatch.streaming.runner import start_query, wait_for
 
@@ -79,13 +80,15 @@ def start_shock_alerts(
     """Each batch judges its series again from their earliest touched date on, and adds, corrects or withdraws flags."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        winners = KeyedTable(batch.sparkSession, f"{out_dir}/winning_readings", _WINNER_SCHEMA, _READING_KEY)
-        rivals = winners.read(before=batch_id, matching=batch.select(*_READING_KEY))
+        path = f"{out_dir}/winning_readings"
+        winners = History(batch.sparkSession, path, _WINNER_SCHEMA, _READING_KEY, series=_SERIES_KEY)
+        batch = materialize(winning_releases(batch))
+        rivals = winners.months_of(batch, before=batch_id).join(batch, _READING_KEY, "left_semi")
         winners.commit(winning_releases(batch.unionByName(rivals)), number=batch_id)
 
         revised = rivals.selectExpr(*_READING_KEY, "true AS was_judged")
         touched = winners.read_commit(batch_id).join(revised, _READING_KEY, "left")
-        history = winners.read(before=batch_id, matching=touched.select(*_SERIES_KEY))
+        history = winners.leading_up_to(batch, lead_in=SHOCK_WINDOW - 1, number=batch_id)
         shocks = _affected_shocks(touched, history.selectExpr("*", "true AS was_judged"))
         verdicts = with_sql(shocks, {"is_flagged": f"(round(abs(shock), 9) >= {threshold}) IS TRUE"})
         table = shock_alerts_table(batch.sparkSession, out_dir)

@@ -8,6 +8,7 @@ from regimewatch.functions.risk import risk_level, severity
 from regimewatch.operators.selections import latest_per_country
 from regimewatch.operators.series import country_series
 from regimewatch.operators.skew import lookup_join
+from regimewatch.sources.history import History
 from regimewatch.sources.keyed_table import KeyedTable
 from regimewatch.sources.storage import materialize, output_folder
 from regimewatch.sources.tables import stream_table
@@ -65,9 +66,10 @@ def start_band_changes(scores: DataFrame, out_dir: str, interval: str | None = N
     """A late score can land anywhere in its country's history, so that history is a table and not per-key state."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        history = KeyedTable(batch.sparkSession, f"{out_dir}/seen_scores", _SCORE_SCHEMA)
+        history = History(batch.sparkSession, f"{out_dir}/seen_scores", _SCORE_SCHEMA)
         history.commit(batch, number=batch_id)
-        steps = _judge_steps(history.read_commit(batch_id), history.read(before=batch_id))
+        new = history.read_commit(batch_id)
+        steps = _judge_steps(new, history.leading_up_to(new, lead_in=1, number=batch_id))
         # Only a score that was there before can have a change to withdraw.
         verdicts = steps.where("from_level <> to_level OR NOT is_new")
         band_changes_table(batch.sparkSession, out_dir).commit(verdicts, batch_id, delete_where="from_level = to_level")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from regimewatch.functions.columns import named
 from regimewatch.operators.merges import OBSERVATION_SCHEMA
 from regimewatch.operators.sheets import align_series, check_headers
-from regimewatch.sources.inbox import empty_files, restore_uploads
+from regimewatch.sources.inbox import overlooked_files, read_overlooked, restore_uploads
 from regimewatch.sources.keyed_table import KeyedTable
 from regimewatch.sources.storage import materialize, output_folder
 from regimewatch.sources.tables import read_table
@@ -44,13 +44,17 @@ def ledger_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 def start_workbook_ingest(
     spark: SparkSession, folder: str, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Watch a folder for .xlsx files, which must appear there whole. An unreadable one only gets a ledger entry."""
+    """Watch a folder for .xlsx files, which must appear there whole. An unreadable one only gets a ledger entry.
+
+    A file whose name Spark hides, such as ``_draft.xlsx``, starts no batch by itself and is taken with the next one.
+    """
 
     def ingest(files: DataFrame, batch_id: int) -> None:
         session = files.sparkSession
         panel, ledger = ingested_panel_table(session, out_dir), ledger_table(session, out_dir)
-        empty = empty_files(session, folder, "xlsx").join(ledger.read(before=batch_id), "path", "left_anti")
-        books = Workbooks.decode(files.unionByName(empty, allowMissingColumns=True), folder)
+        overlooked = overlooked_files(session, folder, "xlsx")
+        new = overlooked.join(ledger.read(before=batch_id, matching=overlooked.select("path")), "path", "left_anti")
+        books = Workbooks.decode(files.unionByName(read_overlooked(new, folder)), folder)
         sheets = books.sheets()
         panel.commit(align_series(materialize(sheets.entries()), sheets.key), number=batch_id)
         ledger.commit(_ledger_entries(books, panel.read_commit(batch_id)), number=batch_id)

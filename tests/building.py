@@ -113,6 +113,16 @@ def workbook(sheets: dict[str, list[list]], shared_text: bool = True, is_1904: b
     return content.getvalue()
 
 
+def write_oddly_named_workbooks(folder: Path) -> int:
+    """Write one-row workbooks under names that are easily missed, and two empty files. Returns the former's number."""
+    names = ["a b.xlsx", "B.XLSX", "_c.xlsx", ".d é.Xlsx", "_year=2010/e.xlsx", "_old/deep/f.xlsx", "_metadata/g.xlsx"]
+    contents = dict.fromkeys([*names, "_notes.txt", "_xlsx"], workbook({"Aria": [HEADERS, [month(0), 1]]}))
+    for name, content in (contents | {"_empty.xlsx": b"", "sub/empty.XLSX": b""}).items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return len(names)
+
+
 def awkward_tables() -> dict[str, list[tuple]]:
     """Tables full of nulls, NaN, ties, copies and odd names. One country holds a third of the rows, many on one day."""
     draw = random.Random(7)
@@ -165,9 +175,17 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "watchlists": _with_ids(lists, draw),
         **_awkward_text_tables(draw),
         "workbooks": _awkward_workbooks(draw),
+        "crisis_episodes": _awkward_episodes(draw, names),
     }
 
 
+def _awkward_episodes(draw: random.Random, names: list[str]) -> list[tuple]:
+    starts = [month(draw.randrange(100)) for _ in range(40)]
+    episodes = [(draw.choice(names), start, start + timedelta(draw.choice([-9, 0, 30, 31, 200]))) for start in starts]
+    episodes += [("Aria", month(50), None), ("Velmora", None, month(30)), ("nowhere", month(0), None)]
+    return _with_ids(episodes + episodes[:5], draw)
+
+
 def _awkward_workbooks(draw: random.Random) -> list[tuple]:
     def sheet(n_rows: int) -> list[list]:
         def pair(missing: float) -> list:

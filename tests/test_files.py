@@ -52,6 +52,26 @@ def test_repair_accepts_csv_with_other_names_and_no_ids(spark, tmp_path):
     assert [record["obs_date"] for record in stored] == ["2010-03-01", "2010-02-01", "2010-01-01"]
 
 
+def test_only_whole_dates_are_read_and_the_rest_reported(spark, tmp_path):
+    dates = ["40179", "2010-03", "2010-03-05T10:30:00", "01/31/2010", ""]
+    lines = "".join(f"Aria,{text},1,1,1\n" for text in dates)
+    (tmp_path / "indicator_panel.csv").write_text("country,date,bond,cds,deficit\n" + lines)
+    out = f"{tmp_path}/out"
+    assert column(repair_panel(spark, str(tmp_path), out), "obs_date") == [date(2010, 3, 5)]
+    assert column(spark.read.parquet(f"{out}/unreadable_dates"), "date_text") == ["01/31/2010", "2010-03", "40179"]
+    assert column(repair_panel(spark, str(tmp_path), date_format="M/d/yyyy"), "obs_date") == [date(2010, 1, 31)]
+
+
+def test_lines_are_numbered_by_path_whatever_the_sizes_of_the_files(spark, tmp_path, configured):
+    (tmp_path / "indicator_panel.csv").mkdir()
+    for name, numbers in {"a.csv": range(3), "b.csv": range(3, 900), "c.csv": range(900, 950)}.items():
+        lines = "".join(f"Aria,2010-01-01,{number},1,1\n" for number in numbers)
+        (tmp_path / "indicator_panel.csv" / name).write_text("country,date,bond,cds,deficit\n" + lines)
+    with configured({"spark.sql.files.maxPartitionBytes": 5000, "spark.sql.files.openCostInBytes": 0}):
+        panel = read_table(spark, str(tmp_path), "indicator_panel")
+    assert panel.where("row_id = bond_yield_change").count() == panel.count() == 950
+
+
 def test_reports_accept_csv_but_no_unreadable_date(spark, tiny_dir, tmp_path, caplog):
     scores = read_table(spark, tiny_dir, "score_history")
     write_csv(scores, f"{tmp_path}/score_history.csv")
@@ -88,6 +108,15 @@ def test_large_csv_file_is_split_and_keeps_its_line_numbers(spark, tmp_path, con
     assert missing == ["cds,deficit", "date,country,bond,cds,deficit"]
 
 
+def test_csv_files_are_loaded_whatever_their_names(spark, tmp_path):
+    (tmp_path / "drop").mkdir()
+    for name in ("a.csv", "B.CSV", "_c.csv"):
+        (tmp_path / "drop" / name).write_text("date,bond,cds,deficit,country\r\n\r\nsoon,1,2,3,Ária\r\n")
+    panel = load_csv_folder(spark, f"{tmp_path}/drop", f"{tmp_path}/out")
+    assert [row[1:] for row in panel.collect()] == [(3, None, 1.0, 2.0, 3.0, "Ária")] * 3
+    assert column(spark.read.parquet(f"{tmp_path}/out/undated_lines"), "date_text") == ["soon"] * 3
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir().removeprefix("file:")

@@ -15,7 +15,7 @@ from regimewatch.sources.keyed_table import KeyedTable
 from regimewatch.sources.tables import stream_table
 from regimewatch.streaming import feed, final_tables_sql, risk, scores, workbooks
 from regimewatch.streaming.runner import STATE_STORE_DEFAULTS
-from tests.building import HEADERS, awkward_tables, month, to_arrow, workbook, write_tables
+from tests.building import HEADERS, awkward_tables, month, to_arrow, workbook, write_oddly_named_workbooks, write_tables
 from tests.comparing import assert_same_rows, column, run_sql
 
 STREAMS = {
@@ -122,6 +122,50 @@ def test_outage_needs_more_than_62_days_and_a_late_reading_removes_it(spark, tmp
     assert feed.stream_feed_outages(spark, arrivals.data_dir, arrivals.out_dir).isEmpty()
 
 
+def test_a_silent_series_falls_out_once_another_moves_the_feed_on(spark, tmp_path):
+    arrivals = Arrivals(tmp_path, "indicator_feed")
+    for name, day, n_outages in [("cds_change", 0, 0), ("bond_yield_change", 62, 0), ("bond_yield_change", 63, 1)]:
+        arrivals.add_readings((name, month(0) + timedelta(day), 1.0))
+        outages = feed.stream_feed_outages(spark, arrivals.data_dir, arrivals.out_dir).collect()
+        assert [tuple(row) for row in outages] == [("Aria", "cds_change", month(0), None)] * n_outages
+
+
+@pytest.mark.parametrize(
+    "job, history",
+    [
+        (scores.stream_band_changes, "seen_scores"),
+        (risk.stream_shock_alerts, "winning_readings"),
+        (feed.stream_monthly_rollup, "seen_releases"),
+    ],
+)
+def test_a_small_batch_opens_only_the_years_that_it_needs(spark, tmp_path, job, history):
+    table, sql = STREAMS[job]
+    draw, arrivals = random.Random(2), Arrivals(tmp_path, table)
+
+    def row(country: int, n: int) -> tuple:
+        name, row_id, value = f"Land {country}", 1000 * country + n, draw.random() ** 9
+        as_reading = (row_id, name, "cds_change", month(n), value, datetime(2025, 1, 1))
+        return as_reading if table == "indicator_feed" else (row_id, month(n), name, 0.0, 0.0, 0.0, value, 0)
+
+    arrivals.add(to_arrow(table, [row(country, n) for country in range(20) for n in range(240 if country else 24)]))
+    job(spark, arrivals.data_dir, arrivals.out_dir)
+    # The first country paused after 2011. Every other year is made unreadable, so that opening it would fail.
+    others = [file for file in Path(arrivals.out_dir, history).glob("changes/*/*/part-*") if "=2011" not in str(file)]
+    assert len(others) >= 19
+    for file in others:
+        file.write_bytes(b"spoilt by the test")
+    arrivals.add(to_arrow(table, [row(0, n) for n in range(240, 260)]))
+    assert_same_rows(job(spark, arrivals.data_dir, arrivals.out_dir), run_sql(sql, arrivals.data_dir))
+
+
+def test_watched_files_count_once_whatever_their_names(spark, tmp_path):
+    inbox, out = tmp_path / "inbox", f"{tmp_path}/out"
+    n_books = write_oddly_named_workbooks(inbox)
+    workbooks.watch_folder(spark, str(inbox), out)
+    (inbox / "later.xlsx").write_bytes((inbox / "_c.xlsx").read_bytes())
+    assert column(workbooks.watch_folder(spark, str(inbox), out), "n_panel_rows") == [0, 0] + [1] * (n_books + 1)
+
+
 def test_each_landed_workbook_counts_once(spark, tmp_path, monkeypatch):
     inbox, out = tmp_path / "inbox", f"{tmp_path}/out"
     inbox.mkdir()

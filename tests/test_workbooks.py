@@ -14,13 +14,13 @@ from itertools import product
 import pyarrow.parquet as pq
 import pytest
 
-from regimewatch.operators.sheets import SERIES_HEADERS, VALUES_PER_SLICE, Sheets, align_series, stack_countries
+from regimewatch.operators.sheets import SERIES_HEADERS, VALUES_PER_SLICE, Sheets, align_series
 from regimewatch.plans.ingest import decode_workbook_cells, ingest_folder, ingest_workbooks
 from regimewatch.sources.csv_tables import read_csv
 from regimewatch.sources.storage import materialize
 from regimewatch.sources.workbooks import Workbooks
 from regimewatch.sources.xlsx import DAMAGE, Workbook
-from tests.building import HEADERS, RawCell, frame, workbook, write_tables
+from tests.building import HEADERS, RawCell, frame, workbook, write_oddly_named_workbooks, write_tables
 from tests.comparing import assert_same_rows, column
 
 JAN, JAN_END, FEB = date(2010, 1, 1), date(2010, 1, 31), date(2010, 2, 1)
@@ -172,9 +172,12 @@ def test_crowded_date_gives_every_combination(spark):
     assert Counter(row[1:5] for row in aligned) == Counter([*product([JAN], bonds, cds, [None]), (FEB, 1.0, 2.0, 3.0)])
 
 
-def test_stacking_keeps_names_and_copies(spark):
-    rows = spark.range(2).selectExpr("1.0D AS cds_change")
-    assert column(stack_countries({"Aria ": rows, "aria": rows}), "country") == ["Aria ", "Aria ", "aria", "aria"]
+def test_every_file_is_read_or_reported_whatever_its_name(spark, tmp_path):
+    n_books = write_oddly_named_workbooks(tmp_path / "in box")
+    panel = ingest_folder(spark, f"{tmp_path}/in box", f"{tmp_path}/out")
+    assert len(set(column(panel, "workbook_id"))) == panel.count() == n_books
+    unreadable = column(spark.read.parquet(f"{tmp_path}/out/unreadable_files"), "path")
+    assert [path.rpartition("/")[2] for path in unreadable] == ["_empty.xlsx", "empty.XLSX"]
 
 
 def _as_date(cell):
