@@ -1,5 +1,6 @@
 """The dashboard jobs as DuckDB SQL."""
 
+from regimewatch.plans.scoring_sql import PANEL_ALERTS
 from regimewatch.plans.shared_sql import ARCHIVED_ALERTS
 
 _SHOWN = "score_id, country, obs_date, crisis_prob, regime, risk_level"
@@ -41,6 +42,12 @@ SMOOTHED_TREND = f"""
 WATCHLIST_EXPORT = f"""
     SELECT watchlist_id, score_id, country, obs_date, bond_dev, cds_dev, deficit_dev, {_VERDICTS} FROM ({_MATCHES})"""
 
+FULL_WATCHLIST_EXPORT = f"""
+    SELECT watchlist_id, row_number() OVER (PARTITION BY watchlist_id ORDER BY country, obs_date, row_id) AS line_rank,
+        alerts.*
+    FROM watchlists JOIN ({PANEL_ALERTS}) alerts ON list_contains(countries, country)
+    WHERE risk_filter IS NULL OR risk_filter = 'ALL' OR risk_filter = risk_level"""
+
 WATCHLIST_PREVIEWS = f"""
     SELECT watchlist_id, (row_number() OVER (PARTITION BY watchlist_id ORDER BY {_PREVIEW_ORDER}))::INT AS preview_row,
         {_SHOWN}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regimewatch.functions.columns import nan_to_null
+from regimewatch.operators.feed import revision_profile
 from regimewatch.operators.profiling import attrition, calendar_audit, describe, missing_values
 from regimewatch.operators.quantiles import approximate_quartiles
 from regimewatch.plans.scoring import shock_scores
@@ -33,3 +34,8 @@ def approx_indicator_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every series of the feed, as delivered, with approximate quartiles."""
     feed = nan_to_null(read_table(spark, data_dir, "indicator_feed"), ["reading"])
     return approximate_quartiles(feed, ["country", "indicator_name"], "reading")
+
+
+def feed_revision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per indicator how late first releases arrive and how far revisions move them."""
+    return revision_profile(read_table(spark, data_dir, "indicator_feed"))

@@ -49,3 +49,16 @@ ATTRITION = f"""
         FROM ({PANEL}) GROUP BY country)
     LEFT JOIN (SELECT country, count(*) AS n FROM ({repaired(DATED_PANEL)}) GROUP BY country) AS r USING (country)
     LEFT JOIN (SELECT country, count(*) AS n FROM ({shocks(DATED_PANEL)}) GROUP BY country) AS s USING (country)"""
+
+REVISION_PROFILE = """
+    SELECT indicator_name, sum(len(readings))::BIGINT AS n_releases, count(*) AS n_observations,
+        count(revision) AS n_revised, avg(delay) AS mean_delay_days, quantile_cont(delay, 0.5) AS median_delay_days,
+        quantile_cont(delay, 0.9) AS p90_delay_days, max(delay) AS max_delay_days, avg(revision) AS mean_revision,
+        avg(abs(revision)) AS mean_abs_revision, max(abs(revision)) AS max_abs_revision
+    FROM (
+        SELECT indicator_name, list(reading ORDER BY received_at, release_id) AS readings,
+            if(len(readings) > 1, readings[-1] - readings[1], NULL) AS revision,
+            (epoch_us(min(received_at)) - epoch_us(obs_date::TIMESTAMP)) / 86400e6 AS delay
+        FROM (SELECT DISTINCT * FROM indicator_feed WHERE obs_date IS NOT NULL AND NOT isnan(reading))
+        GROUP BY country, indicator_name, obs_date)
+    GROUP BY indicator_name"""

@@ -9,10 +9,13 @@ import pytest
 
 from regimewatch import cli
 from regimewatch.plans import end_to_end
+from regimewatch.plans.dashboard import refresh_dashboard
 from regimewatch.plans.ingest import ingest_workbooks
+from regimewatch.plans.scoring import FULL_ALERT_COLUMNS
 from regimewatch.plans.scoring_sql import PANEL_ALERTS
 from regimewatch.plans.training import train_regime_model
 from regimewatch.schema import SHOCKS
+from regimewatch.sources.literals import small_table
 from regimewatch.sources.models import load_model
 from regimewatch.sources.workbooks import workbook_folder
 from tests import brute_force
@@ -59,6 +62,14 @@ def test_training_finds_its_columns_and_saves_a_model_that_reproduces_the_alerts
     assert stored == sorted(stored) and len(stored) == alerts.count()
     importances = [float(record["importance"]) for record in csv_records(out / "feature_importance.csv")]
     assert importances == sorted(importances, reverse=True) and sum(importances) == pytest.approx(1)
+    assert [(record["country"], record["obs_date"]) for record in csv_records(out / "scores")] == stored
+
+    refresh_dashboard(spark, str(out), f"{tmp_path}/dashboard", countries=["Velmora"], csv_name="scores")
+    exported, written = (
+        [[line[name] for name in FULL_ALERT_COLUMNS] for line in csv_records(table) if line["country"] == "Velmora"]
+        for table in (tmp_path / "dashboard/export", out / "alerts")
+    )
+    assert exported == written and len(exported[0]) == 20
 
 
 def test_training_fails_without_an_indicator(spark, tiny_dir, tmp_path):
@@ -125,6 +136,15 @@ def test_restart_builds_only_what_is_missing(spark, tiny_dir, tmp_path):
     assert (tmp_path / "run-00002/alerts/_SUCCESS").exists()
 
 
+def test_a_run_with_only_complete_alerts_is_left_untouched(spark, tiny_dir, tmp_path):
+    schema = "country string, obs_date date, crisis_prob double, crisis_alert int"
+    small_table(spark, [("Aria", month(0), 0.5, 1)], schema).write.parquet(f"{tmp_path}/run-00001/alerts")
+    written = file_times(tmp_path)
+    (year,) = end_to_end.resume_early_warning(spark, tiny_dir, str(tmp_path)).collect()
+    assert tuple(year) == ("Aria", 2010, 1, 0.5, 1, "RED")
+    assert file_times(tmp_path) == written
+
+
 def test_command_line_passes_typed_options(spark, tiny_dir, tmp_path, capsys):
     cli.main(["top_risk_countries", tiny_dir, "--limit", "3", "--result", f"{tmp_path}/top"], spark)
     assert spark.read.parquet(f"{tmp_path}/top").count() == 3

@@ -7,6 +7,8 @@ import pytest
 from regimewatch.plans import (
     contagion,
     contagion_sql,
+    crises,
+    crises_sql,
     dashboard,
     dashboard_sql,
     forecasting,
@@ -39,6 +41,7 @@ SQL_BY_JOB = {
     ingest.quarantine_sheet_values: ingest_sql.REJECTED_SHEET_VALUES,
     ingest.detect_indicator_columns: ingest_sql.INDICATOR_COLUMNS,
     ingest.load_panel_files: ingest_sql.CSV_PANEL,
+    ingest.infer_panel_dates: ingest_sql.INFERRED_CSV_DATES,
     panel.repair_panel: panel_sql.REPAIRED_PANEL,
     panel.fill_country_median: panel_sql.PANEL_FILLED_BY_MEDIAN,
     panel.interpolate_by_date: panel_sql.PANEL_FILLED_BY_DATE,
@@ -50,6 +53,7 @@ SQL_BY_JOB = {
     quality.describe_indicators: quality_sql.INDICATOR_STATISTICS,
     quality.audit_panel_calendar: quality_sql.CALENDAR_AUDIT,
     quality.country_attrition: quality_sql.ATTRITION,
+    quality.feed_revision_profile: quality_sql.REVISION_PROFILE,
     scoring.shock_scores: scoring_sql.SHOCK_SCORES,
     scoring.score_with_saved_model: scoring_sql.PANEL_ALERTS,
     scoring.top_risk_countries: scoring_sql.TOP_RISKS,
@@ -61,6 +65,8 @@ SQL_BY_JOB = {
     forecasting.expanding_folds: forecasting_sql.EXPANDING_FOLDS,
     forecasting.baseline_forecast_metrics: forecasting_sql.NO_CHANGE_METRICS,
     forecasting.alert_threshold_sweep: forecasting_sql.THRESHOLD_SWEEP,
+    crises.judge_models_on_crises: crises_sql.MODEL_WARNING_RECORDS,
+    crises.probability_calibration: crises_sql.PROBABILITY_CALIBRATION,
     history.yearly_crisis_trend: history_sql.YEARLY_TREND,
     history.country_year_matrix: history_sql.COUNTRY_YEAR_MATRIX,
     history.worst_risk_by_year: history_sql.WORST_RISK_GRID,
@@ -85,6 +91,7 @@ SQL_BY_JOB = {
     dashboard.latest_country_risk: dashboard_sql.LATEST_RISKS,
     dashboard.probability_trend: dashboard_sql.SMOOTHED_TREND,
     dashboard.export_filtered_alerts: dashboard_sql.WATCHLIST_EXPORT,
+    dashboard.export_dashboard_dataset: dashboard_sql.FULL_WATCHLIST_EXPORT,
     dashboard.watchlist_preview: dashboard_sql.WATCHLIST_PREVIEWS,
     dashboard.watchlist_trends: dashboard_sql.WATCHLIST_TRENDS,
     updates.panel_as_of: updates_sql.PANEL_AS_OF,
