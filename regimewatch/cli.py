@@ -40,9 +40,11 @@ def table_jobs() -> dict[str, Job]:
     return jobs
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one job, then show the first rows of its result or store all of it."""
-    arguments = vars(_build_parser().parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: dict[str, Job] | None = None
+) -> None:
+    """Run one of the jobs, by default of the early-warning ones, then show the start of its result or store it all."""
+    arguments = vars(_build_parser(jobs or FOLDER_COMMANDS | table_jobs()).parse_args(argv))
     job, result_path = arguments.pop("job"), arguments.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("regimewatch").setLevel(logging.INFO)
@@ -68,11 +70,11 @@ def _is_table_job(function: Callable) -> bool:
     return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
-def _build_parser() -> argparse.ArgumentParser:
+def _build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job, whose arguments are the job's parameters."""
     parser = argparse.ArgumentParser(prog="regimewatch", description="Regime detection and early warning on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in (FOLDER_COMMANDS | table_jobs()).items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
