@@ -124,7 +124,8 @@ class Page(HTMLParser):
             if name == "hidden":
                 return -1
             if value and name in ("class", "id", "role"):
-                words.update(word.lower() for word in _NAME_WORD.findall(value))
+                # A class such as "has-comments" describes an article and does not make it side matter.
+                words.update(map(str.lower, value.split() if tag in _MAIN_TAGS else _NAME_WORD.findall(value)))
         # Inside an article, a header holds the article's own title.
         if not _SIDE_WORDS.isdisjoint(words) or ("header" in words and not self._n_open["article"]):
             return -1

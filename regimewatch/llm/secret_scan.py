@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from regimewatch.functions.columns import named, with_sql
 from regimewatch.llm.rows import column, packed, text_of, unpacked
 from regimewatch.operators.skew import lookup_join
-from regimewatch.sources.literals import small_table
 from regimewatch.sources.storage import is_complete, list_names, materialize, write_parquet
 
 
@@ -76,7 +75,7 @@ class BlobLedger:
         scans = [f"{self.folder}/{name}" for name in list_names(self.spark, self.folder) if name.startswith("scan-")]
         complete = [scan for scan in scans if is_complete(self.spark, scan)]
         if not complete:
-            return small_table(self.spark, [], self.SCHEMA)
+            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self.SCHEMA}>>))")
         return self.spark.read.schema(self.SCHEMA).parquet(*complete)
 
     def append(self, entries: DataFrame) -> None:

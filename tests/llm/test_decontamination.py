@@ -2,7 +2,9 @@ import pytest
 
 from regimewatch.llm import decontamination, jobs
 from regimewatch.llm.decontamination import OverlapRule, benchmark_overlap, drop_contaminated
+from regimewatch.llm.jobs_sql import BENCHMARK_CONTAMINATION
 from regimewatch.sources.literals import small_table
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm import plain
 from tests.llm.corpora import documents, in_any_order, prose, stored, with_clashing_columns, with_odd_rows
 
@@ -92,4 +94,6 @@ def test_job_on_the_stored_corpus(spark, data_dir):
         for doc_id, n_words, n_hit, items, verdict in overlap
     ]
     assert any(row[-1] for row in expected)
-    assert in_any_order(jobs.benchmark_contamination(spark, data_dir)) == in_any_order(expected)
+    found = jobs.benchmark_contamination(spark, data_dir)
+    assert in_any_order(found) == in_any_order(expected)
+    assert_same_rows(found, run_sql(BENCHMARK_CONTAMINATION, data_dir))
