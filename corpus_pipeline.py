@@ -7,10 +7,13 @@ carried along, except that the last stage's results replace columns of the same
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regimewatch.cli import main
+from regimewatch.functions.columns import named
 from regimewatch.llm.decontamination import drop_contaminated
 from regimewatch.llm.jobs import read_corpus_table, sharded_documents
 from regimewatch.llm.mixing import resample_sources
 from regimewatch.llm.quality import calibrate_cutoffs, drop_low_quality
+from regimewatch.llm.sharding import write_shards
 from regimewatch.llm.simhash import SimHashSettings, drop_near_duplicates
 from regimewatch.sources.storage import materialize
 
@@ -55,3 +58,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Run all stages, write a Parquet folder per shard to ``shards`` in ``out_dir``, and give each shard's size."""
+    sharded = run(spark, data_dir)
+    write_shards(sharded, f"{out_dir}/shards")
+    return sharded.groupBy("shard").agg(*named(n_documents="count(*)", n_bytes="sum(size)")).orderBy("shard")
+
+
+if __name__ == "__main__":
+    main(jobs={"build": build})
