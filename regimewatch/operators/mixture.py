@@ -8,7 +8,7 @@ each iteration here is one ``moments`` pass over the cached points (Dempster, La
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 from itertools import batched
 
@@ -24,6 +24,8 @@ _LEAST_MASS = 1e-14
 # Starting centres are drawn from the means of this many cells, into which all rows are sorted.
 _SEED_CELLS = 64
 _KMEANS_ITERATIONS = 10
+# To save passes, starts take steps this much longer. Below 2 they converge (Peters and Walker, 1978).
+_START_STRIDE = 1.8
 
 
 @dataclass(frozen=True)
@@ -118,26 +120,37 @@ def _require_rows(n_rows: int) -> None:
         raise ValueError("There is no usable row to fit on.")
 
 
-def _converge(points: Points, starts: Sequence[Mixture], settings: FitSettings) -> list[MixtureFit]:
+def _converge(
+    points: Points, starts: Sequence[Mixture], settings: FitSettings, stride: float = 1.0
+) -> list[MixtureFit]:
     """Iterate every start until its likelihood settles; those still moving share each pass."""
     fits = [MixtureFit(start, start, -np.inf, 0, 0) for start in starts]
     moving = list(range(len(fits)))
     for iteration in range(1, settings.max_iterations + 1):
-        results = points.total([fits[index].updated.posterior_summary() for index in moving])
-        for index, result in zip(moving.copy(), results):
-            previous, mixture = fits[index], fits[index].updated
+        mixtures = [_next_parameters(fits[index], stride, settings.regularisation) for index in moving]
+        results = points.total([mixture.posterior_summary() for mixture in mixtures])
+        for index, mixture, result in zip(moving.copy(), mixtures, results):
+            previous = fits[index]
             sums = result[1:].reshape(len(mixture.weights), -1)
             n_rows = int(np.rint(sums[:, 0].sum()))
             _require_rows(n_rows)
             updated = Mixture.from_moments(sums, mixture.means, settings.regularisation)
             fits[index] = MixtureFit(mixture, updated, float(result[0] / n_rows), n_rows, iteration)
-            if abs(fits[index].mean_log_likelihood - previous.mean_log_likelihood) < settings.tolerance:
+            if abs(fits[index].mean_log_likelihood - previous.mean_log_likelihood) < settings.tolerance * stride:
                 moving.remove(index)
         if not moving:
             break
     return fits
 
 
+def _next_parameters(fit: MixtureFit, stride: float, regularisation: float) -> Mixture:
+    """The end of the last step, lengthened by ``stride`` unless that leaves no valid mixture."""
+    steps = zip(astuple(fit.mixture), astuple(fit.updated))
+    further = Mixture(*(end + (stride - 1) * (end - start) for start, end in steps))
+    is_valid = further.weights.min() > 0 and np.linalg.eigvalsh(further.covariances).min() >= regularisation
+    return further if is_valid else fit.updated
+
+
 def _lloyd(
     points: Points, starts: Sequence[np.ndarray], max_iterations: int
 ) -> tuple[Sequence[np.ndarray], Sequence[np.ndarray]]:
@@ -168,7 +181,7 @@ def _choose_starts(points: Points, sizes: Sequence[int], settings: FitSettings)
         Mixture.from_moments(sums, np.zeros_like(centres), settings.regularisation) for centres, sums in clusterings
     ]
     # The likelihood has plateaus, and a start that is compared while it rests on one may hide the best optimum.
-    fits = _converge(points, starts, replace(settings, tolerance=settings.tolerance / 10))
+    fits = _converge(points, starts, replace(settings, tolerance=settings.tolerance / 10), _START_STRIDE)
     return [max(rivals, key=lambda fit: fit.mean_log_likelihood).updated for rivals in batched(fits, settings.n_starts)]
 
 
