@@ -18,8 +18,9 @@ class Role(IntEnum):
     HEADING = 2
     LIST = 3
     ITEM = 4
-    MAIN = 5
-    SIDE = 6
+    PAGE = 5
+    MAIN = 6
+    SIDE = 7
 
 
 # The HTML elements that start a new block of text.
@@ -37,6 +38,8 @@ _ROLES = {
 }
 # Elements whose content is code, metadata or a control, and never running text.
 _UNREAD = frozenset("script style title noscript template svg iframe object select textarea button".split())
+# Inline elements that become blocks of their own where they are marked as side matter.
+_INSERTS = frozenset({"span", "ins"})
 # The open elements that a start tag ends although their end tags are missing, innermost first. Any block ends a "p".
 _IMPLIED_ENDS = {
     "li": ("p", "li"),
@@ -66,7 +69,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: bytes):
         super().__init__()
-        self.parents, self.depths, self.roles, self.claims = [-1], [0], [Role.DIVISION], [0]
+        self.parents, self.depths, self.roles, self.claims = [-1], [0], [Role.PAGE], [0]
         self.blocks: list[tuple[int, str, int]] = []
         self._open, self._n_open = [("", 0)], Counter()
         self._parts, self._link_chars, self._in_link, self._unread = [], 0, False, None
@@ -82,7 +85,10 @@ class Page(HTMLParser):
             for ended in _IMPLIED_ENDS.get(tag, ("p",)):
                 if self._open[-1][0] == ended:
                     self._pop()
-            self._push(tag, attrs)
+            self._push(tag, _ROLES[tag], self._claim(tag, attrs))
+        elif tag in _INSERTS and not self._n_open["pre"] and (self._n_open[tag] or self._claim(tag, attrs) < 0):
+            self._end_block()
+            self._push(tag, Role.DIVISION, -1)
         elif tag in _UNREAD:
             self._unread = tag
         elif tag == "a":
@@ -95,7 +101,7 @@ class Page(HTMLParser):
             self._unread = None if tag == self._unread else self._unread
         elif tag == "a":
             self._in_link = False
-        elif tag in _ROLES:
+        elif tag in _ROLES or self._n_open[tag]:
             self._end_block()
             while self._n_open[tag] and self._pop() != tag:
                 pass
@@ -105,11 +111,11 @@ class Page(HTMLParser):
             self._parts.append(data)
             self._link_chars += len(data) if self._in_link else 0
 
-    def _push(self, tag: str, attrs: list) -> None:
+    def _push(self, tag: str, role: Role, claim: int) -> None:
         self.parents.append(self._open[-1][1])
         self.depths.append(len(self._open))
-        self.roles.append(_ROLES[tag])
-        self.claims.append(self._claim(tag, attrs))
+        self.roles.append(role)
+        self.claims.append(claim)
         self._open.append((tag, len(self.parents) - 1))
         self._n_open[tag] += 1
 
@@ -129,12 +135,20 @@ class Page(HTMLParser):
         # Inside an article, a header holds the article's own title.
         if not _SIDE_WORDS.isdisjoint(words) or ("header" in words and not self._n_open["article"]):
             return -1
-        if _ROLES[tag] != Role.DIVISION:
+        if _ROLES.get(tag) != Role.DIVISION:
             return 0
         return _MAIN_TAGS.get(tag) or max(_MAIN_WORDS.get(word, 0) for word in words)
 
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append((self._open[-1][1], text, min(self._link_chars, len(text))))
+                self.blocks.append((self._owner(), text, min(self._link_chars, len(text))))
             self._parts, self._link_chars = [], 0
+
+    def _owner(self) -> int:
+        """The node of the present block. Text outside all elements is given a paragraph of its own."""
+        if len(self._open) > 1:
+            return self._open[-1][1]
+        self._push("p", Role.PARAGRAPH, 0)
+        self._pop()
+        return len(self.parents) - 1

@@ -32,6 +32,8 @@ MAX_TRAINING_PAGES = 4_000
 _SHARE_EDGES = (0.01, 0.1, 0.3, 0.5, 0.7, 0.9, 0.999)
 _LENGTH_EDGES = (15, 30, 60, 120, 250, 500, 1500)
 _N_FEATURES = 5
+# An element only wraps a child of its own role that has this share of its text.
+_WRAPPED_SHARE = 0.95
 # Counts go by: whether the page shows a main landmark, role, feature, its bin, the parent's state, the child's state.
 _COUNTS_SHAPE = (2, len(Role), _N_FEATURES, len(_SHARE_EDGES) + 1, len(STATES), len(STATES))
 # The prior count of a pair of states that contradicts the markup, and the weight of a feature's overall distribution.
@@ -40,7 +42,7 @@ _SURPRISE, _BACKOFF = 1e-6, 0.05
 
 @dataclass(frozen=True)
 class ContentModel:
-    """How often each kind of element was seen in each pair of states. Its size is fixed, at about 5,000 numbers."""
+    """How often each kind of element was seen in each pair of states. Its size is fixed, at about 6,000 numbers."""
 
     counts: np.ndarray
 
@@ -125,7 +127,6 @@ def _prior_transitions() -> np.ndarray:
     prior = np.full((2, len(Role), len(STATES), len(STATES)), _SURPRISE)
     prior[:, :, BOILERPLATE, BOILERPLATE] = prior[:, Role.SIDE, :, BOILERPLATE] = 1
     prior[:, : Role.SIDE, CONTENT, CONTENT] = prior[:, Role.MAIN, FRAME, CONTENT] = 1
-    prior[:, Role.MAIN, BOILERPLATE, BOILERPLATE] = _SURPRISE
     prior[0, : Role.MAIN, FRAME, CONTENT] = prior[1, : Role.MAIN, FRAME, FRAME] = 1
     return prior
 
@@ -169,11 +170,9 @@ class _Pages:
         """Each page's text and confidence."""
         marked, roles = self._view(self.is_main, self.is_side)
         looks = sum(evidence[marked, roles, feature, bins] for feature, bins in enumerate(self.bins))
-        # Siblings of one role resemble each other, so together they give the evidence of one.
-        family = self.trees.parents * len(Role) + roles
-        siblings = np.maximum(np.bincount(family, self.chars > 0)[family], 1)
-        potentials = transitions[marked, roles] + looks / siblings[:, None, None]
+        potentials = transitions[marked, roles] + looks * self._evidence_weights(roles)[:, None, None]
         potentials[self.chars == 0] = 0
+        # Boilerplate passes down to every descendant, so the main landmark has to speak against it.
         potentials[self.is_main, BOILERPLATE] += np.log(_SURPRISE)
         chances = np.split(self.trees.marginals(potentials)[self.owners, CONTENT], self._page_ends)
         return [
@@ -202,6 +201,14 @@ class _Pages:
             for feature, bins in enumerate(self.bins):
                 np.add.at(counts, (*self._view(*landmarks), feature, bins, above, states), counted)
 
+    def _evidence_weights(self, roles: np.ndarray) -> np.ndarray:
+        """Keep lookalikes from being counted many times: siblings of one role share one say, and wrappers have none."""
+        parents = self.trees.parents
+        family = parents * len(Role) + roles
+        siblings = np.maximum(np.bincount(family, self.chars > 0)[family], 1)
+        fills_parent = (roles == roles[parents]) & (self.chars > _WRAPPED_SHARE * self.chars[parents])
+        return (self.trees.child_sums(fills_parent) == 0) / siblings
+
     def _states(self, is_content: np.ndarray) -> np.ndarray:
         """From labelled blocks to labelled nodes. Content begins at the main landmark or where its blocks branch."""
         owns = self._per_node(is_content) > 0

@@ -184,12 +184,12 @@ def _mask(bits) -> str:
 def _contracted(links: DataFrame, links_per_task: int) -> DataFrame:
     """Replace each bounded share of the links by stars that connect the same nodes. Dense groups shrink the most."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for share in by_bytes(batches, links_per_task * _LINK_BYTES, lambda batch: len(batch) * _LINK_BYTES):
             table = pa.Table.from_batches(share)
             yield pa.record_batch(_stars(table["low"].to_numpy(), table["high"].to_numpy()), ["low", "high"])
 
-    return links.coalesce(links.count() // links_per_task + 1).mapInArrow(contract, "low bigint, high bigint")
+    return links.coalesce(links.count() // links_per_task + 1).mapInArrow(to_stars, "low bigint, high bigint")
 
 
 def _stars(low: np.ndarray, high: np.ndarray) -> list[np.ndarray]:
