@@ -1,8 +1,8 @@
 """From raw documents to balanced training shards: filter, deduplicate, decontaminate, mix and shard.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder. A null or empty text
-fails the first stage, of repeated rows one survives the second, and no documents give no shards. Extra columns are
-carried along, except that the last stage's results replace columns of the same name.
+Each stage takes the session, the documents that the stage before it kept, and the data folder. It reads texts of any
+length whole, and gives no rows for no rows. Extra columns are carried along, except that the last stage's results
+replace columns of the same name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +19,42 @@ from regimewatch.sources.storage import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base checks or the cutoffs certified by the labels."""
+    """Drop the documents that fail the base checks or the cutoffs certified by the labels.
+
+    Null and empty texts fail. Repeated rows are judged alike, and a null language is a stratum of its own.
+    """
     return drop_low_quality(docs, calibrate_cutoffs(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null and empty texts are in one group. A null id comes last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, SimHashSettings(shingle_words=3, max_distance=2))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay. Each row is judged by its own text, whatever its id.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document appears once for each epoch that reads it."""
+    """Bring the sources to their target weights. A document appears once for each epoch that reads it.
+
+    A null source is a source of its own. Null and empty texts cost no tokens, and repeated rows are drawn together.
+    """
     return resample_sources(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its shard and slot."""
+    """Give every document its shard and slot.
+
+    Null and empty texts are one group of 16 bytes a row. Rows with null or repeated ids each get a slot.
+    """
     return sharded_documents(docs)
 
 
