@@ -172,23 +172,19 @@ def _labelled_levels(
 
 def _with_signals(rows: DataFrame) -> DataFrame:
     """Measure each ``text`` within its row. Repeats are found by sorting, so long texts cost n log n."""
+    given = rows.columns
     rows = computed_once(
         rows,
-        words=r"regexp_extract_all(text, r'[^\x20\x09-\x0D]+', 0)",
-        lines=r"filter(split(text, '\n'), line -> line RLIKE r'[^\x20\x09-\x0D]')",
+        words=r"regexp_extract_all(text, r'\S+', 0)",
+        lines=r"filter(split(text, '\n'), line -> line RLIKE r'\S')",
     )
-    rows = computed_once(
-        rows,
-        windows="""sort_array(transform(
-            slice(sequence(0, size(words)), 1, greatest(size(words) - 2, 0)),
-            at -> struct(xxhash64(words[at], words[at + 1], words[at + 2]) AS hash, at AS at)))""",
-    )
-    equals_neighbour = " OR ".join(
-        f"own.hash <=> get(windows, {other}).hash"
-        f" AND slice(words, own.at + 1, 3) = slice(words, get(windows, {other}).at + 1, 3)"
-        for other in ("i - 1", "i + 1")
-    )
-    rows = computed_once(rows, repeats=f"sort_array(filter(windows, (own, i) -> {equals_neighbour}).at)")
+    rows = computed_once(rows, starts="slice(sequence(0, size(words)), 1, greatest(size(words) - 2, 0))")
+    rows = computed_once(rows, hashes="transform(starts, at -> xxhash64(words[at], words[at + 1], words[at + 2]))")
+    rows = computed_once(rows, windows="sort_array(arrays_zip(hashes, starts))")
+    rows = computed_once(rows, sorted_hashes="windows.hashes", places="windows.starts")
+    twins = """filter(starts, i -> sorted_hashes[i] <=> get(sorted_hashes, i + 1)
+        AND slice(words, places[i] + 1, 3) = slice(words, places[i + 1] + 1, 3))"""
+    rows = computed_once(rows, repeats=f"sort_array(flatten(transform({twins}, i -> array(places[i], places[i + 1]))))")
     rows = computed_once(
         rows,
         n_words="bigint(size(words))",
@@ -200,7 +196,7 @@ def _with_signals(rows: DataFrame) -> DataFrame:
         n_lines="bigint(size(lines))",
         n_capitals=r"bigint(regexp_count(text, r'\p{Lu}'))",
         n_digits="bigint(regexp_count(text, '[0-9]'))",
-    ).drop("words", "lines", "windows", "repeats")
+    ).select(*given, *SIGNALS)
     return with_sql(
         rows, {"base_failed": f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"}
     )
