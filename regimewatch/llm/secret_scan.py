@@ -9,6 +9,7 @@ import hashlib
 import uuid
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,11 +105,10 @@ def scan_secrets(
     blob_id = F.sha2(text_of(text_col), 256)
     place = F.struct(*map(column, path_cols))
     paths = materialize(packed(versions, path_cols, blob_id=blob_id))
-    unseen = materialize(_unseen(paths, ledger.read(), rules))
-    if not unseen.isEmpty():
+    blobs = materialize(_blobs(paths, ledger.read(), rules))
+    if not blobs.where("is_due").isEmpty():
         texts = versions.select(blob_id.alias("blob_id"), text_of(text_col).alias("text"), place.alias("place"))
-        due = lookup_join(texts, unseen, ["blob_id"], salt_by=["place"], counted_in=paths)
-        ledger.append(_scan(due.drop("place").dropDuplicates(["blob_id"]), rules))
+        ledger.append(_scan(_due_texts(texts, paths, blobs), rules))
     found = lookup_join(paths, materialize(_findings(ledger.read(), rules)), ["blob_id"], "left")
     return unpacked(with_sql(found, {"secrets": "coalesce(secrets, array())"}), "blob_id", "secrets")
 
@@ -117,12 +117,30 @@ def _versions(rules: Sequence[SecretRule]) -> Column:
     return F.lit([rule.version for rule in rules])
 
 
-def _unseen(paths: DataFrame, entries: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-    """The blobs that some rule has yet to scan, with the versions that have ``seen`` them."""
+def _blobs(paths: DataFrame, entries: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    """Each blob with the versions that have ``seen`` it, and whether any other rule ``is_due``.
+
+    It ``is_fresh`` if the ledger does not know it and it has a single path.
+    """
     seen = entries.groupBy("blob_id").agg(*named(seen="flatten(collect_list(rule_versions))"))
-    blobs = paths.select("blob_id").distinct().join(seen, "blob_id", "left")
-    blobs = with_sql(blobs, {"seen": "coalesce(seen, array())"})
-    return blobs.where(F.size(F.array_except(_versions(rules), "seen")) > 0)
+    blobs = paths.groupBy("blob_id").count().join(seen, "blob_id", "left")
+    blobs = blobs.selectExpr("blob_id", "seen IS NULL AND count = 1 AS is_fresh", "coalesce(seen, array()) AS seen")
+    return blobs.withColumn("is_due", F.size(F.array_except(_versions(rules), "seen")) > 0)
+
+
+def _due_texts(texts: DataFrame, paths: DataFrame, blobs: DataFrame) -> DataFrame:
+    """One text for each blob that is due.
+
+    Fresh blobs have no copies to remove, so they need no shuffle for that. They are picked out by the shorter list:
+    on a first scan that of the other blobs, and on later ones their own.
+    """
+    join = partial(lookup_join, texts, keys=["blob_id"], salt_by=["place"], counted_in=paths)
+    if blobs.selectExpr("2 * count_if(is_fresh) > count(*)").first()[0]:
+        fresh = join(blobs.where("NOT is_fresh").select("blob_id"), how="left_anti")
+    else:
+        fresh = join(blobs.where("is_fresh").select("blob_id"), how="left_semi")
+    others = join(blobs.where("is_due AND NOT is_fresh").select("blob_id", "seen")).dropDuplicates(["blob_id"])
+    return fresh.withColumn("seen", F.array()).unionByName(others).drop("place")
 
 
 def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
