@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimewatch.llm import decontamination, extraction, licenses, mixing, pii, quality, secret_scan, sharding, simhash
+from regimewatch.llm.license_notices import NOTICES
 from regimewatch.llm.rows import column, text_of
 from regimewatch.llm.tokens import tokenizer_file, with_token_counts
 from regimewatch.sources.storage import scratch_folder
@@ -71,9 +72,13 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
     return found.select("doc_id", *_span_summary("secrets", [rule.kind for rule in secret_scan.BASE_RULES]))
 
 
-def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the licences that each document declares, and where."""
-    return licenses.with_licenses(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+def license_findings(spark: SparkSession, data_dir: str, templates_path: str | None = None) -> DataFrame:
+    """Name the licences that each document declares, and where.
+
+    ``templates_path`` is a Parquet table of ``license`` and ``wording`` to seek beside the standard notices.
+    """
+    own = licenses.templates_from(spark.read.parquet(templates_path)) if templates_path else []
+    return licenses.with_licenses(read_corpus_table(spark, data_dir, "documents"), [*NOTICES, *own]).selectExpr(
         "doc_id",
         "bigint(size(licenses)) AS n_notices",
         "array_join(sort_array(array_distinct(licenses.license)), ',') AS licenses",

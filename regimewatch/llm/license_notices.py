@@ -66,5 +66,6 @@ _HEADERS = [
 
 NOTICES = (
     *((licence, f"{verb} under {name}") for licence, name in _NAMES for verb in _VERBS),
+    *((licence, f"SPDX-License-Identifier: {licence}") for licence in [*dict(_NAMES), "CC0-1.0", "Unlicense"]),
     *_HEADERS,
 )

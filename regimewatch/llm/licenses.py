@@ -66,8 +66,7 @@ def with_licenses(
     Null and empty texts have no matches, and texts of any length are searched whole. Templates without words are
     ignored. Each row is searched by itself whatever its other columns hold, and no rows give no rows.
     """
-    if sum(len(wording.encode()) for _, wording in templates) > MAX_TEMPLATE_BYTES:
-        raise ValueError(f"The templates must not exceed {MAX_TEMPLATE_BYTES} bytes; scan for them in several parts.")
+    _check_size(sum(len(wording.encode()) for _, wording in templates))
     indexes = _band_indexes(templates, settings)
 
     def make_scanner():
@@ -76,6 +75,21 @@ def with_licenses(
     return docs.withColumn("licenses", map_texts(text_of(text_col), make_scanner, MATCHES_TYPE))
 
 
+def templates_from(table: DataFrame) -> list[tuple[str, str]]:
+    """The templates in a table of ``license`` and ``wording``, whose size is checked before it is collected.
+
+    Rows with a null are ignored, and repeated rows count once.
+    """
+    distinct = table.select("license", "wording").dropna().distinct()
+    _check_size(distinct.selectExpr("coalesce(sum(octet_length(license || wording)), 0)").first()[0])
+    return sorted(map(tuple, distinct.collect()))
+
+
+def _check_size(n_bytes: int) -> None:
+    if n_bytes > MAX_TEMPLATE_BYTES:
+        raise ValueError(f"The templates must not exceed {MAX_TEMPLATE_BYTES} bytes; scan for them in several parts.")
+
+
 class _Template(NamedTuple):
     license: str
     width: int

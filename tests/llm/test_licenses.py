@@ -5,6 +5,7 @@ import pytest
 from regimewatch.llm import jobs
 from regimewatch.llm.license_notices import NOTICES
 from regimewatch.llm.licenses import MatchSettings, with_licenses
+from regimewatch.sources.literals import small_table
 from tests.llm import plain
 from tests.llm.corpora import documents, in_any_order, prose, stored, with_clashing_columns, with_odd_rows
 
@@ -74,3 +75,19 @@ def test_job_on_the_stored_corpus(spark, data_dir):
         for doc_id, words in ((n, spaced(text)) for n, text in stored(data_dir, "documents", "doc_id", "text"))
     ]
     assert in_any_order(jobs.license_findings(spark, data_dir).select("doc_id", "licenses")) == in_any_order(expected)
+
+
+def test_identifier_tags_and_a_table_of_further_templates(spark, tmp_path):
+    house_terms = prose(400, 7)
+    expected = {
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+        "<!-- SPDX-License-Identifier: CC-BY-NC-SA-4.0 -->": "CC-BY-NC-SA-4.0",
+        "SPDX-License-Identifier: CC-BY-NC-SA-3.0": "",
+        f"{prose(50, 8)} {house_terms[200:]}": "House",
+    }
+    documents(spark, list(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    templates = [("House", house_terms), ("House", house_terms), ("Blank", None), (None, "MIT")]
+    small_table(spark, templates, "license string, wording string").write.parquet(f"{tmp_path}/templates")
+    found = jobs.license_findings(spark, str(tmp_path), f"{tmp_path}/templates")
+    assert in_any_order(found.select("doc_id", "licenses")) == list(enumerate(expected.values()))
