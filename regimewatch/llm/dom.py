@@ -11,7 +11,7 @@ ship_with_tasks(__name__)
 
 
 class Role(IntEnum):
-    """What an element is, by its tag. ``MAIN`` and ``SIDE`` are landmarks, by which a page describes itself."""
+    """What an element is, by its tag. From ``MAIN`` on, by the landmarks with which a page describes itself."""
 
     DIVISION = 0
     PARAGRAPH = 1
@@ -21,6 +21,7 @@ class Role(IntEnum):
     PAGE = 5
     MAIN = 6
     SIDE = 7
+    AROUND_MAIN = 8
 
 
 # The HTML elements that start a new block of text.
@@ -111,12 +112,16 @@ class Page(HTMLParser):
             self._parts.append(data)
             self._link_chars += len(data) if self._in_link else 0
 
-    def _push(self, tag: str, role: Role, claim: int) -> None:
-        self.parents.append(self._open[-1][1])
-        self.depths.append(len(self._open))
+    def add_node(self, parent: int, role: Role, claim: int) -> int:
+        """Add an element below ``parent`` and return its number."""
+        self.parents.append(parent)
+        self.depths.append(self.depths[parent] + 1)
         self.roles.append(role)
         self.claims.append(claim)
-        self._open.append((tag, len(self.parents) - 1))
+        return len(self.parents) - 1
+
+    def _push(self, tag: str, role: Role, claim: int) -> None:
+        self._open.append((tag, self.add_node(self._open[-1][1], role, claim)))
         self._n_open[tag] += 1
 
     def _pop(self) -> str:

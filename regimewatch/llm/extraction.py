@@ -1,11 +1,12 @@
 """The main text of web pages, by a tree-structured graphical model over their block elements.
 
-Every element is in one of three states: a frame around the article, content, or boilerplate. The potential between a
-parent and a child says how often an element of that role and look is found in that pair of states. It is learned by
-counting over labelled pages, and sum-product message passing then gives each element's probability of being content.
+Every element is in one of three states: a frame around the article, content, or boilerplate. Exactly one child of a
+frame leads on to the article. The potential between a parent and a child says how often an element of that role and
+look is found in that pair of states. It is learned by counting over labelled pages, and sum-product message passing
+then gives each element's probability of being content.
 
 Pages that mark their article with landmarks can label themselves. Each labelled page is also counted with its
-landmarks hidden, so the model learns to find the article in pages that have none.
+landmarks hidden and its layout varied, so the model learns to find the article in pages that have none.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from regimewatch.functions.columns import named, stable_random
 from regimewatch.llm.batches import BATCH_BYTES, by_bytes, each_text, map_texts
 from regimewatch.llm.dom import Page, Role
+from regimewatch.llm.layouts import varied_page
 from regimewatch.llm.rows import column, packed, text_of, unpacked
 from regimewatch.llm.trees import Trees
 from regimewatch.runtime import ship_with_tasks
@@ -38,11 +40,12 @@ _WRAPPED_SHARE = 0.95
 _COUNTS_SHAPE = (2, len(Role), _N_FEATURES, len(_SHARE_EDGES) + 1, len(STATES), len(STATES))
 # The prior count of a pair of states that contradicts the markup, and the weight of a feature's overall distribution.
 _SURPRISE, _BACKOFF = 1e-6, 0.05
+_NEIGHBOUR_SHARE = 0.05
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """How often each kind of element was seen in each pair of states. Its size is fixed, at about 6,000 numbers."""
+    """How often each kind of element was seen in each pair of states. Its size is fixed, at about 6,500 numbers."""
 
     counts: np.ndarray
 
@@ -61,12 +64,21 @@ class ContentModel:
 
     def log_tables(self) -> tuple[np.ndarray, np.ndarray]:
         """The log probability of each child state given the parent's, and each feature bin's log evidence for it."""
-        per_pair = self.counts.sum(axis=3, keepdims=True)
-        transitions = per_pair[:, :, 0, 0] + _prior_transitions()
-        overall = self.counts.sum(axis=(4, 5), keepdims=True) / np.maximum(per_pair.sum(axis=(4, 5), keepdims=True), 1)
-        ratio = np.divide(self.counts, per_pair * overall, out=np.ones(_COUNTS_SHAPE), where=per_pair * overall > 0)
+        transitions = self.counts[:, :, 0].sum(axis=2) + _prior_transitions()
+        counts = _blurred(self._with_borrowed_looks())
+        per_pair = counts.sum(axis=3, keepdims=True)
+        overall = counts.sum(axis=(4, 5), keepdims=True) / np.maximum(per_pair.sum(axis=(4, 5), keepdims=True), 1)
+        ratio = np.divide(counts, per_pair * overall, out=np.ones(_COUNTS_SHAPE), where=per_pair * overall > 0)
         return np.log(transitions / transitions.sum(axis=-1, keepdims=True)), np.log(_BACKOFF + (1 - _BACKOFF) * ratio)
 
+    def _with_borrowed_looks(self) -> np.ndarray:
+        """Where a tag was never seen in a pair of states, imagine one case that looks as other tags do there."""
+        counts = self.counts.astype(float)
+        unmarked = counts[0, : Role.PAGE]
+        pooled = unmarked.sum(axis=0)
+        unmarked += (unmarked.sum(axis=2, keepdims=True) == 0) * pooled / np.maximum(pooled.sum(1, keepdims=True), 1)
+        return counts
+
 
 def label_by_landmarks(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Append each page's ``blocks`` of text and, as a start for annotators, ``is_content`` for each of them.
@@ -123,29 +135,39 @@ def with_main_text(pages: DataFrame, model: ContentModel, html_col: str = "html"
 
 
 def _prior_transitions() -> np.ndarray:
-    """One imagined case per parent state: a landmark means what it says, and anything else follows its parent."""
+    """One imagined case per parent state: a landmark means what it says, and without a main one all else is text."""
     prior = np.full((2, len(Role), len(STATES), len(STATES)), _SURPRISE)
     prior[:, :, BOILERPLATE, BOILERPLATE] = prior[:, Role.SIDE, :, BOILERPLATE] = 1
     prior[:, : Role.SIDE, CONTENT, CONTENT] = prior[:, Role.MAIN, FRAME, CONTENT] = 1
-    prior[0, : Role.MAIN, FRAME, CONTENT] = prior[1, : Role.MAIN, FRAME, FRAME] = 1
+    prior[0, : Role.MAIN, FRAME, CONTENT] = prior[1, : Role.MAIN, FRAME, BOILERPLATE] = 1
+    prior[:, Role.AROUND_MAIN, FRAME, FRAME] = prior[:, Role.AROUND_MAIN, CONTENT, CONTENT] = 1
     return prior
 
 
+def _blurred(counts: np.ndarray) -> np.ndarray:
+    """Pass a little of each bin's counts to its neighbours, so that a few stray cases do not decide a rare bin."""
+    bins = np.arange(counts.shape[3])
+    closeness = _NEIGHBOUR_SHARE ** abs(bins[:, None] - bins)
+    return np.einsum("...bps,bn->...nps", counts, closeness / closeness.sum(axis=1, keepdims=True))
+
+
 def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_COUNTS_SHAPE, np.int64)
     for batch in batches:
         examples = zip(each_text(batch["html"]), batch["is_content"].to_pylist())
         for some in by_bytes(examples, BATCH_BYTES, lambda example: len(example[0])):
             texts, labels = zip(*some)
-            _Pages(texts).count_into(counts, labels)
+            for is_varied in False, True:
+                _Pages(texts, is_varied).count_into(counts, labels)
     yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
 class _Pages:
     """A batch of pages as one set of trees, with the features of every node."""
 
-    def __init__(self, texts: list[bytes]):
-        pages = [Page(text) for text in texts]
+    def __init__(self, texts: list[bytes], is_varied: bool = False):
+        pages = list(map(varied_page if is_varied else Page, texts))
+        self._is_varied = is_varied
         sizes = [len(page.parents) for page in pages]
         firsts = np.cumsum([0, *sizes[:-1]])
         self.root = np.repeat(firsts, sizes)
@@ -171,10 +193,11 @@ class _Pages:
         marked, roles = self._view(self.is_main, self.is_side)
         looks = sum(evidence[marked, roles, feature, bins] for feature, bins in enumerate(self.bins))
         potentials = transitions[marked, roles] + looks * self._evidence_weights(roles)[:, None, None]
-        potentials[self.chars == 0] = 0
+        potentials[self.chars == 0] = [-np.inf, -np.inf, 0]
         # Boilerplate passes down to every descendant, so the main landmark has to speak against it.
         potentials[self.is_main, BOILERPLATE] += np.log(_SURPRISE)
-        chances = np.split(self.trees.marginals(potentials)[self.owners, CONTENT], self._page_ends)
+        beliefs = self.trees.marginals(potentials).sum(axis=1)
+        chances = np.split(beliefs[self.owners, CONTENT], self._page_ends)
         return [
             (
                 " ".join(text for text, is_content in zip(texts, chance > 0.5) if is_content),
@@ -189,7 +212,7 @@ class _Pages:
         return [flags.tolist() if flags.any() else None for flags in np.split(inside[self.owners], self._page_ends)]
 
     def count_into(self, counts: np.ndarray, labels: list[list[bool] | None]) -> None:
-        """Count the nodes of the labelled pages: as they are, without main landmark, and without any landmark."""
+        """Count the nodes of the labelled pages without main landmark, without any, and unless varied as they are."""
         usable = [flags is not None and len(flags) == len(texts) for flags, texts in zip(labels, self.texts)]
         flags = [ok and bool(own[i]) for ok, own, texts in zip(usable, labels, self.texts) for i in range(len(texts))]
         states = self._states(np.array(flags, bool))
@@ -197,7 +220,8 @@ class _Pages:
         above[self.trees.roots] = FRAME
         counted = np.isin(self.root, self.trees.roots[usable]) & (self.chars > 0)
         hidden = np.zeros_like(self.is_main)
-        for landmarks in (self.is_main, self.is_side), (hidden, self.is_side), (hidden, hidden):
+        as_marked = [] if self._is_varied else [(self.is_main, self.is_side)]
+        for landmarks in *as_marked, (hidden, self.is_side), (hidden, hidden):
             for feature, bins in enumerate(self.bins):
                 np.add.at(counts, (*self._view(*landmarks), feature, bins, above, states), counted)
 
@@ -219,7 +243,8 @@ class _Pages:
     def _view(self, is_main: np.ndarray, is_side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per node, whether its page shows a main landmark, and its role with these landmarks shown."""
         marked = np.isin(self.root, self.root[is_main]).astype(int)
-        return marked, np.select([is_main, is_side], [Role.MAIN, Role.SIDE], self.roles)
+        holds_main = self.trees.subtree_sums(is_main) > 0
+        return marked, np.select([is_main, holds_main, is_side], [Role.MAIN, Role.AROUND_MAIN, Role.SIDE], self.roles)
 
     def _landmarks(self) -> tuple[np.ndarray, np.ndarray]:
         """At most one main landmark per page, and the side landmarks that do not enclose it."""

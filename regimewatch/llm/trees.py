@@ -34,18 +34,32 @@ class Trees:
         return flags
 
     def marginals(self, log_potentials: np.ndarray) -> np.ndarray:
-        """The exact probability of each state of each node.
+        """For each node, the exact probability of each pair of its parent's state and its own.
 
-        ``log_potentials[node, p, s]`` scores the node in state ``s`` below a parent in state ``p``. A root is scored
-        as if below state 0.
+        ``log_potentials[node, p, s]`` scores the node in state ``s`` below a parent in state ``p``, and a root is
+        scored as if below the first state. The first state marks a path: a node in it has exactly one child that is
+        not in the last state, which must be possible for every node.
         """
-        below = np.zeros(log_potentials.shape[::2])
-        upward = np.zeros_like(below)
+        joint = log_potentials.copy()
+        below, upward = np.zeros((2, *joint.shape[::2]))
+        path_odds = np.full(len(joint), -np.inf)
         for level in reversed(self.levels):
-            upward[level] = np.logaddexp.reduce(log_potentials[level] + below[level, None, :], axis=2)
+            below[level, 0] += path_odds[level]
+            joint[level] += below[level, None, :]
+            upward[level] = np.logaddexp.reduce(joint[level], axis=2)
+            # On the path, every child is first taken to be off it, and the odds of each being the exception are summed.
+            upward[level, 0] = joint[level, 0, -1]
+            odds = np.logaddexp.reduce(joint[level, 0, :-1], axis=1) - upward[level, 0]
+            np.logaddexp.at(path_odds, self.parents[level], odds)
             np.add.at(below, self.parents[level], upward[level])
-        beliefs = below + log_potentials[:, 0]
+        below[self.roots, 0] += path_odds[self.roots]
+        scores = (below + log_potentials[:, 0])[self.roots]
+        pairs = np.zeros_like(joint)
+        pairs[self.roots, 0] = np.exp(scores - np.logaddexp.reduce(scores, axis=1, keepdims=True))
         for level in self.levels:
-            downward = beliefs[self.parents[level]] - upward[level]
-            beliefs[level] = below[level] + np.logaddexp.reduce(log_potentials[level] + downward[:, :, None], axis=1)
-        return np.exp(beliefs - np.logaddexp.reduce(beliefs, axis=1, keepdims=True))
+            given_parent = joint[level] - upward[level, :, None]
+            given_parent[:, 0, :-1] -= np.nan_to_num(path_odds[self.parents[level], None], neginf=0)
+            given_parent = np.exp(given_parent)
+            given_parent[:, 0, -1] = 1 - given_parent[:, 0, :-1].sum(axis=1)
+            pairs[level] = pairs[self.parents[level]].sum(axis=1)[:, :, None] * given_parent
+        return pairs
