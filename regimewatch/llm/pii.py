@@ -32,6 +32,7 @@ class Recognizer:
     From an ``anchor``, given in lower case, the parser steps left over the characters ``leftwards`` and reads
     ``shape`` from there. The span is the group ``value`` if the shape has one, else all of it, and must be ``valid``.
     With ``look_back``, the shape is instead sought within so many characters before the anchor, and must cover it.
+    A shape that ``may_overrun`` into the next words gives them back one by one until what is left is valid.
     """
 
     kind: str
@@ -40,6 +41,7 @@ class Recognizer:
     valid: Callable[[str], bool] = bool
     leftwards: str = ""
     look_back: int = 0
+    may_overrun: bool = False
 
     def parse(self, text: str, anchor: int, floor: int) -> re.Match | None:
         """The stretch around an anchor that has this shape and starts at ``floor`` or later."""
@@ -51,6 +53,13 @@ class Recognizer:
             start -= 1
         return self.shape.match(text, start)
 
+    def valid_span(self, match: re.Match) -> tuple[int, int] | None:
+        """The start and end of the personal data in a parsed stretch, if it holds any."""
+        start, end = match.span(match.lastgroup or 0)
+        while end > start and not self.valid(match.string[start:end]):
+            end = match.string.rfind(" ", start, end) if self.may_overrun else start
+        return (start, end) if end > start else None
+
 
 def _digits(value: str) -> str:
     return re.sub("[^0-9]", "", value)
@@ -79,17 +88,18 @@ def _is_card(value: str) -> bool:
 
 def _is_iban(value: str) -> bool:
     compact = value.replace(" ", "")
-    return int("".join(str(int(sign, 36)) for sign in compact[4:] + compact[:4])) % 97 == 1
+    return len(compact) >= 15 and int("".join(str(int(sign, 36)) for sign in compact[4:] + compact[:4])) % 97 == 1
 
 
-def _after_cue(kind: str, cues: Sequence[str], value: str, valid: Callable[[str], bool] = bool) -> Recognizer:
+def _after_cue(kind: str, cues: Sequence[str], value: str, **options) -> Recognizer:
     """An identifier that counts only where a cue word introduces it."""
     lead = rf"\b(?i:(?:{'|'.join(cues)})(?: (?:number|no\.?|id))?(?: is)?)[ :#=]{{1,4}}"
-    return Recognizer(kind, cues, re.compile(rf"{lead}(?P<value>{value})\b"), valid)
+    return Recognizer(kind, cues, re.compile(rf"{lead}(?P<value>{value})\b"), **options)
 
 
 _STREET_WORDS = ("Street", "Avenue", "Road", "Boulevard", "Lane", "Drive", "Square")
 _SCHEMES = ("http://", "https://", "ftp://", "sftp://", "ssh://")
+_IBAN = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
 
 BASE_RECOGNIZERS = (
     Recognizer(
@@ -125,9 +135,9 @@ CUED_RECOGNIZERS = (
         re.compile(rf"\b[0-9]{{1,5}}[A-Za-z]?(?: [A-Z][\w'.-]{{0,20}}){{1,3}} (?:{'|'.join(_STREET_WORDS)})\b"),
         look_back=72,
     ),
-    _after_cue("iban", ["iban"], r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _is_iban),
+    _after_cue("iban", ["iban", "account"], _IBAN, valid=_is_iban, may_overrun=True),
     _after_cue("national_id", ["ssn", "social security"], r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"),
-    _after_cue("passport", ["passport"], r"[A-Z0-9]{6,9}", lambda value: len(_digits(value)) >= 5),
+    _after_cue("passport", ["passport"], r"[A-Z0-9]{6,9}", valid=lambda value: len(_digits(value)) >= 5),
     _after_cue("account", ["account", "acct"], r"[0-9](?:[ -]?[0-9]){5,19}"),
 )
 RECOGNIZERS = BASE_RECOGNIZERS + CUED_RECOGNIZERS
@@ -182,9 +192,8 @@ def _finder(recognizers: Sequence[Recognizer]) -> Callable[[bytes], list[Span]]:
                 recognizer, anchor = recognizers[rank], last + 1 - length
                 if anchor >= resume_at[rank] and (match := recognizer.parse(text, anchor, resume_at[rank])):
                     resume_at[rank] = match.end()
-                    start, end = match.span(match.lastgroup or 0)
-                    if recognizer.valid(text[start:end]):
-                        spans.append((start, rank, end))
+                    if span := recognizer.valid_span(match):
+                        spans.append((span[0], rank, span[1]))
         return [(recognizers[rank].kind, start, end) for start, rank, end in sorted(spans)]
 
     return find

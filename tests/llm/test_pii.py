@@ -26,6 +26,8 @@ def test_cues_and_schemes_are_expanded_and_validated(spark):
     cases = {
         "IBAN: GB82 WEST 1234 5698 7654 32.": ("iban", "GB82 WEST 1234 5698 7654 32"),
         "IBAN: GB83 WEST 1234 5698 7654 32.": None,
+        "IBAN BE68 5390 0754 7034 BIC MADEUP00": ("iban", "BE68 5390 0754 7034"),
+        "to account BE68539007547034 1500 EUR": ("iban", "BE68539007547034"),
         "my SSN is 123-45-6789": ("national_id", "123-45-6789"),
         "ssn 666-45-6789": None,
         "Passport no. X1234567,": ("passport", "X1234567"),
