@@ -15,7 +15,7 @@ from regimewatch.llm.mixing import resample_sources
 from regimewatch.llm.quality import calibrate_cutoffs, drop_low_quality
 from regimewatch.llm.sharding import write_shards
 from regimewatch.llm.simhash import SimHashSettings, drop_near_duplicates
-from regimewatch.sources.storage import materialize
+from regimewatch.sources.storage import exists, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,8 +77,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def build(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Run all stages, write a Parquet folder per shard to ``shards`` in ``out_dir``, and give each shard's size."""
+    if exists(spark, target := f"{out_dir}/shards"):
+        raise FileExistsError(f"{target} already exists; choose another output folder.")
     sharded = run(spark, data_dir)
-    write_shards(sharded, f"{out_dir}/shards")
+    write_shards(sharded, target)
     return sharded.groupBy("shard").agg(*named(n_documents="count(*)", n_bytes="sum(size)")).orderBy("shard")
 
 

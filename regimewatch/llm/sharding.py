@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from regimewatch.functions.columns import named, with_sql
 from regimewatch.llm.rows import column, packed, text_of, unpacked
-from regimewatch.sources.storage import materialize, overwriting
+from regimewatch.sources.storage import materialize
 
 RECORD_OVERHEAD_BYTES = 16
 # Rows are numbered in lanes within each shard. The broadcast offsets have at most this many rows, or one a shard.
@@ -62,9 +62,12 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` as one Parquet folder per shard, whose files by name are in slot order."""
+    """Write the result of ``assign_shards`` as one Parquet folder per shard, whose files by name are in slot order.
+
+    Fails if ``path`` exists, so that nothing there is lost and no old shard is mixed with the new ones.
+    """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    overwriting(ordered).partitionBy("shard").parquet(path)
+    ordered.write.partitionBy("shard").parquet(path)
 
 
 def minimax_cuts(sized: DataFrame, n_shards: int) -> list[int]:

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -30,3 +31,9 @@ def test_a_run_on_empty_tables(spark, tiny_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_corpus_table(spark, tiny_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_existing_shards_stop_a_build_before_any_work(spark, tmp_path):
+    (tmp_path / "shards").mkdir()
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.build(spark, f"{tmp_path}/never-read", str(tmp_path))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from regimewatch.llm import jobs
 from regimewatch.llm.sharding import assign_shards, minimax_cuts, write_shards
@@ -59,9 +60,11 @@ def test_odd_rows_and_a_mass_of_copies(spark, tmp_path):
     assert_gapless(found)
     assert in_any_order(assign_shards(documents(spark, rows).repartition(5), 6)) == in_any_order(found)
 
-    write_shards(sharded, str(tmp_path))
+    write_shards(sharded, f"{tmp_path}/shards")
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(sharded, str(tmp_path))
     for shard, n_rows in Counter(row.shard for row in found).items():
-        files = sorted((tmp_path / f"shard={shard}").glob("*.parquet"))
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(n_rows))
 
 
