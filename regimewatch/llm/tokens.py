@@ -1,15 +1,16 @@
 """Token counts by a published tokenizer, without ever returning the tokens.
 
 Texts are taken in batches of equal bytes and cut at the spaces that no token can cross. The distinct pieces of a
-batch are encoded once each, and their lengths are summed per text. So a very long text never reaches the tokenizer
-whole, and common words cost a lookup.
+batch are encoded once each, and their lengths are summed per text. A long stretch without spaces, as in Chinese or in
+minified code, is cut again where a word ends. So a very long text never reaches the tokenizer whole, and common words
+cost a lookup.
 """
 
 import json
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,15 +29,22 @@ ship_with_tasks(__name__)
 BATCH_BYTES = 2**24
 # A tokenizer builds hundreds of bytes of bookkeeping per piece, so it gets little at a time.
 _CALL_BYTES = 2**16
+_PART_CHARS = 2**14
 _PIECE_SPACE = "▁"
+# Where byte-level tokenizers start afresh: after a Latin, Cyrillic, kana or Han letter or a digit, before another kind.
+_WORD_END = r"(?<=[A-Za-zА-яぁ-ゖァ-ヺ一-龥])(?=[\x00-@\[-`{-\x7F、。，])|(?<=[0-9])(?=[\x00-/:-\x7F])"
 
 
 @dataclass(frozen=True)
 class _Encoder:
-    """``space_bytes`` is what a cut before a space takes out of the text, or ``None`` if no cut is known to be safe."""
+    """``space_bytes`` is what a cut before a space takes out of the text, and ``word_end`` finds other safe cuts.
+
+    Each is ``None`` if no such cut is known to be safe.
+    """
 
     lengths: Callable[[list[str]], list[int]]
     space_bytes: int | None
+    word_end: re.Pattern | None = None
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -80,13 +88,28 @@ def _count(texts: list[bytes], encoder: _Encoder) -> np.ndarray:
     offsets = np.sort(np.concatenate([bounds, cuts]), kind="stable")
     pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, data))])
     coded = pieces.dictionary_encode()
-    calls = by_bytes(coded.dictionary.to_numpy(zero_copy_only=False), _CALL_BYTES)
-    encoded = (encoder.lengths([piece.decode(errors="replace") for piece in call]) for call in calls)
-    lengths = np.fromiter(chain.from_iterable(encoded), np.int64)
+    lengths = np.fromiter(_lengths(coded.dictionary.to_numpy(zero_copy_only=False), encoder), np.int64)
     tokens_before = np.concatenate([[0], np.cumsum(lengths[coded.indices.to_numpy()])])
     return np.diff(tokens_before[np.searchsorted(offsets, bounds)])
 
 
+def _lengths(pieces: Iterable[bytes], encoder: _Encoder) -> Iterator[int]:
+    for call in by_bytes(pieces, _CALL_BYTES):
+        texts = [piece.decode(errors="replace") for piece in call]
+        if len(texts) == 1 and encoder.word_end:
+            yield sum(encoder.lengths([part])[0] for part in _parts(texts[0], encoder.word_end))
+        else:
+            yield from encoder.lengths(texts)
+
+
+def _parts(text: str, word_end: re.Pattern) -> Iterator[str]:
+    start = 0
+    while cut := word_end.search(text, start + _PART_CHARS):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The spaces inside a text that follow a character which is certainly not white space."""
     spaces = np.flatnonzero(data == ord(" "))
@@ -104,9 +127,11 @@ def _json_encoder(model: bytes) -> _Encoder:
     tokenizer = Tokenizer.from_buffer(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    config = json.loads(model)
     return _Encoder(
         lambda pieces: list(map(len, tokenizer.encode_batch_fast(pieces, add_special_tokens=False))),
-        0 if _splits_before_spaces(json.loads(model)) else None,
+        0 if _splits_before_spaces(config) else None,
+        _word_end(config),
     )
 
 
@@ -121,6 +146,20 @@ def _splits_before_spaces(config: dict) -> bool:
     )
 
 
+def _word_end(config: dict) -> re.Pattern | None:
+    """The ends of words that lie in no added token, if the tokenizer is byte-level and puts nothing before a text."""
+    splitter, added = config.get("pre_tokenizer") or {}, config.get("added_tokens", [])
+    is_plain = splitter.get("type") == "ByteLevel" and not splitter.get("add_prefix_space", True)
+    if not (is_plain and _splits_before_spaces(config)) or any(token["single_word"] for token in added):
+        return None
+    outside_tokens = (
+        f"(?!(?<={re.escape(content[: cut.start()])}){re.escape(content[cut.start() :])})"
+        for content in (token["content"] for token in added)
+        for cut in re.finditer(_WORD_END, content)
+    )
+    return re.compile(f"(?:{_WORD_END}){''.join(outside_tokens)}")
+
+
 def _sentencepiece_encoder(model: bytes) -> _Encoder:
     processor = SentencePieceProcessor(model_proto=model)
     vocabulary = map(processor.id_to_piece, range(processor.vocab_size()))

@@ -1,10 +1,12 @@
 import random
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from regimewatch.llm import jobs
+from regimewatch.llm import jobs, tokens
 from regimewatch.llm.batches import by_bytes
 from regimewatch.llm.tokens import tokenizer_file, with_token_counts
 from tests.llm.corpora import documents, in_any_order, prose, stored, with_clashing_columns, with_odd_rows
@@ -25,12 +27,37 @@ def whole_text_counter(name: str):
 def test_cutting_and_batching_do_not_change_a_count(spark, name):
     draw, count = random.Random(0), whole_text_counter(name)
     jumbles = ["".join(draw.choices(FRAGMENTS, k=n % 40)) for n in range(2000)]
-    rows = with_odd_rows([*jumbles, "x" * 9000, prose(20_000, 1)])
+    rows = with_odd_rows([*jumbles, "x" * 9000, prose(20_000, 2).replace(" ", ","), prose(20_000, 1)])
     counted = with_token_counts(with_clashing_columns(documents(spark, rows)), tokenizer_file(name), batch_bytes=5000)
     expected = [(doc_id, len((text or "").encode()), count(text)) for doc_id, text in rows]
     assert in_any_order(counted.select("doc_id", "n_bytes", "n_tokens")) == in_any_order(expected)
 
 
+@pytest.fixture(scope="module")
+def byte_level():
+    return tokens._json_encoder(Path(tokenizer_file(jobs.TOKENIZER)).read_bytes())
+
+
+def test_every_end_of_a_word_is_a_safe_cut(byte_level):
+    draw, count = random.Random(1), whole_text_counter(jobs.TOKENIZER)
+    fragments = [*FRAGMENTS, "да", "の", "カ", "。", "，", "'re", "'l", "l", "_", "|>", "<|endoftext", "\x00", "́", "²"]
+    for text in ("".join(draw.choices(fragments, k=30)) for _ in range(3000)):
+        assert sum(byte_level.lengths(byte_level.word_end.split(text))) == count(text), text
+
+
+@pytest.mark.parametrize("unit", ['{"key":12},', "line\n", "語語の語。", "a<|endoftext|>"])
+def test_a_long_text_without_spaces_is_encoded_in_small_parts(byte_level, unit):
+    text, sizes = unit * 40_000, []
+
+    def recorded(pieces):
+        sizes.extend(map(len, pieces))
+        return byte_level.lengths(pieces)
+
+    counts = tokens._count([text.encode()], replace(byte_level, lengths=recorded))
+    assert counts.tolist() == [whole_text_counter(jobs.TOKENIZER)(text)]
+    assert max(sizes) < 20_000
+
+
 def test_tables_without_text(spark):
     path = tokenizer_file(jobs.TOKENIZER)
     assert with_token_counts(documents(spark, []), path).isEmpty()
