@@ -59,6 +59,7 @@ _SIDE_WORDS = frozenset(
 _MAIN_WORDS = {"content": 1, "post": 2, "entry": 2, "story": 2, "main": 2, "article": 3}
 _MAIN_TAGS = {"main": 4, "article": 5}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+")
+_INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 
 
 class Page(HTMLParser):
@@ -73,15 +74,16 @@ class Page(HTMLParser):
         self.parents, self.depths, self.roles, self.claims = [-1], [0], [Role.PAGE], [0]
         self.blocks: list[tuple[int, str, int]] = []
         self._open, self._n_open = [("", 0)], Counter()
-        self._parts, self._link_chars, self._in_link, self._unread = [], 0, False, None
+        self._parts, self._link_chars, self._in_link = [], 0, False
+        self._unread, self._n_open_unread = None, Counter()
         self.feed(html.decode("utf-8-sig", errors="replace"))
         self.close()
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self._unread:
-            return
-        if tag in _ROLES:
+            self._n_open_unread[tag] += 1
+        elif tag in _ROLES:
             self._end_block()
             for ended in _IMPLIED_ENDS.get(tag, ("p",)):
                 if self._open[-1][0] == ended:
@@ -91,16 +93,17 @@ class Page(HTMLParser):
             self._end_block()
             self._push(tag, Role.DIVISION, -1)
         elif tag in _UNREAD:
-            self._unread = tag
+            self._unread, self._n_open_unread = tag, Counter([tag])
         elif tag == "a":
             self._in_link = True
         elif tag in ("br", "hr"):
             self._parts.append(" ")
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unread:
-            self._unread = None if tag == self._unread else self._unread
-        elif tag == "a":
+        if self._unread and not self._ends_unread(tag):
+            return
+        self._unread = None
+        if tag == "a":
             self._in_link = False
         elif tag in _ROLES or self._n_open[tag]:
             self._end_block()
@@ -120,6 +123,13 @@ class Page(HTMLParser):
         self.claims.append(claim)
         return len(self.parents) - 1
 
+    def _ends_unread(self, tag: str) -> bool:
+        """Count off an end tag, and tell whether it closes the unread element or a block around it."""
+        if not self._n_open_unread[tag]:
+            return self._n_open[tag] > 0
+        self._n_open_unread[tag] -= 1
+        return not self._n_open_unread[self._unread]
+
     def _push(self, tag: str, role: Role, claim: int) -> None:
         self._open.append((tag, self.add_node(self._open[-1][1], role, claim)))
         self._n_open[tag] += 1
@@ -132,7 +142,7 @@ class Page(HTMLParser):
     def _claim(self, tag: str, attrs: list) -> int:
         words = {tag}
         for name, value in attrs:
-            if name == "hidden":
+            if name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
                 return -1
             if value and name in ("class", "id", "role"):
                 # A class such as "has-comments" describes an article and does not make it side matter.
