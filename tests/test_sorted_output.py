@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from regimewatch.operators.series import OrderedSeries
 from regimewatch.operators.skew import HOT_KEY_SETTING
-from regimewatch.plans import scoring
+from regimewatch.plans import dashboard, scoring
 from regimewatch.sources.csv_tables import write_csv_parts
 from regimewatch.sources.storage import is_complete
 from tests.comparing import csv_records
@@ -51,3 +51,8 @@ def test_a_table_whose_last_part_fails_is_not_complete(spark, tmp_path):
 def test_alerts_are_written_by_the_tasks_that_score_them(spark, tiny_dir, csv_plans):
     scoring.score_with_saved_model(spark, tiny_dir)
     assert "Window" in csv_plans[-1] and n_shuffles(csv_plans[-1]) == 1
+
+
+def test_one_shuffle_both_ranks_and_sorts_the_full_export(spark, tiny_dir, csv_plans):
+    dashboard.export_dashboard_dataset(spark, tiny_dir)
+    assert "line_rank" in csv_plans[-1] and n_shuffles(csv_plans[-1]) == 1
