@@ -1,11 +1,14 @@
 """Keeping stored panels and alerts current. Every merge is one commit, and repeating it changes no value."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimewatch.functions.columns import named
 from regimewatch.operators.selections import latest_per_country
 from regimewatch.operators.sheets import Sheets, align_series, check_headers
+from regimewatch.runtime import task_count
 from regimewatch.schema import INDICATORS
 from regimewatch.sources.keyed_table import KeyedTable
 from regimewatch.sources.storage import materialize
@@ -57,14 +60,26 @@ def replace_countries(table: KeyedTable, delivery: Sheets) -> None:
     table.commit(rows.unionByName(winners.select("country", "sheet_id", "uploaded_at"), allowMissingColumns=True))
 
 
-def synchronize(table: KeyedTable, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+def by_country(rows: DataFrame) -> DataFrame:
+    """Deal a table with one row per country and date to the tasks, the same way for every such table."""
+    return rows.repartition(task_count(rows.sparkSession), "country")
+
+
+def synchronize(table: KeyedTable, stored: DataFrame, wanted: DataFrame, reported: Sequence[str]) -> DataFrame:
     """Insert, update and delete just the rows that turn ``stored``, a part of the table, into ``wanted``.
 
-    Returns those differences: the keys, and the row on each side as the structs ``old`` and ``new``.
+    Both have one row per country and date. Returns the differences: the keys, the wanted row as the struct ``new``, and
+    the stored row's ``reported`` columns as ``old``. The other columns are compared by a 64-bit hash, so that they need
+    not be shuffled. If ``wanted`` was computed from rows dealt ``by_country``, it is not shuffled at all.
     """
     keys = list(table.keys)
-    row = F.struct(*(name for name in stored.columns if name not in keys))
-    both = stored.select(*keys, row.alias("old")).join(wanted.select(*keys, row.alias("new")), keys, "full")
-    differences = materialize(both.where("old IS DISTINCT FROM new"))
+    values = [name for name in stored.columns if name not in keys]
+    # The hash skips nulls, so it is told where they are.
+    summary = F.struct(*reported, F.xxhash64(*values, *map(F.isnull, values)).alias("_hash"))
+    old = by_country(stored.select(*keys, summary.alias("old")))
+    new = wanted.select(*keys, F.struct(*values).alias("new"), summary.alias("_summary"))
+    sides = [F.first(side, ignorenulls=True).alias(side) for side in ("old", "new", "_summary")]
+    both = new.unionByName(old, allowMissingColumns=True).groupBy(*keys).agg(*sides)
+    differences = materialize(both.where("old IS DISTINCT FROM _summary").drop("_summary"))
     table.commit(differences.select(*keys, "new", "new.*"), delete_where="new IS NULL")
     return differences
