@@ -61,6 +61,13 @@ def score_rows(scores_by_country: dict[str, list], months_apart: int = 1) -> lis
     return [(i, month(n * months_apart), c, 0.0, 0.0, 0.0, *score) for i, (c, n, score) in enumerate(cells)]
 
 
+def unrelated_scores(n_countries: int, n_years: int = 6) -> list[tuple]:
+    """Random yearly scores, so that no two pairs of countries have the same correlation."""
+    draw = random.Random(7)
+    scores = {f"Land {number}": [(draw.random(), 0) for _ in range(n_years)] for number in range(n_countries)}
+    return score_rows(scores, months_apart=12)
+
+
 def to_arrow(name: str, rows: list[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(TABLES[name].names, row)) for row in rows], to_arrow_schema(TABLES[name]))
 

@@ -46,6 +46,11 @@ def csv_records(folder: str | Path) -> list[dict]:
     return records
 
 
+def parquet_bytes(folder: str | Path) -> int:
+    """The size of all Parquet files in and below a folder."""
+    return sum(file.stat().st_size for file in Path(folder).rglob("part-*.parquet"))
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
