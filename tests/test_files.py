@@ -14,8 +14,8 @@ from regimewatch.plans.reports import publish_reports
 from regimewatch.sources.csv_tables import write_csv
 from regimewatch.sources.storage import exists, materialize, scratch_scope
 from regimewatch.sources.tables import read_table
-from tests.building import ODD_NAMES, panel_rows, write_tables
-from tests.comparing import assert_same_rows, column, csv_records
+from tests.building import ODD_NAMES, panel_rows, unrelated_scores, write_tables
+from tests.comparing import assert_same_rows, column, csv_records, parquet_bytes
 
 
 def test_export_is_ordered_across_files_and_replaces_the_earlier_one(spark, data_dir, tmp_path, configured):
@@ -83,6 +83,13 @@ def test_reports_accept_csv_but_no_unreadable_date(spark, tiny_dir, tmp_path, ca
         publish_reports(spark, str(tmp_path))
 
 
+def test_the_contagion_report_has_every_pair_but_pays_for_each_correlation_once(spark, tmp_path):
+    summary = publish_reports(spark, write_tables(tmp_path, score_history=unrelated_scores(600)), f"{tmp_path}/out")
+    assert column(summary.where("report = 'contagion'"), "n_values") == [600] * 600
+    # A correlation has eight bytes.
+    assert parquet_bytes(tmp_path / "out/contagion") < 7 * 600**2
+
+
 def test_columns_are_found_by_keyword():
     found = find_indicator_columns(["Yield10y", "bond_x", "CDS5", "deficit"])
     assert list(found.values()) == ["Yield10y", "CDS5", "deficit"]
