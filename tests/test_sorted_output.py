@@ -1,14 +1,15 @@
 """Series that are dealt in key order reach their files sorted, without a second shuffle."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from regimewatch.operators.series import OrderedSeries
-from regimewatch.operators.skew import HOT_KEY_SETTING
-from regimewatch.plans import dashboard, scoring
-from regimewatch.sources.csv_tables import write_csv_parts
-from regimewatch.sources.storage import is_complete
-from tests.comparing import csv_records
+from regimewatch.operators.series import OrderedSeries, sorted_with_position
+from regimewatch.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING, fan_out_join
+from regimewatch.plans import dashboard, dashboard_sql, scoring
+from regimewatch.sources.csv_tables import write_csv, write_csv_parts
+from regimewatch.sources.storage import is_complete, write_parquet
+from tests.comparing import assert_same_rows, csv_records, run_sql
 
 
 @pytest.fixture
@@ -56,3 +57,41 @@ def test_alerts_are_written_by_the_tasks_that_score_them(spark, tiny_dir, csv_pl
 def test_one_shuffle_both_ranks_and_sorts_the_full_export(spark, tiny_dir, csv_plans):
     dashboard.export_dashboard_dataset(spark, tiny_dir)
     assert "line_rank" in csv_plans[-1] and n_shuffles(csv_plans[-1]) == 1
+
+
+@pytest.mark.parametrize("settings", [{}, {HOT_KEY_SETTING: 150, BROADCAST_SETTING: -1}], ids=["whole", "cut"])
+def test_the_full_export_stores_no_copy_of_the_alerts(spark, tiny_dir, configured, tmp_path, monkeypatch, settings):
+    scoring.score_with_saved_model(spark, tiny_dir, f"{tmp_path}/out")
+    monkeypatch.setattr("regimewatch.sources.storage.shared_folder", lambda spark: f"{tmp_path}/scratch")
+    with configured(settings):
+        export = dashboard.export_dashboard_dataset(spark, tiny_dir, f"{tmp_path}/out")
+    stored = {name for file in (tmp_path / "scratch").rglob("part-*.parquet") for name in pq.read_schema(file).names}
+    assert "row_id" in stored and "crisis_prob" not in stored
+    assert_same_rows(export, run_sql(dashboard_sql.FULL_WATCHLIST_EXPORT, tiny_dir))
+    lines = csv_records(tmp_path / "out/dashboard_export")
+    places = [(int(line["watchlist_id"]), int(line["line_rank"])) for line in lines]
+    assert places == sorted(places) and len(places) == export.count()
+
+
+def test_positions_run_on_through_the_files_that_a_long_series_fills(spark, configured, tmp_path):
+    rows = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN 250 WHEN 1 THEN id % 500 + 1 END AS key", "id")
+    with configured({HOT_KEY_SETTING: 500}):
+        write_csv(sorted_with_position(rows, ["key"], ["id"], "place"), f"{tmp_path}/out")
+    expected = rows.toPandas().fillna(0).sort_values(["key", "id"])
+    expected["place"] = expected.groupby("key").cumcount() + 1
+    written = [[int(value or 0) for value in line.values()] for line in csv_records(tmp_path / "out")]
+    assert written == expected.values.tolist()
+    assert max(len(file.read_text().splitlines()) for file in (tmp_path / "out").glob("part-*.csv")) < 1500
+
+
+@pytest.mark.parametrize("n_popular, is_spread", [(0, False), (5000, True)], ids=["even", "lopsided"])
+def test_stored_rows_are_spread_only_if_a_task_would_fan_out_too_far(
+    spark, configured, tmp_path, capsys, n_popular, is_spread
+):
+    rows = write_parquet(spark.range(0, 800, numPartitions=8), f"{tmp_path}/rows")
+    lookup = spark.range(800 + n_popular).selectExpr("least(id, 799) AS id", "id AS member")
+    with configured({HOT_KEY_SETTING: 500}):
+        joined = fan_out_join(rows, lookup, ["id"], is_stored=True)
+    joined.explain()
+    assert n_shuffles(capsys.readouterr().out) == int(is_spread)
+    assert_same_rows(joined, lookup)
