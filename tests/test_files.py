@@ -1,5 +1,6 @@
 """CSV input and output, and the shared folder. The malformed files are made up for the test."""
 
+import math
 from datetime import date
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from regimewatch.operators.indicators import find_indicator_columns
+from regimewatch.plans.contagion_sql import CORRELATION_MATRIX
 from regimewatch.plans.ingest import load_csv_folder
 from regimewatch.plans.panel import export_sorted_panel, repair_panel
 from regimewatch.plans.reports import publish_reports
@@ -15,7 +17,7 @@ from regimewatch.sources.csv_tables import write_csv
 from regimewatch.sources.storage import exists, materialize, scratch_scope
 from regimewatch.sources.tables import read_table
 from tests.building import ODD_NAMES, panel_rows, unrelated_scores, write_tables
-from tests.comparing import assert_same_rows, column, csv_records, parquet_bytes
+from tests.comparing import assert_same_rows, column, csv_records, parquet_bytes, run_sql
 
 
 def test_export_is_ordered_across_files_and_replaces_the_earlier_one(spark, data_dir, tmp_path, configured):
@@ -90,6 +92,13 @@ def test_the_contagion_report_has_every_pair_but_pays_for_each_correlation_once(
     assert parquet_bytes(tmp_path / "out/contagion") < 7 * 600**2
 
 
+def test_the_contagion_report_is_hardly_larger_than_its_distinct_correlations(spark, tmp_path):
+    folder = write_tables(tmp_path, score_history=unrelated_scores(400))
+    publish_reports(spark, folder, f"{tmp_path}/out")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/contagion"), run_sql(CORRELATION_MATRIX, folder))
+    assert parquet_bytes(tmp_path / "out/contagion") < 1.15 * 8 * math.comb(400, 2)
+
+
 def test_columns_are_found_by_keyword():
     found = find_indicator_columns(["Yield10y", "bond_x", "CDS5", "deficit"])
     assert list(found.values()) == ["Yield10y", "CDS5", "deficit"]

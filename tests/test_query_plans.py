@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from regimewatch.operators.contagion import correlation_matrix
 from regimewatch.operators.series import country_series
 from regimewatch.operators.skew import HOT_KEY_SETTING
 from regimewatch.plans import contagion, dashboard, history, panel, scoring, updates
 from regimewatch.sources.models import load_model
 from regimewatch.sources.tables import read_panel
+from tests.building import frame, unrelated_scores
 
 
 @pytest.fixture
@@ -24,6 +26,11 @@ def count_nodes(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def shuffled_bytes(final_plan: str) -> float:
+    sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)", final_plan)
+    return sum(float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in sizes)
+
+
 def test_panel_is_shuffled_and_sorted_once_on_its_way_to_alerts(spark, tiny_dir, plan_of):
     series = country_series(read_panel(spark, tiny_dir), "row_id")
     plan = plan_of(scoring.score_panel(series, load_model(spark, tiny_dir)))
@@ -67,6 +74,15 @@ def test_grids_and_pairs_need_no_cross_join(spark, tiny_dir, plan_of, job):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(job(spark, tiny_dir)))
 
 
+def test_the_matrix_shuffles_in_proportion_to_its_countries_not_its_pairs(spark, plan_of, as_if_huge):
+    def shuffled_for(n_countries: int) -> float:
+        matrix = correlation_matrix(frame(spark, "score_history", unrelated_scores(n_countries)), block_size=4)
+        assert len(matrix.collect()) == n_countries**2
+        return shuffled_bytes(plan_of(matrix))
+
+    assert 0 < shuffled_for(200) < 2.1 * shuffled_for(100)
+
+
 def test_scoring_stored_shocks_needs_no_shuffle(spark, tiny_dir, plan_of):
     assert count_nodes(plan_of(scoring.regime_posteriors(spark, tiny_dir)), "Exchange") == 0
 
