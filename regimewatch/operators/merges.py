@@ -77,9 +77,10 @@ def synchronize(table: KeyedTable, stored: DataFrame, wanted: DataFrame, reporte
     # The hash skips nulls, so it is told where they are.
     summary = F.struct(*reported, F.xxhash64(*values, *map(F.isnull, values)).alias("_hash"))
     old = by_country(stored.select(*keys, summary.alias("old")))
-    new = wanted.select(*keys, F.struct(*values).alias("new"), summary.alias("_summary"))
-    sides = [F.first(side, ignorenulls=True).alias(side) for side in ("old", "new", "_summary")]
+    new = wanted.select(*keys, F.struct(*values).alias("new"))
+    sides = [F.first(side, ignorenulls=True).alias(side) for side in ("old", "new")]
     both = new.unionByName(old, allowMissingColumns=True).groupBy(*keys).agg(*sides)
-    differences = materialize(both.where("old IS DISTINCT FROM _summary").drop("_summary"))
+    differs = F.isnull("new") | ~summary.eqNullSafe(F.col("old"))
+    differences = materialize(both.select("*", "new.*").where(differs).select(*both.columns))
     table.commit(differences.select(*keys, "new", "new.*"), delete_where="new IS NULL")
     return differences

@@ -68,9 +68,9 @@ def rescore_after_feed(
         alerts.commit(_score(panel.read(), model))
 
     merge = merges.merge_cells(panel, feed_panel(read_table(spark, data_dir, "indicator_feed")))
-    countries = panel.read_commit(merge).select("country")
-    rescored = _score(merges.by_country(panel.read(matching=countries)), model)
-    differences = merges.synchronize(alerts, alerts.read(matching=countries), rescored, ["crisis_prob", "risk_level"])
+    in_feed = panel.touched_by(merge, "country")
+    rescored = _score(panel.read_dealt(in_feed, merges.by_country), model)
+    differences = merges.synchronize(alerts, alerts.read_part(in_feed), rescored, ["crisis_prob", "risk_level"])
     return differences.where("old.risk_level IS DISTINCT FROM new.risk_level").selectExpr(
         *merges.OBSERVATION_KEY,
         "old.crisis_prob AS old_prob",

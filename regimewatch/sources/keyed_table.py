@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,6 +45,26 @@ class KeyedTable:
         narrow = _narrowing(matching) if commits and matching is not None else None
         return self._read(commits, narrow).select(*self._columns)
 
+    def read_part(self, narrow: Narrowing) -> DataFrame:
+        """The present rows that ``narrow`` keeps. It is applied right at the scans."""
+        return self._read(self._commits(), narrow).select(*self._columns)
+
+    def read_dealt(self, narrow: Narrowing, deal: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``read_part``, repartitioned by ``deal`` on some of the keys. The keys of the kept rows must not be null.
+
+        That shuffle brings all versions of a key together, so every commit is scanned once and no join merges them.
+        """
+        commits = self._commits()
+        if len(commits) < 2:
+            return deal(self.read_part(narrow))
+        snapshots = self._commits(commits[-1] + 1, "snapshots")
+        scans = [self._scan_snapshots(snapshots)] if snapshots else []
+        if later := [number for number in commits if number > max(snapshots, default=-1)]:
+            scans.append(self._scan("changes", later))
+        versions = deal(narrow(reduce(DataFrame.unionByName, scans)))
+        versions = versions.withColumn("_newest", F.max("commit").over(Window.partitionBy(*self.keys)))
+        return versions.where("commit = _newest AND NOT _removed").select(*self._columns)
+
     def read_with_commit(self) -> DataFrame:
         """The present rows, each with the number of the ``commit`` or snapshot that wrote it."""
         return self._read(self._commits()).select(*self._columns, "commit")
@@ -53,6 +73,10 @@ class KeyedTable:
         """The rows that one commit stored."""
         return self._scan("changes", [number]).where("NOT _removed").select(*self._columns)
 
+    def touched_by(self, number: int, *columns: str) -> Narrowing:
+        """Narrows any number of tables to the values of ``columns`` that one commit stored, looked up only once."""
+        return _narrowing(self.read_commit(number).select(*columns))
+
     def commit(self, rows: DataFrame, number: int | None = None, delete_where: str = "false") -> int:
         """In one step, store ``rows`` or, where they meet ``delete_where``, delete their keys. Returns its number.
 
