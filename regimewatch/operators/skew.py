feed_revision_profile: shuffle the releases once

Symptom: The job shuffled 221 MB, written and read, for a feed of 39 MB.
Evidence: Dropping copies shuffled every release (90 MB), and grouping by observation shuffled them again (112 MB).
Fix: Shuffle and sort once by observation, drop each row that equals the one before it, and group in place; a count of hash buckets finds hot observations, and only their buckets keep the two steps that spread them over all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 467 -> 417 s, shuffle 2.24 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.79 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 1741 -> 1200 s, shuffle 13.44 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.55 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 604 -> 235 MB; with hot keys, at 1 GB of input CPU 514 -> 332 s, shuffle 2.01 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.76 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimewatch.runtime import task_count
@@ -33,6 +33,18 @@ def hot_key_rows(spark: SparkSession, n_rows: int) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(share)))
 
 
+def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for all hot keys and a few others, or ``None`` if no key is hot.
+
+    Made for tables with nearly as many keys as rows. It counts hash buckets of keys, which shuffles next to nothing.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(PIECES_PER_SHARE * task_count(rows.sparkSession)))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = hot_key_rows(rows.sparkSession, sum(sizes.values()))
+    hot = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(hot) if hot else None
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
