@@ -30,11 +30,12 @@ def n_shuffles(plan: str) -> int:
     return plan.count("Exchange ") - plan.count("BroadcastExchange ")
 
 
+@pytest.mark.parametrize("keep_counts", [False, True], ids=["recounted", "kept"])
 @pytest.mark.parametrize("hot_rows", [8000, 10**6], ids=["cut", "whole"])
-def test_files_hold_long_short_and_unnamed_series_in_order(spark, configured, tmp_path, hot_rows):
+def test_files_hold_long_short_and_unnamed_series_in_order(spark, configured, tmp_path, hot_rows, keep_counts):
     rows = spark.range(36_000).selectExpr("if(id % 3 = 0, 250, nullif(id % 500, 0)) AS key", "id")
     with configured({HOT_KEY_SETTING: hot_rows}):
-        series = OrderedSeries.of(rows, ["key"], ["id"]).in_key_order().with_position("place")
+        series = OrderedSeries.of(rows, ["key"], ["id"], keep_counts).in_key_order().with_position("place")
         write_csv_parts(series.sorted_parts("key", "id", "place"), f"{tmp_path}/out")
     expected = rows.toPandas().fillna(0).sort_values(["key", "id"])
     expected["place"] = expected.groupby("key").cumcount() + 1
@@ -43,6 +44,13 @@ def test_files_hold_long_short_and_unnamed_series_in_order(spark, configured, tm
     assert series.is_cut == (hot_rows == 8000) and series.to_frame().columns == ["key", "id", "place"]
 
 
+@pytest.mark.parametrize("n_rows", [0, 6])
+def test_kept_counts_admit_copies_and_empty_tables(spark, n_rows):
+    once = spark.range(n_rows).selectExpr("nullif(id % 3, 0) AS key", "id")
+    series = OrderedSeries.of(once.union(once), ["key"], ["id"], keep_counts=True).in_key_order()
+    assert_same_rows(series.to_frame(), once.union(once))
+
+
 def test_a_table_whose_last_part_fails_is_not_complete(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         write_csv_parts([spark.range(1), spark.range(1).selectExpr("int(raise_error('stopped'))")], f"{tmp_path}/out")
@@ -54,6 +62,19 @@ def test_alerts_are_written_by_the_tasks_that_score_them(spark, tiny_dir, csv_pl
     assert "Window" in csv_plans[-1] and n_shuffles(csv_plans[-1]) == 1
 
 
+def test_the_panel_is_read_once_to_measure_and_once_to_score(spark, tiny_dir, monkeypatch):
+    panel, n_read = scoring.read_panel(spark, tiny_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(scoring, "read_panel", lambda *_: panel.mapInArrow(counted, panel.schema))
+    scoring.score_with_saved_model(spark, tiny_dir).collect()
+    assert n_read.value == 2 * panel.count()
+
+
 def test_one_shuffle_both_ranks_and_sorts_the_full_export(spark, tiny_dir, csv_plans):
     dashboard.export_dashboard_dataset(spark, tiny_dir)
     assert "line_rank" in csv_plans[-1] and n_shuffles(csv_plans[-1]) == 1
